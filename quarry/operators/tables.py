@@ -214,48 +214,57 @@ class MergeConflict(ValueError):
     """Raised when several source rows match one target row."""
 
 
+# Inside ``merge_rows`` conditions and assignments, source columns carry this prefix.
+SOURCE_PREFIX = "src__"
+
+
+def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
+    """Raises :class:`MergeConflict` when two rows of ``df`` share a key (one aggregation job)."""
+    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
+    if dup:
+        raise MergeConflict(f"several source rows share a key among {list(keys)}")
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
                sets: dict[str, Column] | None = None, when_matched: Column | None = None,
                insert: dict[str, Column] | None = None, check_duplicates: bool = True) -> DataFrame:
-    """MERGE: matched target rows passing ``when_matched`` take ``sets``; new keys are inserted.
-
-    Source columns are visible as ``src.<name>`` inside ``sets``/``when_matched``;
-    target columns as plain names. Several source rows for one key raise
-    :class:`MergeConflict`. Target rows with many repeats of a key are all
-    updated; the join keeps the skew-splittable side (the target) on the left.
+    """MERGE of ``source`` into ``target`` on ``keys``.
+
+    * matched target rows for which ``when_matched`` holds take the ``sets``
+      assignments; other matched rows stay as they are;
+    * source rows whose key is absent from the target are inserted, with
+      ``insert`` giving each target column from source columns (others NULL).
+
+    In ``sets`` and ``when_matched`` target columns are plain names and source
+    columns are ``src__<name>``; in ``insert`` source columns are plain names.
+    Several source rows for one key raise :class:`MergeConflict`. Every target
+    row is kept, repeats included; the target stays the streamed (left) side
+    of the join so adaptive execution can split a hot key.
     """
     keys = list(keys)
-    src = source.select(*[F.col(c).alias(f"src__{c}") for c in source.columns])
     if check_duplicates:
-        dup = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-        if dup:
-            raise MergeConflict(f"several source rows share a key among {keys}")
+        assert_unique_keys(source, keys)
+    src = source.select(*[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in source.columns])
     cond = None
     for k in keys:
-        c = target[k] == src[f"src__{k}"]
+        c = target[k] == src[f"{SOURCE_PREFIX}{k}"]
         cond = c if cond is None else cond & c
-    joined = target.join(src, cond, "left").withColumn("__matched", F.col(f"src__{keys[0]}").isNotNull())
-    src_scope = {c: F.col(f"src__{c}") for c in source.columns}
-    hit = F.col("__matched")
+    joined = target.join(src, cond, "left")
+    hit = F.col(f"{SOURCE_PREFIX}{keys[0]}").isNotNull()
     if when_matched is not None:
-        hit = hit & F.coalesce(_resolve(when_matched, src_scope), F.lit(False))
-    updates = {c: F.when(hit, _resolve(e, src_scope)).otherwise(F.col(c)) for c, e in (sets or {}).items()}
+        hit = hit & F.coalesce(when_matched, F.lit(False))
+    updates = {c: F.when(hit, e).otherwise(F.col(c)) for c, e in (sets or {}).items()}
     updated = joined.withColumns(updates).select(*target.columns)
-    # Source keys absent from the target: compare against the distinct target keys only.
+    # New keys: compared against the distinct target keys, so repeats in the target cost nothing.
     target_keys = target.select(*keys).distinct()
     new_rows = source.join(target_keys, keys, "left_anti")
-    insert = insert or {c: F.col(c) for c in target.columns if c in source.columns}
+    insert = insert if insert is not None else {c: F.col(c) for c in target.columns if c in source.columns}
     inserted = new_rows.select(*[
         (insert[c] if c in insert else F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in target.columns
     ])
     return updated.unionByName(inserted)
 
 
-def _resolve(expr: Column, scope: dict[str, Column]) -> Column:
-    """Expressions written against ``src.<col>`` are given as callables in practice."""
-    return expr(scope) if callable(expr) else expr
-
-
 # ----------------------------------------------------------------- schema evolution
 
 
