@@ -376,7 +376,8 @@ WHERE invoicedate BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
 GROUP BY invoicedate, stockcode, country"""
 
 QUARANTINE_INVOICE_ROWS_SQL = """
-SELECT *, len(reasons) = 0 AS valid FROM (
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       len(reasons) = 0 AS valid, reasons FROM (
   SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
     list_filter([
       CASE WHEN StockCode IS NULL OR StockCode IN ('', 'NULL', 'NA', 'N/A', 'NaN') THEN 'stockcode:missing' END,
@@ -397,7 +398,7 @@ per AS (SELECT country, SUM(CAST(quantity AS DECIMAL(10,0)) * CAST(unitprice AS
         FROM loaded GROUP BY country),
 tot AS (SELECT SUM(revenue) AS total FROM per)
 SELECT country, CAST(revenue AS DOUBLE) AS revenue,
-       CASE WHEN total <> 0 THEN round(CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) * 100, 2) END AS share_pct
+       CASE WHEN total <> 0 THEN CAST(round(CAST(CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) END AS share_pct
 FROM per, tot"""
 
 MONTHLY_REVENUE_SHARE_SQL = "WITH " + LOADED_INVOICES_CTE + """,
@@ -406,7 +407,7 @@ per AS (SELECT CAST(month(invoicedate) AS INTEGER) AS month,
         FROM loaded WHERE year(invoicedate) = 2025 GROUP BY 1),
 tot AS (SELECT SUM(revenue) AS total FROM per)
 SELECT month, CAST(revenue AS DOUBLE) AS revenue,
-       CASE WHEN total <> 0 THEN round(CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) * 100, 2) END AS share_pct
+       CASE WHEN total <> 0 THEN CAST(round(CAST(CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) END AS share_pct
 FROM per, tot"""
 
 DISTINCT_CUSTOMERS_BY_COUNTRY_SQL = """

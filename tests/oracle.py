@@ -15,6 +15,21 @@ TABLES = [
 ]
 
 
+def _connect(base_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(base_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
+    """Rows of a DuckDB query as plain Python values (None for NULL)."""
+    return _connect(base_dir).execute(sql).fetchall()
+
+
 def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -67,9 +67,7 @@ def test_backfill_monday_in_london():
 
 def test_quarantine(spark, base):
     got = inv.run_quarantine_invoice_rows(spark, base)
-    assert_same_rows(got, duckdb_frame(base, inv.QUARANTINE_INVOICE_ROWS_SQL).loc[
-        :, ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country",
-            "valid", "reasons"]])
+    assert_same_rows(got, duckdb_frame(base, inv.QUARANTINE_INVOICE_ROWS_SQL))
 
 
 @pytest.mark.parametrize("fn,sql", [
