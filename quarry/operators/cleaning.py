@@ -101,7 +101,8 @@ def parse_strict(df: DataFrame, line_col: str, schema: T.StructType, sep: str =
     written. Header lines and blank lines therefore fail and are dropped.
     Columns named in ``keep`` are carried through unchanged.
     """
-    parts = F.split(F.col(line_col), _regex_literal(sep), -1)
+    split = df.select(*keep, F.split(F.col(line_col), _regex_literal(sep), -1).alias("__parts"))
+    parts = F.col("__parts")
     typed = []
     checks = [F.size(parts) >= len(schema.fields)]
     for i, field in enumerate(schema.fields):
@@ -109,21 +110,19 @@ def parse_strict(df: DataFrame, line_col: str, schema: T.StructType, sep: str =
         dtype = field.dataType
         if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             value = strict_long(raw).try_cast(dtype)
-            checks.append(value.isNotNull())
+            checks.append(F.col(field.name).isNotNull())
         elif isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
             value = strict_double(raw).try_cast(dtype)
-            checks.append(value.isNotNull())
+            checks.append(F.col(field.name).isNotNull())
         else:
             value = raw.cast(dtype)
         typed.append(value.alias(field.name))
-    valid = checks[0]
+    # Values are computed once per line, then validated; the split is shared by every field.
+    parsed = split.select(*keep, *typed, (F.size(parts) >= len(schema.fields)).alias("__wide"))
+    valid = F.col("__wide")
     for c in checks[1:]:
         valid = valid & c
-    return (
-        df.select(*keep, *typed, F.coalesce(valid, F.lit(False)).alias("__valid"))
-        .where(F.col("__valid"))
-        .drop("__valid")
-    )
+    return parsed.where(F.coalesce(valid, F.lit(False))).drop("__wide")
 
 
 def _regex_literal(sep: str) -> str:

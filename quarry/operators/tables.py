@@ -150,7 +150,12 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         target = spark.table(name)
-        df.select(*target.columns).write.insertInto(name, overwrite=True)
+        parts = partition_columns(spark, name)
+        out = df.select(*target.columns)
+        if parts:
+            # Cluster rows by partition so each partition gets few files; skewed partitions are still split.
+            out = out.hint("rebalance", *parts)
+        out.write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -326,6 +326,18 @@ def compact_invoice_table(spark: SparkSession, table: str, target_file_bytes: in
     return tables.read_table(spark, table)
 
 
+def orphan_invoice_files(spark: SparkSession, table: str) -> DataFrame:
+    """Dry run: data files in the invoice table's folder that the table no longer refers to."""
+    return tables.orphan_files(spark, tables.table_root(spark, table), [table])
+
+
+def run_orphan_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the raw lines, deletes returned lines (a rewrite), then lists the files left behind."""
+    table = store_raw_invoices(spark, _raw(spark, base_dir))
+    delete_returned_lines_from_table(spark, table)
+    return orphan_invoice_files(spark, table)
+
+
 def run_expired_report_versions(spark: SparkSession, base_dir: str, today: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     return expired_report_versions(load_invoices(_raw(spark, base_dir)), today)
 
@@ -420,3 +432,5 @@ SELECT * FROM invoices WHERE NOT coalesce(Quantity < 0, false)"""
 
 PARTITION_INVOICES_BY_MONTH_SQL = "WITH " + LOADED_INVOICES_CTE + """
 SELECT *, CAST(date_trunc('month', invoicedate) AS DATE) AS invoice_month FROM loaded"""
+
+COMPACT_INVOICE_FILES_SQL = "SELECT * FROM invoices"
