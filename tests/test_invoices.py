@@ -125,8 +125,11 @@ def test_compaction_keeps_rows(spark, sf_dir):
 def test_orphan_files_lists_old_version_only(spark, sf_dir):
     raw = read_table(spark, sf_dir, "invoices").repartition(3)
     table = inv.store_raw_invoices(spark, raw)
-    old_files = set(spark.table(table).inputFiles())
+    def local(p):
+        return "/" + p.split(":", 1)[1].lstrip("/")
+
+    old_files = {local(p) for p in spark.table(table).inputFiles()}
     inv.delete_returned_lines_from_table(spark, table)
-    new_files = set(spark.table(table).inputFiles())
-    orphans = {r.path for r in inv.orphan_invoice_files(spark, table).collect()}
+    new_files = {local(p) for p in spark.table(table).inputFiles()}
+    orphans = {local(r.path) for r in inv.orphan_invoice_files(spark, table).collect()}
     assert orphans == old_files and not (orphans & new_files)
