@@ -460,9 +460,10 @@ def set_identifier(spark: SparkSession, name: str, keys: Sequence[str]) -> bool:
     Returns whether the property was set.
     """
     df = spark.table(name)
-    bad = df.groupBy(*keys).count().where(
-        (F.col("count") > 1) | F.greatest(*[F.col(k).isNull() for k in keys])
-    ).limit(1).count()
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    bad = df.groupBy(*keys).count().where((F.col("count") > 1) | any_null).limit(1).count()
     if bad:
         return False
     spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ('{IDENTIFIER_PROPERTY}' = '{','.join(keys)}')")

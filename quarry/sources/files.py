@@ -50,7 +50,9 @@ def read_csv_clean(spark: SparkSession, path: str, schema: T.StructType, header:
         spark.read.schema(with_corrupt).option("header", header).option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt).csv(path)
     )
-    return df.where(F.col(corrupt).isNull()).drop(corrupt)
+    # Referencing every field keeps all of them parsed (and checked) whatever the caller selects later.
+    every_field = F.size(F.array(*[F.col(f.name).isNull() for f in schema.fields])) >= 0
+    return df.where(F.col(corrupt).isNull() & every_field).drop(corrupt)
 
 
 def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str], date_columns: Sequence[str] = (),
@@ -68,7 +70,7 @@ def read_csv_after_preamble(spark: SparkSession, path: str, schema: T.StructType
     positions are known; preamble and header lines are dropped and the rest
     parsed with the schema.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("pos", "line"))
     body = lines.where((F.col("pos") > skip) & (F.col("line") != ""))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -128,7 +130,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Lines paired with the path of the file they come from."""
     return (
-        spark.read.option("recursiveFileLookup", recursive).text(path)
+        spark.read.text(path, recursiveFileLookup=recursive)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     )
 
@@ -136,7 +138,7 @@ def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> D
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per file: its path and whole text."""
     return (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", recursive).text(path)
+        spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
     )
 
