@@ -168,6 +168,30 @@ def overwrite_partition(df: DataFrame, name: str, spec: dict) -> None:
     overwrite_partitions(df.where(cond), name)
 
 
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    """Renames a table; its files and properties stay as they are."""
+    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(new_name)}")
+
+
+def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    """Sets table properties (key/value text)."""
+    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({pairs})")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Removes the catalog entry; the table's files stay for the orphan-file listing to report."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
+def repartition_table(spark: SparkSession, name: str, partition_by: Sequence[str]) -> DataFrame:
+    """Changes a table's partition columns (adds, drops or replaces them); rows are unchanged."""
+    current = read_table(spark, name)
+    rewrite_table(spark, name, current.hint("rebalance", *partition_by) if partition_by else current,
+                  partition_by=list(partition_by))
+    return read_table(spark, name)
+
+
 # ----------------------------------------------------------------- rewrites
 
 

@@ -226,3 +226,17 @@ def test_udf_extension_points(spark):
     assert spark.sql("SELECT add_one(41) AS x").first().x == 42
     vec = udfs.vectorized_udf(lambda s: s * 10, "double")
     assert _bag(df.select(vec("v"))) == [(20.0,), (40.0,), (60.0,)]
+
+
+def test_rename_properties_repartition_drop(spark, scratch):
+    df = spark.createDataFrame([(1, "x", 5), (2, "y", 6)], "id int, p string, v int")
+    tables.create_table_as(df, "ren_a", f"{scratch}/ren")
+    tables.rename_table(spark, "ren_a", "ren_b")
+    tables.set_properties(spark, "ren_b", {"steward": "finance"})
+    assert tables.table_properties(spark, "ren_b")["steward"] == "finance"
+    out = tables.repartition_table(spark, "ren_b", ["p"])
+    assert tables.partition_columns(spark, "ren_b") == ["p"] and _bag(out) == _bag(df)
+    out = tables.repartition_table(spark, "ren_b", [])
+    assert tables.partition_columns(spark, "ren_b") == [] and _bag(out) == _bag(df)
+    tables.drop_table(spark, "ren_b")
+    assert not spark.catalog.tableExists("ren_b")
