@@ -460,18 +460,21 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """NULL or repeated values of ``key``: one row per offending value with its row counts.
 
     ``rows`` counts rows with that key; ``distinct_rows`` counts distinct whole
-    rows among them. Whole rows are first reduced with a distinct aggregation,
-    so no group of repeats is ever gathered in one place.
+    rows among them. Keys are counted first (partial aggregation, one small
+    shuffle); only rows whose key is NULL or repeated are then grouped as whole
+    rows, so the wide shuffle is limited to the offending rows.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = whole.groupBy(key).agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = counts.where(F.col(key).isNotNull() & (F.col("rows") > 1))
+    suspects = df.join(repeated.select(key), key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    whole = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = whole.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    offending = counts.where(F.col(key).isNull() | (F.col("rows") > 1))
     return (
-        per_key.where(F.col(key).isNull() | (F.col("rows") > 1))
+        offending.join(per_key, offending[key].eqNullSafe(per_key[key]), "left")
         .select(
-            F.col(key),
-            F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit("duplicate_key")).alias("issue"),
+            offending[key],
+            F.when(offending[key].isNull(), F.lit("null_key")).otherwise(F.lit("duplicate_key")).alias("issue"),
             F.col("rows").cast("bigint"),
             F.col("distinct_rows").cast("bigint"),
         )
