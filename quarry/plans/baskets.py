@@ -78,7 +78,7 @@ def apply_basket_changes(collection: DataFrame, changes: DataFrame) -> DataFrame
     return documents.apply_changes(collection, changes)
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 FLATTEN_BASKET_EVENTS_SQL = """
 SELECT event, event_timestamp, "user", fruit_id[i] AS fruit_id, fruit_name[i] AS fruit_name

@@ -73,7 +73,7 @@ def run_approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_delay_quantiles(read_table(spark, base_dir, "flights"))
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 DELAY_SUMMARY_SQL = """
 SELECT CAST(SUM(CAST(distance AS DECIMAL(18,6))) AS DOUBLE) AS total_distance,

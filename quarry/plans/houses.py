@@ -187,7 +187,7 @@ def refresh_house_register(houses: DataFrame, url: str, table: str, properties:
     jdbc_refresh(sentinel_free(houses), url, table, properties=properties)
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 _TOKENS = "('', 'NULL', 'NA', 'N/A', 'NaN')"
 

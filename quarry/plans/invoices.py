@@ -342,7 +342,7 @@ def run_expired_report_versions(spark: SparkSession, base_dir: str, today: dt.da
     return expired_report_versions(load_invoices(_raw(spark, base_dir)), today)
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 # The loaded invoice rows, as a common table expression over the raw ``invoices`` view.
 LOADED_INVOICES_CTE = """

@@ -62,7 +62,7 @@ def run_weighted_quote_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_quote_leaders(read_table(spark, base_dir, "quotes"))
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 # Standard deviations agree with this only to rounding, so it serves tests with a tolerance.
 PROFILE_QUOTES_SQL = "\nUNION ALL\n".join(

@@ -207,7 +207,7 @@ def run_payment_status_method_crosstab(spark: SparkSession, base_dir: str) -> Da
     return payment_status_method_crosstab(clean_payments(_payments(spark, base_dir)))
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 _INT_TEXT = r"'^\s*([+-]?[0-9]+)\s*$'"
 _DEC_TEXT = r"'^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$'"

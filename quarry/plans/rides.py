@@ -133,7 +133,7 @@ def run_export_rides_formats(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(RIDES_SCHEMA).parquet(paths["parquet"])
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 STATION_DURATION_SUMMARY_SQL = """
 WITH d AS (SELECT start_station_id, epoch_us(ended_at) - epoch_us(started_at) AS us FROM rides)

@@ -200,7 +200,7 @@ def run_stage_and_publish_staff_changes(spark: SparkSession, base_dir: str, depa
     return spark.read.parquet(audit_path)
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 CONVERT_STAFF_SQL = f"""
 SELECT EMPLOYEE_ID, FIRST_NAME, LAST_NAME, CAST(SALARY AS DOUBLE) * {PESO_RATE} AS SALARY,

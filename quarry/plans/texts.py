@@ -90,7 +90,7 @@ def run_conversation_transcripts(spark: SparkSession, base_dir: str) -> DataFram
     return conversation_transcripts(read_table(spark, base_dir, "conversations"))
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 WORD_COUNT_SQL = """
 SELECT word, COUNT(*) AS count

@@ -220,7 +220,7 @@ def error_tokens_per_batch(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("error_tokens"))
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB): final results
+# ----------------------------------------------------------------- final results as SQL, for checks in DuckDB
 
 STREAM_QUOTES_TO_TABLE_SQL = "SELECT * FROM quotes"
 

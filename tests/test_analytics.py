@@ -1,4 +1,4 @@
-"""Quotes, flights, rides, baskets and text jobs against DuckDB reference SQL and brute force."""
+"""Quotes, flights, rides, baskets and text jobs against the same results computed in DuckDB and brute force."""
 
 from __future__ import annotations
 
@@ -38,11 +38,11 @@ def base(request, sf_dir, odd_dir):
     (tx.run_extract_comments, tx.EXTRACT_COMMENTS_SQL),
     (tx.run_conversation_transcripts, tx.CONVERSATION_TRANSCRIPTS_SQL),
 ])
-def test_against_reference_sql(spark, base, fn, sql):
+def test_against_sql(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
 
 
-def test_profile_quotes_close_to_reference(spark, base):
+def test_profile_quotes_close_to_sql(spark, base):
     assert_same_rows(mk.run_profile_quotes(spark, base), duckdb_frame(base, mk.PROFILE_QUOTES_SQL), rel=1e-9)
 
 

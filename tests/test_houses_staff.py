@@ -1,4 +1,4 @@
-"""House register and staff jobs against DuckDB reference SQL, plus hand-built hierarchies."""
+"""House register and staff jobs against the same results computed in DuckDB, plus hand-built hierarchies."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def base(request, sf_dir, odd_dir):
     (st.run_evolve_staff_schema, st.EVOLVE_STAFF_SCHEMA_SQL),
     (st.run_update_department_pay, st.UPDATE_DEPARTMENT_PAY_SQL),
 ])
-def test_against_reference_sql(spark, base, fn, sql):
+def test_against_sql(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
 
 

@@ -1,4 +1,4 @@
-"""Invoice jobs against DuckDB reference SQL, on the smallest scale and on the odd tables."""
+"""Invoice jobs against the same results computed in DuckDB, on the smallest scale and on the odd tables."""
 
 from __future__ import annotations
 

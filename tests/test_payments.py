@@ -1,4 +1,4 @@
-"""Payment feed jobs against DuckDB reference SQL, plus hand-built edge cases."""
+"""Payment feed jobs against the same results computed in DuckDB, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def base(request, sf_dir, odd_dir):
     (pay.run_apply_payment_notices, pay.APPLY_PAYMENT_NOTICES_SQL),
     (pay.run_payment_status_method_crosstab, pay.PAYMENT_STATUS_METHOD_CROSSTAB_SQL),
 ])
-def test_against_reference_sql(spark, base, fn, sql):
+def test_against_sql(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
 
 
