@@ -142,6 +142,23 @@ def _revenue():
     return F.sum(line)
 
 
+def cancellation_rate(raw: DataFrame) -> DataFrame:
+    """Per country and invoice month: lines, cancelled lines (invoice number starting with C) and their share.
+
+    Lines whose date does not parse carry no month and are left out; the share
+    is rounded half away from zero to two decimals.
+    """
+    month = F.trunc(F.to_date(parse_timestamp(F.col("InvoiceDate"), INVOICE_DATE_FORMAT)), "month")
+    rows = raw.select(F.col("Country").alias("country"), month.alias("month"),
+                      F.startswith(F.col("InvoiceNo"), F.lit("C")).alias("cancelled"))
+    counts = rows.where(F.col("month").isNotNull()).groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.coalesce("cancelled", F.lit(False))).alias("cancelled_lines")
+    )
+    return counts.withColumn(
+        "cancel_pct", F.round(F.col("cancelled_lines").cast("double") / F.col("lines").cast("double") * 100, 2)
+    )
+
+
 def distinct_customers_by_country(raw: DataFrame) -> DataFrame:
     """Exact distinct customer ids per country; a missing id counts as one value."""
     return raw.groupBy(F.col("Country").alias("country")).agg(
@@ -279,6 +296,10 @@ def run_monthly_revenue_share(spark: SparkSession, base_dir: str, year: int = 20
     return monthly_revenue_share(load_invoices(_raw(spark, base_dir)), year)
 
 
+def run_invoice_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cancellation_rate(_raw(spark, base_dir))
+
+
 def run_distinct_customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_customers_by_country(_raw(spark, base_dir))
 
@@ -434,3 +455,15 @@ PARTITION_INVOICES_BY_MONTH_SQL = "WITH " + LOADED_INVOICES_CTE + """
 SELECT *, CAST(date_trunc('month', invoicedate) AS DATE) AS invoice_month FROM loaded"""
 
 COMPACT_INVOICE_FILES_SQL = "SELECT * FROM invoices"
+
+INVOICE_CANCELLATION_RATE_SQL = """
+WITH r AS (SELECT Country AS country,
+                  CAST(date_trunc('month', try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S')) AS DATE) AS month,
+                  starts_with(InvoiceNo, 'C') AS cancelled
+           FROM invoices),
+c AS (SELECT country, month, COUNT(*) AS lines, COUNT(*) FILTER (WHERE cancelled) AS cancelled_lines
+      FROM r WHERE month IS NOT NULL GROUP BY country, month)
+SELECT country, month, lines, cancelled_lines,
+       CAST(round(CAST(CAST(cancelled_lines AS DOUBLE) / CAST(lines AS DOUBLE) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE)
+         AS cancel_pct
+FROM c"""

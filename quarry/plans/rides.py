@@ -41,6 +41,19 @@ def station_duration_summary(rides: DataFrame) -> DataFrame:
     )
 
 
+def station_pair_flows(rides: DataFrame) -> DataFrame:
+    """Rides and mean duration (minutes, two decimals) per (start station, end station) pair with both ids."""
+    us = duration_micros()
+    pairs = rides.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    out = pairs.groupBy("start_station_id", "end_station_id").agg(
+        F.count(F.lit(1)).alias("rides"), F.sum(us.cast("decimal(38,0)")).alias("__sum_us"), F.count(us).alias("__n")
+    )
+    return out.select(
+        "start_station_id", "end_station_id", "rides",
+        F.round(F.col("__sum_us").cast("double") / F.col("__n") / MICROS_PER_MINUTE, 2).alias("avg_duration"),
+    )
+
+
 def rides_per_start_station(rides: DataFrame) -> DataFrame:
     """Rides per start station name (NULL is one group), busiest first."""
     return rides.groupBy("start_station_name").agg(F.count(F.lit(1)).alias("num_rides")).orderBy(
@@ -116,6 +129,10 @@ def run_station_duration_summary(spark: SparkSession, base_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def run_station_pair_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_pair_flows(_rides(spark, base_dir))
+
+
 def run_rides_per_start_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return rides_per_start_station(_rides(spark, base_dir))
 
@@ -160,3 +177,11 @@ SELECT ride_id, started_at,
 FROM rides"""
 
 EXPORT_RIDES_FORMATS_SQL = "SELECT * FROM rides"
+
+STATION_PAIR_FLOWS_SQL = """
+WITH d AS (SELECT start_station_id, end_station_id, epoch_us(ended_at) - epoch_us(started_at) AS us FROM rides
+           WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL)
+SELECT start_station_id, end_station_id, COUNT(*) AS rides,
+       CAST(round(CAST(CAST(SUM(CAST(us AS DECIMAL(38,0))) AS DOUBLE) / COUNT(us) / 60000000.0 AS DECIMAL(38,10)), 2)
+            AS DOUBLE) AS avg_duration
+FROM d GROUP BY start_station_id, end_station_id"""

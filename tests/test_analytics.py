@@ -27,6 +27,7 @@ def base(request, sf_dir, odd_dir):
     (fl.run_delay_by_carrier, fl.DELAY_BY_CARRIER_SQL),
     (rd.run_station_duration_summary, rd.STATION_DURATION_SUMMARY_SQL),
     (rd.run_rides_per_start_station, rd.RIDES_PER_START_STATION_SQL),
+    (rd.run_station_pair_flows, rd.STATION_PAIR_FLOWS_SQL),
     (rd.run_label_ride_stations, rd.LABEL_RIDE_STATIONS_SQL),
     (rd.run_route_rides_by_calendar, rd.ROUTE_RIDES_BY_CALENDAR_SQL),
     (rd.run_export_rides_formats, rd.EXPORT_RIDES_FORMATS_SQL),

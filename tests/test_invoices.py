@@ -74,6 +74,7 @@ def test_quarantine(spark, base):
     (inv.run_revenue_share_by_country, inv.REVENUE_SHARE_BY_COUNTRY_SQL),
     (inv.run_monthly_revenue_share, inv.MONTHLY_REVENUE_SHARE_SQL),
     (inv.run_distinct_customers_by_country, inv.DISTINCT_CUSTOMERS_BY_COUNTRY_SQL),
+    (inv.run_invoice_cancellation_rate, inv.INVOICE_CANCELLATION_RATE_SQL),
     (inv.run_delete_returned_lines, inv.DELETE_RETURNED_LINES_SQL),
     (inv.run_partition_invoices_by_month, inv.PARTITION_INVOICES_BY_MONTH_SQL),
 ])
