@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ def delay_summary(flights: DataFrame, year: int = 2025) -> DataFrame:
     The share divides by the flights of all years, as the original report does.
     One aggregation pass.
     """
-    delayed = (F.year("flight_date") == year) & (F.col("departure_delay") > 0)
+    in_year = F.col("flight_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+    delayed = in_year & (F.col("departure_delay") > 0)
     out = flights.agg(
         exact_total("distance").alias("total_distance"),
         F.count(F.lit(1)).alias("flights"),
@@ -34,7 +37,8 @@ def top_delayed_flights(flights: DataFrame, year: int = 2025, k: int = 5) -> Dat
 
     A sort followed by a limit runs as a per-partition top-k and one small merge.
     """
-    rows = flights.where((F.year("flight_date") == year) & (F.col("departure_delay") > 0))
+    in_year = F.col("flight_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+    rows = flights.where(in_year & (F.col("departure_delay") > 0))
     ordered = rows.orderBy(
         F.col("departure_delay").desc(), "flight_date", "airline", "flight_number", "origin", "destination"
     )

@@ -61,6 +61,18 @@ def load_invoices(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
     )
 
 
+def raw_lines_between(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Raw lines whose date text can fall on a day of ``[start, end]``, filtered at the Parquet scan.
+
+    A parseable ``InvoiceDate`` is fixed-width ``YYYY-MM-DD HH:MM:SS`` text, so
+    its text order is its time order and the bounds are plain string
+    comparisons, which the scan evaluates on row-group statistics. Rows outside
+    are dropped early; the exact date test still happens after parsing.
+    """
+    upper = (end + dt.timedelta(days=1)).isoformat()
+    return raw.where((F.col("InvoiceDate") >= F.lit(start.isoformat())) & (F.col("InvoiceDate") < F.lit(upper)))
+
+
 def quarantine_invoice_rows(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Every raw line with ``valid`` and the ordered list of rules it breaks."""
     date_missing = is_missing_text(F.col("InvoiceDate"), missing_tokens)
@@ -242,7 +254,7 @@ def run_daily_gain_report(spark: SparkSession, base_dir: str, day: dt.date = dt.
                           table: str | None = None) -> DataFrame:
     """Writes one day's gain report into that day's partition, replacing only it; returns that day."""
     table = table or _report_table(spark, "daily_gain_report")
-    report = daily_gain_report(load_invoices(_raw(spark, base_dir)), day)
+    report = daily_gain_report(load_invoices(raw_lines_between(_raw(spark, base_dir), day, day)), day)
     tables.overwrite_partitions(report, table)
     return tables.read_table(spark, table).where(F.col("report_date") == F.lit(day))
 
@@ -252,7 +264,7 @@ def run_backfill_gain_reports(spark: SparkSession, base_dir: str, start: dt.date
                               table: str | None = None) -> DataFrame:
     """Writes the reported dates of a range, each into its own partition; returns the range."""
     table = table or _report_table(spark, "gain_backfill")
-    report = backfill_gain_reports(load_invoices(_raw(spark, base_dir)), start, end, zone)
+    report = backfill_gain_reports(load_invoices(raw_lines_between(_raw(spark, base_dir), start, end)), start, end, zone)
     tables.overwrite_partitions(report, table)
     return tables.read_table(spark, table).where(F.col("report_date").between(F.lit(start), F.lit(end)))
 
@@ -293,7 +305,8 @@ def run_revenue_share_by_country(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def run_monthly_revenue_share(spark: SparkSession, base_dir: str, year: int = 2025) -> DataFrame:
-    return monthly_revenue_share(load_invoices(_raw(spark, base_dir)), year)
+    raw = raw_lines_between(_raw(spark, base_dir), dt.date(year, 1, 1), dt.date(year, 12, 31))
+    return monthly_revenue_share(load_invoices(raw), year)
 
 
 def run_invoice_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ averages) live in ``quarry.streaming.quotes`` and share the filters below.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.core import exact_mean, wall_clock
+from quarry.functions.core import exact_mean
 from quarry.operators.aggregates import numeric_profile
 from quarry.sources.tables import read_table
 
@@ -26,7 +28,10 @@ def profile_quotes(quotes: DataFrame, cols: Sequence[str] = QUOTE_NUMERIC_COLUMN
 def weighted_quote_leaders(quotes: DataFrame, year: int = 2025, weights: Sequence[float] = (1, 2, 1),
                            limit: float = 70) -> DataFrame:
     """Tickers whose weighted score of yearly mean open, close and high is strictly above ``limit``."""
-    rows = quotes.where(F.year(wall_clock(F.col("Date"), "UTC")) == year)
+    start = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc)
+    # A range on the stored instant (UTC year bounds) is evaluated by the Parquet scan.
+    rows = quotes.where((F.col("Date") >= F.lit(start)) & (F.col("Date") < F.lit(end)))
     means = rows.groupBy("Name").agg(
         exact_mean("Open").alias("avg_open"), exact_mean("Close").alias("avg_close"), exact_mean("High").alias("avg_high")
     )
