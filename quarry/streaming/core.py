@@ -85,6 +85,12 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
+def stream_sql(stream: DataFrame, view: str, sql: str) -> DataFrame:
+    """Runs SQL over a streaming DataFrame registered as a temporary view; the result is a stream."""
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(sql)
+
+
 # ----------------------------------------------------------------- running
 
 

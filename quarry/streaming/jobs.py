@@ -90,6 +90,16 @@ def line_amount_by_status_stream(lines: DataFrame) -> DataFrame:
     return agg.select("status", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_amount"))
 
 
+def parsed_average_stream(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Running mean score per region from ``country region score`` lines (space separated).
+
+    Lines whose score is not a decimal number do not count.
+    """
+    parts = F.split(F.col(text_col), " ", -1)
+    parsed = lines.select(F.get(parts, 1).alias("region"), strict_double(F.get(parts, 2)).alias("score"))
+    return parsed.where(F.col("score").isNotNull()).groupBy("region").agg(F.avg("score").alias("avg_score"))
+
+
 def error_token_stream(lines: DataFrame, needle: str = "ERROR", text_col: str = "value") -> DataFrame:
     """Per micro-batch rows of tokens containing ``needle`` (counted per batch by the sink)."""
     tokens = lines.select(F.explode(F.split(F.col(text_col), r"\s+", -1)).alias("token"))
