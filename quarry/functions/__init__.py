@@ -5,6 +5,7 @@ from quarry.functions.core import (
     MISSING_TOKENS,
     base_name,
     change_case,
+    date_weekday_in_zone,
     element_of,
     exact_mean,
     exact_sum,
@@ -24,6 +25,7 @@ from quarry.functions.core import (
     to_json_line,
     wall_clock,
     weekday_in_zone,
+    utc_date,
     year_of,
     zip_by_first,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "MISSING_TOKENS",
     "base_name",
     "change_case",
+    "date_weekday_in_zone",
     "element_of",
     "exact_mean",
     "exact_sum",
@@ -52,6 +55,7 @@ __all__ = [
     "to_json_line",
     "wall_clock",
     "weekday_in_zone",
+    "utc_date",
     "year_of",
     "zip_by_first",
 ]

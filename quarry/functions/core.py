@@ -104,6 +104,17 @@ def wall_clock(c: ColumnOrName, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(c).cast("timestamp_ntz"))
 
 
+def utc_date(c: ColumnOrName) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(wall_clock(c, "UTC"))
+
+
+def date_weekday_in_zone(c: ColumnOrName, zone: str) -> Column:
+    """Weekday (Monday = 0) in ``zone`` of midnight UTC of a date."""
+    midnight_utc = _col(c).cast("timestamp_ntz")
+    return F.weekday(F.convert_timezone(F.lit("UTC"), F.lit(zone), midnight_utc))
+
+
 def weekday_in_zone(c: ColumnOrName, zone: str) -> Column:
     """Weekday of an instant in ``zone``, Monday = 0 ... Sunday = 6."""
     return F.weekday(wall_clock(c, zone))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.core import parse_iso_instant
+from quarry.functions.core import parse_iso_instant, utc_date
 from quarry.operators import documents
 from quarry.operators.windows import latest_per_group
 from quarry.session import job_dir
@@ -33,7 +33,7 @@ def latest_event_per_day(events: DataFrame) -> DataFrame:
     parsed = events.select(
         "event_timestamp", "user", "event", parse_iso_instant("event_timestamp").alias("instant")
     ).where(F.col("instant").isNotNull())
-    parsed = parsed.withColumn("day", F.to_date(F.col("instant")))
+    parsed = parsed.withColumn("day", utc_date(F.col("instant")))
     best = latest_per_group(parsed, "day", "instant", ["user", "event", "event_timestamp"])
     return best.select("day", "event_timestamp", "user", "event")
 

@@ -19,7 +19,7 @@ from quarry.functions.core import (
     integer_mean,
     is_missing_text,
     parse_timestamp,
-    weekday_in_zone,
+    date_weekday_in_zone,
 )
 from quarry.operators import tables
 from quarry.operators.aggregates import count_distinct_with_null, share_of_total
@@ -116,8 +116,7 @@ def reported_dates(date_col: str, zone: str, weekday: int | None) -> "F.Column":
     """True for dates whose midnight UTC falls on ``weekday`` (Monday = 0) in ``zone``."""
     if weekday is None:
         return F.lit(True)
-    midnight = F.to_timestamp(F.col(date_col))
-    return weekday_in_zone(midnight, zone) == weekday
+    return date_weekday_in_zone(F.col(date_col), zone) == weekday
 
 
 def backfill_gain_reports(loaded: DataFrame, start: dt.date, end: dt.date, zone: str = "Europe/London",
