@@ -240,3 +240,20 @@ def test_rename_properties_repartition_drop(spark, scratch):
     assert tables.partition_columns(spark, "ren_b") == [] and _bag(out) == _bag(df)
     tables.drop_table(spark, "ren_b")
     assert not spark.catalog.tableExists("ren_b")
+
+
+def test_table_function_and_views(spark, sf_dir):
+    class Tokens:
+        def eval(self, text: str):
+            for token in (text or "").split():
+                yield (token,)
+
+    tokens = udfs.table_function(Tokens, "token string")
+    got = sorted(r.token for r in tokens(F.lit("a bb a")).collect())
+    assert got == ["a", "a", "bb"]
+    staff = read_table(spark, sf_dir, "staff")
+    staff.createOrReplaceTempView("staff_view")
+    staff.createOrReplaceGlobalTempView("staff_global")
+    local = spark.sql("SELECT DEPARTMENT_ID, COUNT(*) AS n FROM staff_view GROUP BY DEPARTMENT_ID")
+    shared = spark.sql("SELECT COUNT(*) AS n FROM global_temp.staff_global")
+    assert local.agg(F.sum("n")).first()[0] == shared.first().n == staff.count()
