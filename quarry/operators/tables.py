@@ -160,6 +160,32 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def partition_values(spark: SparkSession, name: str, column: str) -> list[str]:
+    """Values of one partition column present in the catalog (metadata only)."""
+    values = []
+    for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect():
+        for part in row[0].split("/"):
+            key, _, value = part.partition("=")
+            if key == column:
+                values.append(value)
+    return values
+
+
+def replace_partition_range(df: DataFrame, name: str, column: str, start, end) -> None:
+    """Makes the partitions with ``start <= column <= end`` hold exactly the rows of ``df``.
+
+    Partitions of the range that ``df`` no longer fills disappear from the
+    table (their files stay until listed as orphans); partitions outside the
+    range are untouched. ``df`` must only hold rows of the range.
+    """
+    spark = df.sparkSession
+    in_range = [v for v in partition_values(spark, name, column) if str(start) <= v <= str(end)]
+    if in_range:
+        specs = ", ".join(f"PARTITION (`{column}` = '{v}')" for v in in_range)
+        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {specs}")
+    overwrite_partitions(df.where(F.col(column).between(F.lit(start), F.lit(end))), name)
+
+
 def overwrite_partition(df: DataFrame, name: str, spec: dict) -> None:
     """Replaces one named partition with ``df`` (which must only hold rows of it)."""
     cond = F.lit(True)

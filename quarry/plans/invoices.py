@@ -254,7 +254,7 @@ def run_daily_gain_report(spark: SparkSession, base_dir: str, day: dt.date = dt.
     """Writes one day's gain report into that day's partition, replacing only it; returns that day."""
     table = table or _report_table(spark, "daily_gain_report")
     report = daily_gain_report(load_invoices(raw_lines_between(_raw(spark, base_dir), day, day)), day)
-    tables.overwrite_partitions(report, table)
+    tables.replace_partition_range(report, table, "report_date", day, day)
     return tables.read_table(spark, table).where(F.col("report_date") == F.lit(day))
 
 
@@ -264,7 +264,7 @@ def run_backfill_gain_reports(spark: SparkSession, base_dir: str, start: dt.date
     """Writes the reported dates of a range, each into its own partition; returns the range."""
     table = table or _report_table(spark, "gain_backfill")
     report = backfill_gain_reports(load_invoices(raw_lines_between(_raw(spark, base_dir), start, end)), start, end, zone)
-    tables.overwrite_partitions(report, table)
+    tables.replace_partition_range(report, table, "report_date", start, end)
     return tables.read_table(spark, table).where(F.col("report_date").between(F.lit(start), F.lit(end)))
 
 

@@ -257,3 +257,13 @@ def test_table_function_and_views(spark, sf_dir):
     local = spark.sql("SELECT DEPARTMENT_ID, COUNT(*) AS n FROM staff_view GROUP BY DEPARTMENT_ID")
     shared = spark.sql("SELECT COUNT(*) AS n FROM global_temp.staff_global")
     assert local.agg(F.sum("n")).first()[0] == shared.first().n == staff.count()
+
+
+def test_replace_partition_range_empties_dates_without_rows(spark, scratch):
+    import datetime as dt
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 2, 1)
+    df = spark.createDataFrame([(1, d1), (2, d2), (3, d3)], "v int, d date")
+    tables.create_table_as(df, "range_t", f"{scratch}/range", partition_by=["d"])
+    tables.replace_partition_range(spark.createDataFrame([(9, d2)], "v int, d date"), "range_t", "d",
+                                   dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    assert _bag(tables.read_table(spark, "range_t")) == [(3, d3), (9, d2)]
