@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.core import exact_total, strict_long
+from quarry.functions.core import exact_total, strict_long, utc_date
 from quarry.operators import tables
 from quarry.operators.aggregates import cross_tab
 from quarry.operators.cleaning import parse_strict
@@ -142,6 +142,40 @@ def payment_status_method_crosstab(clean: DataFrame) -> DataFrame:
     return cross_tab(clean, "status", "payment_method", PAYMENT_METHODS, null_row="null", null_col="null_method")
 
 
+# Layouts of payment_timestamp in the typed feed: ISO instant with Z, plain date-time, day-first date-time.
+PAYMENT_TIME_ISO = "yyyy-MM-dd'T'HH:mm:ssX"
+PAYMENT_TIME_LAYOUTS = ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"]
+
+
+def payment_day(c: str = "payment_timestamp"):
+    """Calendar day of a payment timestamp in any of its layouts (UTC); NULL when none parses."""
+    iso = utc_date(F.try_to_timestamp(F.col(c), F.lit(PAYMENT_TIME_ISO)))
+    others = [F.to_date(F.try_to_timestamp(F.col(c), F.lit(fmt))) for fmt in PAYMENT_TIME_LAYOUTS]
+    return F.coalesce(iso, *others)
+
+
+def late_payment_lag(payments: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per upper-cased method: payments with both dates, mean days from payment to record, share recorded late.
+
+    Late means the record was created more than ``late_days`` days after the
+    payment; the share is rounded to two decimals.
+    """
+    lag = F.datediff(F.try_to_date(F.col("created"), "yyyy-MM-dd"), payment_day())
+    rows = payments.where(F.col("pay_id").isNotNull()).select(
+        F.upper("payment_method").alias("payment_method"), lag.alias("lag")
+    ).where(F.col("lag").isNotNull())
+    out = rows.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.col("lag").cast("bigint")).alias("__lag"),
+        F.count_if(F.col("lag") > late_days).alias("__late"),
+    )
+    return out.select(
+        "payment_method", "payments",
+        (F.col("__lag").cast("double") / F.col("payments")).alias("avg_lag_days"),
+        F.round(F.col("__late").cast("double") / F.col("payments") * 100, 2).alias("late_pct"),
+    )
+
+
 def paid_amount_total(payments: DataFrame) -> DataFrame:
     """Exact total amount of paid payments (a small sanity report)."""
     return payments.where(F.upper("status") == "PAID").agg(exact_total("amount").alias("paid_amount"))
@@ -203,6 +237,10 @@ def run_apply_payment_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, table)
 
 
+def run_late_payment_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_payment_lag(_payments(spark, base_dir))
+
+
 def run_payment_status_method_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     return payment_status_method_crosstab(clean_payments(_payments(spark, base_dir)))
 
@@ -301,3 +339,18 @@ SELECT coalesce(status, 'null') AS status_payment_method,
        {', '.join(f"COUNT(*) FILTER (WHERE payment_method = '{m}') AS {m}" for m in PAYMENT_METHODS)},
        COUNT(*) FILTER (WHERE payment_method IS NULL) AS null_method
 FROM c GROUP BY 1"""
+
+LATE_PAYMENT_LAG_SQL = """
+WITH p AS (
+  SELECT upper(payment_method) AS payment_method,
+         coalesce(CAST(try_strptime(payment_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS DATE),
+                  CAST(try_strptime(payment_timestamp, '%Y-%m-%d %H:%M:%S') AS DATE),
+                  CAST(try_strptime(payment_timestamp, '%d/%m/%Y %H:%M') AS DATE)) AS pay_day,
+         CAST(try_strptime(created, '%Y-%m-%d') AS DATE) AS created_day
+  FROM payments WHERE pay_id IS NOT NULL),
+l AS (SELECT payment_method, date_diff('day', pay_day, created_day) AS lag FROM p
+      WHERE pay_day IS NOT NULL AND created_day IS NOT NULL)
+SELECT payment_method, COUNT(*) AS payments, CAST(SUM(lag) AS DOUBLE) / COUNT(*) AS avg_lag_days,
+       CAST(round(CAST(CAST(COUNT(*) FILTER (WHERE lag > 30) AS DOUBLE) / COUNT(*) * 100 AS DECIMAL(38,10)), 2)
+            AS DOUBLE) AS late_pct
+FROM l GROUP BY payment_method"""

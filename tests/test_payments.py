@@ -25,6 +25,7 @@ def base(request, sf_dir, odd_dir):
     (pay.run_reconcile_payments_notices, pay.RECONCILE_PAYMENTS_NOTICES_SQL),
     (pay.run_apply_payment_notices, pay.APPLY_PAYMENT_NOTICES_SQL),
     (pay.run_payment_status_method_crosstab, pay.PAYMENT_STATUS_METHOD_CROSSTAB_SQL),
+    (pay.run_late_payment_lag, pay.LATE_PAYMENT_LAG_SQL),
 ])
 def test_against_sql(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
