@@ -56,10 +56,9 @@ def average_close_stream(quotes: DataFrame) -> DataFrame:
 def word_count_stream(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Cumulative counts of single-space-separated tokens over the lines of arriving texts."""
     lines = documents.select(F.explode(F.split(F.col(text_col), "\n", -1)).alias("line"))
-    counts = lines.select(F.explode(space_tokens(F.col("line"))).alias("word")).groupBy("word").agg(
+    return lines.select(F.explode(space_tokens(F.col("line"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return counts.orderBy("count")
 
 
 def hourly_basket_events_stream(events: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -160,7 +159,8 @@ def run_stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "word_count_stream")
     docs = core.file_stream(spark, base_dir, DOCUMENTS_SCHEMA, pattern="documents*.parquet", max_files=10)
     core.run_complete(word_count_stream(docs), out, cp)
-    return core.latest_complete(spark, out, schema_of("word STRING, count BIGINT"))
+    # Least frequent first; the order is applied once to the final table, not to every batch's state.
+    return core.latest_complete(spark, out, schema_of("word STRING, count BIGINT")).orderBy("count")
 
 
 def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str) -> DataFrame:
