@@ -259,7 +259,7 @@ def _strict_dec_sql(expr: str) -> str:
     return f"TRY_CAST(NULLIF(regexp_extract({expr}, {_DEC_TEXT}, 1), '') AS DOUBLE)"
 
 
-def _parsed_lines_sql() -> str:
+def _parsed_lines_sql(keep: str = "") -> str:
     names = PAYMENTS_SCHEMA.fieldNames()
     cols, checks = [], ["len(p) >= 21"]
     for i, name in enumerate(names, start=1):
@@ -272,12 +272,17 @@ def _parsed_lines_sql() -> str:
         else:
             expr = f"p[{i}]"
         cols.append(f"{expr} AS {name}")
+    lead = f"{keep}, " if keep else ""
     return (
-        f"SELECT {', '.join(cols)} FROM (SELECT string_split(value, ',') AS p FROM payment_lines) "
+        f"SELECT {lead}{', '.join(cols)} FROM (SELECT {lead}string_split(value, ',') AS p FROM payment_lines) "
         f"WHERE {' AND '.join(checks)}"
     )
 
 
+# Every strictly parsed feed line with the file it came from.
+PARSED_PAYMENT_LINES_WITH_FILE_SQL = _parsed_lines_sql("file_name")
+
+
 CLEAN_PAYMENTS_SQL = """
 SELECT pay_id, order_id, amount, upper(status) AS status, upper(payment_method) AS payment_method, payment_timestamp
 FROM payments WHERE pay_id IS NOT NULL"""
