@@ -72,12 +72,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def rate_stream(spark: SparkSession, rows_per_second: int = 1, ramp_seconds: int = 0) -> DataFrame:
-    """Generated ``(timestamp, value)`` rows at a fixed rate."""
-    return (
-        spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
-        .option("rampUpTime", f"{ramp_seconds}s").load()
-    )
+def rate_stream(spark: SparkSession, rows_per_second: int = 1, ramp_seconds: int = 0,
+                num_partitions: int | None = None) -> DataFrame:
+    """Generated ``(timestamp, value)`` rows at a fixed rate.
+
+    Under a continuous trigger every partition holds one core for the whole
+    run, so keep ``num_partitions`` below the cores available.
+    """
+    reader = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second) \
+        .option("rampUpTime", f"{ramp_seconds}s")
+    if num_partitions:
+        reader = reader.option("numPartitions", num_partitions)
+    return reader.load()
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -174,6 +180,22 @@ def run_per_batch(df: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return _finish(_trigger(writer, trigger).start(), timeout_seconds)
 
 
+def run_to_memory(df: DataFrame, name: str, trigger: dict, seconds: int, checkpoint: str) -> RunReport:
+    """Runs a stream into an in-memory table named ``name`` for ``seconds`` (demonstrations, tests).
+
+    Works with continuous triggers (``{"continuous": "3 seconds"}``) as well as
+    micro-batch ones.
+    """
+    query = (
+        df.writeStream.format("memory").queryName(name).outputMode("append")
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
+    query.awaitTermination(seconds)
+    query.stop()
+    progress = query.recentProgress
+    return RunReport(batches=len(progress), input_rows=sum(int(p.get("numInputRows", 0)) for p in progress))
+
+
 # ----------------------------------------------------------------- reading results
 
 

@@ -85,3 +85,29 @@ def test_sql_over_a_stream(spark, sf_dir, scratch):
     core.run_append(wide, f"{scratch}/out", f"{scratch}/cp")
     expected = spark.read.parquet(os.path.join(sf_dir, "quotes.parquet")).where("High - Low > 10").count()
     assert spark.read.parquet(f"{scratch}/out").count() == expected
+
+
+def test_map_lookup_in_a_predicate(spark):
+    # Made-up student records with a map of marks per subject.
+    rows = [(1, "Ann", {"math": 80, "english": 56}), (2, "Bo", {"math": 70, "english": 96})]
+    df = spark.createDataFrame(rows, "id long, name string, marks map<string,bigint>")
+    from quarry.functions.core import element_of
+    assert [r.id for r in df.where(element_of("marks", "english") > 90).collect()] == [2]
+    assert df.select(element_of("marks", "history").alias("h")).first().h is None
+
+
+def test_map_then_sum(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x long")
+    assert df.agg(F.sum(F.col("x") + 1).alias("s")).first().s == 9
+
+
+def test_rate_stream_with_continuous_trigger(spark, scratch):
+    core.run_to_memory(core.rate_stream(spark, rows_per_second=5, num_partitions=1), "rate_rows",
+                       {"continuous": "1 second"}, 8, f"{scratch}/cp")
+    assert spark.table("rate_rows").count() > 0
+
+
+def test_rate_stream_with_fixed_interval(spark, scratch):
+    report = core.run_to_memory(core.rate_stream(spark, rows_per_second=10, num_partitions=1), "rate_batches",
+                                {"processingTime": "1 second"}, 6, f"{scratch}/cp")
+    assert report.batches >= 1 and spark.table("rate_batches").count() > 0
