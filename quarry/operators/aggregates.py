@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.functions.core import exact_mean
 
@@ -174,12 +173,3 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for c in cols
     ])
     return wide.select(F.inline(rows))
-
-
-def group_extremes(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
-    """Per group maximum and minimum of ``value_col`` (NULLs ignored), by partial aggregation."""
-    return df.groupBy(*keys).agg(F.max(value_col).alias("__max"), F.min(value_col).alias("__min"))
-
-
-def running_rank_frame(keys: Sequence[str], order: Sequence[Column]) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order)

@@ -76,13 +76,10 @@ def enforce_contract(df: DataFrame, rules: Sequence[Rule], reasons_col: str = "r
     return df.withColumn(reasons_col, reasons).withColumn(valid_col, F.size(F.col(reasons_col)) == 0)
 
 
-def not_null_rule(column: str, tokens: Sequence[str] = MISSING_TOKENS, df: DataFrame | None = None,
-                  text: bool = True) -> Rule:
-    """``<column>:missing`` when the value is NULL (or a missing-value token for text)."""
-    lowered = column.lower()
-    if text:
-        return Rule(f"{lowered}:missing", is_missing_text(F.col(column), tokens))
-    return Rule(f"{lowered}:missing", F.col(column).isNull())
+def missing_rule(column: str, tokens: Sequence[str] = MISSING_TOKENS, text: bool = True) -> Rule:
+    """``<column>:missing`` when the value is NULL (or, for text, one of the missing-value tokens)."""
+    broken = is_missing_text(F.col(column), tokens) if text else F.col(column).isNull()
+    return Rule(f"{column.lower()}:missing", broken)
 
 
 def max_length_rule(column: str, limit: int) -> Rule:

@@ -23,12 +23,11 @@ from quarry.functions.core import (
 )
 from quarry.operators import tables
 from quarry.operators.aggregates import count_distinct_with_null, share_of_total
-from quarry.operators.cleaning import Rule, enforce_contract, max_length_rule
+from quarry.operators.cleaning import Rule, enforce_contract, max_length_rule, missing_rule
 from quarry.session import job_dir, unique_name
 from quarry.sources.tables import read_table, schema_of
 
 INVOICE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-LOADED_COLUMNS = ["stockcode", "quantity", "invoicedate", "unitprice", "customerid", "country"]
 # Longest text the relational table accepts in its VARCHAR(50) columns.
 MAX_TEXT_LENGTH = 50
 
@@ -77,13 +76,13 @@ def quarantine_invoice_rows(raw: DataFrame, missing_tokens: Sequence[str] = MISS
     """Every raw line with ``valid`` and the ordered list of rules it breaks."""
     date_missing = is_missing_text(F.col("InvoiceDate"), missing_tokens)
     rules = [
-        Rule("stockcode:missing", is_missing_text(F.col("StockCode"), missing_tokens)),
-        Rule("quantity:missing", F.col("Quantity").isNull()),
+        missing_rule("StockCode", missing_tokens),
+        missing_rule("Quantity", text=False),
         Rule("invoicedate:missing", date_missing),
         Rule("invoicedate:unparseable", ~date_missing & parse_timestamp(F.col("InvoiceDate"), INVOICE_DATE_FORMAT).isNull()),
-        Rule("unitprice:missing", F.col("UnitPrice").isNull()),
-        Rule("customerid:missing", F.col("CustomerID").isNull()),
-        Rule("country:missing", is_missing_text(F.col("Country"), missing_tokens)),
+        missing_rule("UnitPrice", text=False),
+        missing_rule("CustomerID", text=False),
+        missing_rule("Country", missing_tokens),
         max_length_rule("StockCode", MAX_TEXT_LENGTH),
         max_length_rule("Country", MAX_TEXT_LENGTH),
     ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.core import exact_total, strict_long, utc_date
+from quarry.functions.core import strict_long, utc_date
 from quarry.operators import tables
 from quarry.operators.aggregates import cross_tab
 from quarry.operators.cleaning import parse_strict
@@ -17,7 +17,6 @@ from quarry.session import job_dir, unique_name
 from quarry.sources.files import read_delimited, write_delimited
 from quarry.sources.tables import MONTHS, PAYMENTS_SCHEMA, read_table
 
-CLEAN_COLUMNS = ["pay_id", "order_id", "amount", "status", "payment_method", "payment_timestamp"]
 INTEGER_FIELDS = ["pay_id", "order_id", "year", *MONTHS]
 PAYMENT_METHODS = ["CARD", "CASH", "TRANSFER", "WALLET"]
 
@@ -176,11 +175,6 @@ def late_payment_lag(payments: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
-def paid_amount_total(payments: DataFrame) -> DataFrame:
-    """Exact total amount of paid payments (a small sanity report)."""
-    return payments.where(F.upper("status") == "PAID").agg(exact_total("amount").alias("paid_amount"))
-
-
 # ----------------------------------------------------------------- jobs
 
 

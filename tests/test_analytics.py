@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import baskets as bk
 from quarry.plans import flights as fl

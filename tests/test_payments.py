@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import tables
 from quarry.plans import payments as pay
-from quarry.sources.tables import PAYMENT_LINES_SCHEMA, PAYMENT_NOTICES_SCHEMA, PAYMENTS_SCHEMA
+from quarry.sources.tables import PAYMENT_LINES_SCHEMA, PAYMENT_NOTICES_SCHEMA
 from tests.oracle import assert_same_rows, duckdb_frame
 
 

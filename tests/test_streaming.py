@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.sources.tables import PAYMENT_NOTICES_SCHEMA, QUOTES_SCHEMA, read_table
 from quarry.streaming import core
