@@ -63,6 +63,32 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def bucket_spec(spark: SparkSession, name: str) -> tuple[list[str], int] | None:
+    """Bucket columns and count of a bucketed table, or None."""
+    cols = [c.name for c in spark.catalog.listColumns(name) if c.isBucket]
+    if not cols:
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+        if row.col_name == "Num Buckets":
+            return cols, int(row.data_type)
+    return None
+
+
+def _write_version(df: DataFrame, folder: str, partition_by: Sequence[str],
+                   buckets: tuple[Sequence[str], int] | None) -> None:
+    """Writes one table version; bucketed versions go through a short-lived external catalog entry."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if not buckets:
+        writer.parquet(folder)
+        return
+    staging = f"quarry_staging_{uuid.uuid4().hex[:12]}"
+    writer.bucketBy(buckets[1], *buckets[0]).sortBy(*buckets[0]).format("parquet").option("path", folder) \
+        .saveAsTable(staging)
+    df.sparkSession.sql(f"DROP TABLE {_quote(staging)}")
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
     return {r.key: r.value for r in rows}
@@ -73,11 +99,15 @@ def table_version(spark: SparkSession, name: str) -> int:
 
 
 def _register(spark: SparkSession, name: str, schema: T.StructType, location: str,
-              partition_by: Sequence[str], properties: dict[str, str], written: bool = True) -> None:
+              partition_by: Sequence[str], properties: dict[str, str], written: bool = True,
+              buckets: tuple[Sequence[str], int] | None = None) -> None:
     data_fields = [f for f in schema.fields if f.name not in partition_by]
     part_fields = [schema[p] for p in partition_by]
     cols = _ddl(T.StructType(data_fields + part_fields))
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    if buckets:
+        bucket_cols = ", ".join(f"`{c}`" for c in buckets[0])
+        parts += f" CLUSTERED BY ({bucket_cols}) SORTED BY ({bucket_cols}) INTO {buckets[1]} BUCKETS"
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
@@ -109,8 +139,14 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
 
 def create_table_as(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = (),
                     if_not_exists: bool = True, properties: dict[str, str] | None = None,
-                    one_task_per_partition: bool = False) -> bool:
-    """CTAS: writes ``df`` as a new table; returns False when it already existed and nothing was written."""
+                    one_task_per_partition: bool = False, bucket_by: Sequence[str] = (),
+                    buckets: int | None = None) -> bool:
+    """CTAS: writes ``df`` as a new table; returns False when it already existed and nothing was written.
+
+    ``bucket_by`` hash-distributes rows into ``buckets`` files per partition
+    (the session's shuffle partition count by default), so later joins and
+    aggregations on those columns read the table without shuffling it.
+    """
     spark = df.sparkSession
     if table_exists(spark, name):
         if if_not_exists:
@@ -118,12 +154,12 @@ def create_table_as(df: DataFrame, name: str, location: str, partition_by: Seque
         raise ValueError(f"table {name} already exists")
     folder = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     out = df.repartition(*partition_by) if (one_task_per_partition and partition_by) else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    spec = None
+    if bucket_by:
+        spec = (list(bucket_by), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    _write_version(out, folder, list(partition_by), spec)
     props = {VERSION_PROPERTY: "1", "quarry.columns": ",".join(df.columns), **(properties or {})}
-    _register(spark, name, df.schema, folder, list(partition_by), props)
+    _register(spark, name, df.schema, folder, list(partition_by), props, buckets=spec)
     return True
 
 
@@ -233,6 +269,9 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame,
     """
     props = table_properties(spark, name)
     parts = list(partition_columns(spark, name) if partition_by is None else partition_by)
+    spec = bucket_spec(spark, name)
+    if spec and not all(c in new_rows.columns for c in spec[0]):
+        spec = None
     folder = f"{table_root(spark, name)}/v-{uuid.uuid4().hex[:12]}"
     out = new_rows
     if range_by:
@@ -241,16 +280,13 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame,
         out = out.repartition(num_files)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(folder)
+    _write_version(out, folder, parts, spec)
     keep = {k: v for k, v in props.items() if k.startswith("quarry.")}
     keep[VERSION_PROPERTY] = str(int(keep.get(VERSION_PROPERTY, "0")) + 1)
     keep["quarry.columns"] = ",".join(new_rows.columns)
     keep.update(properties or {})
     spark.sql(f"DROP TABLE {_quote(name)}")
-    _register(spark, name, new_rows.schema, folder, parts, keep)
+    _register(spark, name, new_rows.schema, folder, parts, keep, buckets=spec)
     return folder
 
 

@@ -225,7 +225,9 @@ def run_reconcile_payments_notices(spark: SparkSession, base_dir: str) -> DataFr
 def run_apply_payment_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores cleaned payments, upserts the notices into that table by a rewrite, returns the table."""
     table = unique_name("clean_payments")
-    tables.create_table_as(clean_payments(_payments(spark, base_dir)), table, job_dir(spark, "clean_payments"))
+    # Bucketed by pay id, so every later merge on pay id reads the table without shuffling it.
+    tables.create_table_as(clean_payments(_payments(spark, base_dir)), table, job_dir(spark, "clean_payments"),
+                           bucket_by=["pay_id"])
     merged = apply_payment_notices(tables.read_table(spark, table), read_table(spark, base_dir, "payment_notices"))
     tables.rewrite_table(spark, table, merged)
     return tables.read_table(spark, table)

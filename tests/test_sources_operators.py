@@ -266,3 +266,14 @@ def test_replace_partition_range_empties_dates_without_rows(spark, scratch):
     tables.replace_partition_range(spark.createDataFrame([(9, d2)], "v int, d date"), "range_t", "d",
                                    dt.date(2024, 1, 1), dt.date(2024, 1, 31))
     assert _bag(tables.read_table(spark, "range_t")) == [(3, d3), (9, d2)]
+
+
+def test_bucketed_table_survives_rewrites_and_skips_the_shuffle(spark, scratch):
+    df = spark.range(2000).select((F.col("id") % 300).alias("k"), F.col("id").alias("v"))
+    tables.create_table_as(df, "bucketed_t", f"{scratch}/bucketed", bucket_by=["k"], buckets=8)
+    tables.rewrite_table(spark, "bucketed_t", tables.delete_rows(tables.read_table(spark, "bucketed_t"),
+                                                                  F.col("v") < 100))
+    assert tables.bucket_spec(spark, "bucketed_t") == (["k"], 8)
+    assert tables.read_table(spark, "bucketed_t").count() == 1900
+    plan = spark.table("bucketed_t").groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
