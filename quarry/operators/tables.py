@@ -596,12 +596,25 @@ def stage_changes(spark: SparkSession, table: str, copy_name: str, change: Calla
 
 
 def audit_changes(spark: SparkSession, table: str, copy_name: str) -> DataFrame:
-    """Rows only in the copy (``added``) and only in main (``removed``), repeats respected."""
+    """Rows only in the copy (``added``) and only in main (``removed``), repeats respected.
+
+    Both tables are tagged, unioned and counted per distinct whole row in one
+    aggregation (one shuffle); a row whose counts differ is emitted as many
+    times as the difference.
+    """
     main = read_table(spark, table)
     copy = read_table(spark, copy_name).select(*main.columns)
-    added = copy.exceptAll(main).withColumn("change", F.lit("added"))
-    removed = main.exceptAll(copy).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    tagged = main.withColumn("__main", F.lit(1)).withColumn("__copy", F.lit(0)).unionByName(
+        copy.withColumn("__main", F.lit(0)).withColumn("__copy", F.lit(1))
+    )
+    counts = tagged.groupBy(*main.columns).agg(F.sum("__main").alias("__m"), F.sum("__copy").alias("__c"))
+    diff = counts.where(F.col("__m") != F.col("__c")).select(
+        *main.columns,
+        F.when(F.col("__c") > F.col("__m"), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        F.abs(F.col("__c") - F.col("__m")).cast("int").alias("__times"),
+    )
+    return diff.select(*main.columns, "change", F.explode(F.array_repeat(F.lit(1), F.col("__times"))).alias("__r")) \
+        .drop("__r")
 
 
 def publish_changes(spark: SparkSession, table: str, copy_name: str) -> DataFrame:

@@ -277,3 +277,13 @@ def test_bucketed_table_survives_rewrites_and_skips_the_shuffle(spark, scratch):
     assert tables.read_table(spark, "bucketed_t").count() == 1900
     plan = spark.table("bucketed_t").groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Bucketed: true" in plan
+
+
+def test_audit_counts_repeats(spark, scratch):
+    main = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "id int, v string")
+    tables.create_table_as(main, "audit_main", f"{scratch}/am")
+    tables.stage_changes(spark, "audit_main", "audit_copy",
+                         lambda df: df.where("id != 2").unionByName(spark.createDataFrame([(1, "a"), (4, "d")], df.schema)),
+                         f"{scratch}/ac")
+    got = sorted(map(tuple, tables.audit_changes(spark, "audit_main", "audit_copy").collect()), key=repr)
+    assert got == sorted([(1, "a", "added"), (4, "d", "added"), (2, "b", "removed")], key=repr)
