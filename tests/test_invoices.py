@@ -133,3 +133,14 @@ def test_orphan_files_lists_old_version_only(spark, sf_dir):
     new_files = {local(p) for p in spark.table(table).inputFiles()}
     orphans = {local(r.path) for r in inv.orphan_invoice_files(spark, table).collect()}
     assert orphans == old_files and not (orphans & new_files)
+
+
+def test_compacted_files_are_each_sorted(spark, sf_dir):
+    raw = read_table(spark, sf_dir, "invoices").repartition(5)
+    table = inv.store_raw_invoices(spark, raw)
+    inv.compact_invoice_table(spark, table, target_file_bytes=1)
+    for path in spark.table(table).inputFiles():
+        rows = [(r.InvoiceDate or "", r.StockCode or "") for r in
+                spark.read.parquet(path).select("InvoiceDate", "StockCode").collect()]
+        keys = [(d, s) for d, s in rows]
+        assert keys == sorted(keys)
