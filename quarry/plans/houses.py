@@ -18,7 +18,7 @@ from quarry.operators.cleaning import drop_incomplete, lowercase_columns
 from quarry.operators.relational import exclusive_rows
 from quarry.session import job_dir, unique_name
 from quarry.sources.files import jdbc_refresh
-from quarry.sources.tables import MONTHS, SCHEMAS, read_table
+from quarry.sources.tables import MONTHS, SCHEMAS, read_table, schema_of
 
 # The sex codes of the resident list: exact text to code; anything else is unknown.
 SEX_CODES = {"female": 0, "male": 1}
@@ -182,11 +182,35 @@ def run_credential_month_totals(spark: SparkSession, base_dir: str) -> DataFrame
     return credential_month_totals(read_table(spark, base_dir, "house_credentials"))
 
 
-def refresh_house_register(houses: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Reloads the register into a database table in full: truncate, keep the definition, insert in batches."""
+HOUSE_REGISTER_SCHEMA = "house_id STRING, user_id BIGINT, street STRING, ext_num INT"
+
+
+def refresh_house_register_jdbc(houses: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Reloads the register into a relational database table: truncate (definition kept), insert in batches of 500."""
     jdbc_refresh(sentinel_free(houses), url, table, properties=properties)
 
 
+def refresh_house_register(spark: SparkSession, houses: DataFrame, table: str, location: str) -> DataFrame:
+    """Reloads the register into a catalog table in full, keeping its definition.
+
+    The table is created with its declared columns when absent; otherwise its
+    rows are replaced by writing a new version and repointing the table, so
+    readers never see it half loaded and a second run gives the same rows.
+    """
+    tables.create_table(spark, table, schema_of(HOUSE_REGISTER_SCHEMA), location)
+    tables.rewrite_table(spark, table, sentinel_free(houses).select(*schema_of(HOUSE_REGISTER_SCHEMA).fieldNames()))
+    return tables.read_table(spark, table)
+
+
+def run_refresh_house_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads the register twice into the same table (a scheduled re-run) and returns the table."""
+    table = unique_name("house_register")
+    location = job_dir(spark, "house_register")
+    houses = read_table(spark, base_dir, "houses")
+    refresh_house_register(spark, houses, table, location)
+    return refresh_house_register(spark, houses, table, location)
+
+
 # ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
 
 _TOKENS = "('', 'NULL', 'NA', 'N/A', 'NaN')"
@@ -249,3 +273,8 @@ SELECT * FROM c EXCEPT SELECT * FROM p"""
 CREDENTIAL_MONTH_TOTALS_SQL = f"""
 SELECT year, [{', '.join(f'CAST(coalesce(sum({m}), 0) AS BIGINT)' for m in MONTHS)}] AS month_totals
 FROM house_credentials GROUP BY year"""
+
+REFRESH_HOUSE_REGISTER_SQL = """
+SELECT CASE WHEN house_id = 'NULL' THEN NULL ELSE house_id END AS house_id, user_id,
+       CASE WHEN street = 'NULL' THEN NULL ELSE street END AS street, ext_num
+FROM houses"""

@@ -24,6 +24,7 @@ def base(request, sf_dir, odd_dir):
     (hs.run_resident_payment_totals, hs.RESIDENT_PAYMENT_TOTALS_SQL),
     (hs.run_unpaid_credential_months, hs.UNPAID_CREDENTIAL_MONTHS_SQL),
     (hs.run_credential_month_totals, hs.CREDENTIAL_MONTH_TOTALS_SQL),
+    (hs.run_refresh_house_register, hs.REFRESH_HOUSE_REGISTER_SQL),
     (st.run_convert_staff, st.CONVERT_STAFF_SQL),
     (st.run_salary_gaps, st.SALARY_GAPS_SQL),
     (st.run_top_payroll_department, st.TOP_PAYROLL_DEPARTMENT_SQL),
