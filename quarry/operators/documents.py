@@ -93,12 +93,18 @@ def apply_changes(df: DataFrame, changes: DataFrame) -> DataFrame:
       applied, the latest value per field winning, to documents that exist.
 
     Everything is grouped aggregation per id, so no id's change list is ever
-    gathered in one place.
+    gathered in one place. Only documents whose id appears in the batch are
+    joined with it; the others pass through, and the set of changed ids is
+    small enough for adaptive execution to broadcast, so the collection itself
+    is not shuffled.
     """
     fields = [c for c in df.columns if c != ID]
+    changed_ids = changes.select(ID).distinct()
+    untouched = df.join(changed_ids, ID, "left_anti")
+    touched = df.join(changed_ids, ID, "left_semi")
     whole = changes.where(F.col("op") != UPDATE)
     last_whole = whole.groupBy(ID).agg(F.max_by(F.struct("seq", "op", "doc"), F.col("seq")).alias("w"))
-    existing = df.select(ID, F.lit(True).alias("__existed"), F.struct(*fields).alias("__old"))
+    existing = touched.select(ID, F.lit(True).alias("__existed"), F.struct(*fields).alias("__old"))
     state = existing.join(last_whole, ID, "full")
     existed = F.coalesce(F.col("__existed"), F.lit(False))
     op = F.col("w.op")
@@ -120,11 +126,12 @@ def apply_changes(df: DataFrame, changes: DataFrame) -> DataFrame:
         per_field.append(F.max(F.when(in_update, F.lit(True))).alias(f"__has_{f}"))
     latest = updates.groupBy(ID).agg(*per_field)
     merged = base.where(F.col("__exists")).join(latest, ID, "left")
-    return merged.select(
+    changed = merged.select(
         ID,
         *[F.when(F.coalesce(F.col(f"__has_{f}"), F.lit(False)), F.col(f"__v_{f}")).otherwise(F.col(f"__doc.{f}")).alias(f)
           for f in fields],
     )
+    return untouched.select(ID, *fields).unionByName(changed)
 
 
 def export_json_lines(df: DataFrame, fields: Sequence[str], path: str, condition: Column | None = None) -> None:
