@@ -271,31 +271,14 @@ def run_quarantine_invoice_rows(spark: SparkSession, base_dir: str) -> DataFrame
     """Writes valid lines to the clean table and rejected ones, with reasons, to the quarantine table.
 
     The annotated lines are computed once and written once, split by the
-    ``valid`` flag into the two tables' folders.
+    ``valid`` flag into the two tables' folders (``valid=true`` is the clean
+    table, ``valid=false`` the quarantine); the result reads both back.
     """
     root = job_dir(spark, "invoice_checks")
     annotated = quarantine_invoice_rows(_raw(spark, base_dir))
     annotated.write.partitionBy("valid").parquet(root)
-    clean = spark.read.parquet(f"{root}/valid=true") if _exists(spark, f"{root}/valid=true") else None
-    rejected = spark.read.parquet(f"{root}/valid=false") if _exists(spark, f"{root}/valid=false") else None
-    cols = [c for c in annotated.columns if c != "valid"]
-    parts = []
-    if clean is not None:
-        parts.append(clean.select(*cols[:-1], F.lit(True).alias("valid"), "reasons"))
-    if rejected is not None:
-        parts.append(rejected.select(*cols[:-1], F.lit(False).alias("valid"), "reasons"))
-    if not parts:
-        return annotated.limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    schema = annotated.schema
+    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
 
 
 def run_revenue_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
