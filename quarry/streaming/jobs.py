@@ -113,58 +113,58 @@ def ingest_lines_stream(lines: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs
 
 
-def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = job_dir(spark, label)
+def _dirs(spark: SparkSession, label: str, root: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders: below ``root`` when given (so a later run resumes), else fresh ones."""
+    root = root or job_dir(spark, label)
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def run_stream_quotes_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "quotes_stream")
+def run_stream_quotes_to_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "quotes_stream", root)
     core.run_append(quote_stream(spark, base_dir), out, cp)
     return spark.read.schema(QUOTES_SCHEMA).parquet(out)
 
 
-def run_stream_falling_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "falling_days")
+def run_stream_falling_days(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "falling_days", root)
     core.run_append(markets.falling_days(quote_stream(spark, base_dir)), out, cp)
     return spark.read.schema(QUOTES_SCHEMA).parquet(out)
 
 
-def run_stream_wide_range_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "wide_range_days")
+def run_stream_wide_range_days(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "wide_range_days", root)
     core.run_append(markets.wide_range_days(quote_stream(spark, base_dir)), out, cp)
     return spark.read.parquet(out)
 
 
-def run_stream_close_open_delta(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "close_open_delta")
+def run_stream_close_open_delta(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "close_open_delta", root)
     core.run_append(markets.close_open_delta(quote_stream(spark, base_dir)), out, cp)
     return spark.read.parquet(out)
 
 
-def run_stream_price_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "price_extremes")
+def run_stream_price_extremes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "price_extremes", root)
     core.run_complete(price_extremes_stream(quote_stream(spark, base_dir)), out, cp)
     return core.latest_complete(spark, out, schema_of("Name STRING, min_close DOUBLE, max_close DOUBLE"))
 
 
-def run_stream_average_close(spark: SparkSession, base_dir: str, checkpoint_root: str | None = None) -> DataFrame:
-    out, cp = _dirs(spark, "average_close") if checkpoint_root is None else (f"{checkpoint_root}/out",
-                                                                            f"{checkpoint_root}/checkpoint")
+def run_stream_average_close(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "average_close", root)
     core.run_update(average_close_stream(quote_stream(spark, base_dir)), out, cp)
     return core.latest_per_key(spark, out, ["Name"], schema_of("Name STRING, avg_close DOUBLE"))
 
 
-def run_stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "word_count_stream")
+def run_stream_word_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "word_count_stream", root)
     docs = core.file_stream(spark, base_dir, DOCUMENTS_SCHEMA, pattern="documents*.parquet", max_files=10)
     core.run_complete(word_count_stream(docs), out, cp)
     # Least frequent first; the order is applied once to the final table, not to every batch's state.
     return core.latest_complete(spark, out, schema_of("word STRING, count BIGINT")).orderBy("count")
 
 
-def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "hourly_baskets")
+def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "hourly_baskets", root)
     events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10)
     core.run_update(hourly_basket_events_stream(events), out, cp)
     return core.latest_per_key(spark, out, ["window_start", "event"],
@@ -175,34 +175,34 @@ def notice_stream(spark: SparkSession, folder: str) -> DataFrame:
     return core.file_stream(spark, folder, PAYMENT_NOTICES_SCHEMA, pattern="payment_notices*.parquet", max_files=10)
 
 
-def run_stream_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "notifications_stream")
+def run_stream_notifications(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "notifications_stream", root)
     core.run_append(payments.clean_notifications(notice_stream(spark, base_dir)), out, cp)
     return spark.read.parquet(out)
 
 
-def run_stream_dedup_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_dedup_notifications(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct cleaned notification reaches the sink once, however late a repeat arrives.
 
     The set of emitted rows lives in the checkpointed state store (it grows with
     the number of distinct notifications).
     """
-    out, cp = _dirs(spark, "dedup_notifications")
+    out, cp = _dirs(spark, "dedup_notifications", root)
     cleaned = payments.clean_notifications(notice_stream(spark, base_dir))
     core.run_append(cleaned.dropDuplicates(["pay_id", "order_id", "status", "amount"]), out, cp)
     return spark.read.parquet(out)
 
 
-def run_stream_line_amount_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, cp = _dirs(spark, "line_amounts")
+def run_stream_line_amount_by_status(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "line_amounts", root)
     lines = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_files=10)
     core.run_complete(line_amount_by_status_stream(lines), out, cp)
     return core.latest_complete(spark, out, schema_of("status STRING, avg_amount DOUBLE"))
 
 
-def run_stream_payments_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_payments_with_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Stored history and the live text feed, both read as streams, through one transform into one table."""
-    out, cp = _dirs(spark, "payments_with_history")
+    out, cp = _dirs(spark, "payments_with_history", root)
     history = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_files=10)
     live = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_files=10)
     core.run_append(payments.merge_payment_feeds(history, live), out, cp)

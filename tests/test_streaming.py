@@ -49,12 +49,12 @@ def test_average_close_survives_restart(spark, sf_dir, scratch):
     for n in files[:3]:
         os.link(os.path.join(staged, n), os.path.join(landing, n))
     root = f"{scratch}/job"
-    sj.run_stream_average_close(spark, landing, checkpoint_root=root)
+    sj.run_stream_average_close(spark, landing, root=root)
     # Restart with no new file, then with the remaining files.
-    sj.run_stream_average_close(spark, landing, checkpoint_root=root)
+    sj.run_stream_average_close(spark, landing, root=root)
     for n in files[3:]:
         os.link(os.path.join(staged, n), os.path.join(landing, n))
-    got = sj.run_stream_average_close(spark, landing, checkpoint_root=root)
+    got = sj.run_stream_average_close(spark, landing, root=root)
     assert_same_rows(got, duckdb_frame(sf_dir, sj.STREAM_AVERAGE_CLOSE_SQL), rel=0)
 
 
