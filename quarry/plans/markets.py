@@ -1,7 +1,7 @@
 """Daily stock quote jobs: column profiles and weighted yearly leaders.
 
 The streaming quote jobs (falling days, wide ranges, running extremes and
-averages) live in ``quarry.streaming.quotes`` and share the filters below.
+averages) live in ``quarry.streaming.jobs`` and share the filters below.
 """
 
 from __future__ import annotations
