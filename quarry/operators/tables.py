@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 VERSION_PROPERTY = "quarry.version"
+# Rows per data file before a writing task starts a new file.
+MAX_RECORDS_PER_FILE = 5_000_000
 IDENTIFIER_PROPERTY = "quarry.identifier-fields"
 
 
@@ -75,9 +77,11 @@ def bucket_spec(spark: SparkSession, name: str) -> tuple[list[str], int] | None:
 
 
 def _write_version(df: DataFrame, folder: str, partition_by: Sequence[str],
-                   buckets: tuple[Sequence[str], int] | None) -> None:
+                   buckets: tuple[Sequence[str], int] | None, max_records: int | None = None) -> None:
     """Writes one table version; bucketed versions go through a short-lived external catalog entry."""
     writer = df.write.mode("errorifexists")
+    if max_records:
+        writer = writer.option("maxRecordsPerFile", max_records)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if not buckets:
@@ -157,7 +161,8 @@ def create_table_as(df: DataFrame, name: str, location: str, partition_by: Seque
     spec = None
     if bucket_by:
         spec = (list(bucket_by), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    _write_version(out, folder, list(partition_by), spec)
+    # One task per partition still rolls over to a new file every so many rows.
+    _write_version(out, folder, list(partition_by), spec, MAX_RECORDS_PER_FILE if one_task_per_partition else None)
     props = {VERSION_PROPERTY: "1", "quarry.columns": ",".join(df.columns), **(properties or {})}
     _register(spark, name, df.schema, folder, list(partition_by), props, buckets=spec)
     return True
