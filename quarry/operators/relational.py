@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.operators.cleaning import parse_strict
 
 # Largest lookup side, in rows, that is shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -71,6 +74,16 @@ def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataF
     return out
 
 
+def union_sources(typed: DataFrame, lines: DataFrame, schema: T.StructType, line_col: str = "value",
+                  sep: str = ",") -> DataFrame:
+    """Conforms a typed source and a raw delimited-text source to one schema, then unions them (bag union).
+
+    Text lines are parsed strictly: a line with a bad or missing field is dropped.
+    """
+    conformed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conformed.unionByName(parse_strict(lines, line_col, schema, sep))
+
+
 def _all_not_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

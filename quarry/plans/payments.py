@@ -13,6 +13,7 @@ from quarry.functions.core import strict_long, utc_date
 from quarry.operators import tables
 from quarry.operators.aggregates import cross_tab
 from quarry.operators.cleaning import parse_strict
+from quarry.operators.relational import union_sources
 from quarry.session import job_dir, unique_name
 from quarry.sources.files import read_delimited, write_delimited
 from quarry.sources.tables import MONTHS, PAYMENTS_SCHEMA, read_table
@@ -58,8 +59,7 @@ def complete_payments(payments: DataFrame) -> DataFrame:
 def merge_payment_feeds(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """Both regional feeds under one strict schema, then cleaned as the typed feed is."""
     typed = complete_payments(payments.select(*PAYMENTS_SCHEMA.fieldNames()))
-    parsed = parse_payment_lines(lines)
-    return clean_payments(typed.unionByName(parsed))
+    return clean_payments(union_sources(typed, lines, PAYMENTS_SCHEMA))
 
 
 def fill_missing_amounts(payments: DataFrame) -> DataFrame:
