@@ -21,7 +21,7 @@ _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
 _DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
 
-# Scale used for exact sums of money and prices: values carry at most six decimals.
+# Scale used for exact sums of money and prices: values carry at most six decimals (and stay below 10^32).
 EXACT_SCALE = 6
 
 
@@ -63,7 +63,7 @@ def exact_sum(c: ColumnOrName, scale: int = EXACT_SCALE) -> Column:
     A double sum depends on the order rows arrive in; a fixed-point sum does not,
     so the result is identical on every run and every partitioning.
     """
-    return F.sum(_col(c).cast(f"decimal(18,{scale})"))
+    return F.sum(_col(c).cast(f"decimal(38,{scale})"))
 
 
 def exact_mean(c: ColumnOrName, scale: int = EXACT_SCALE) -> Column:

@@ -48,7 +48,7 @@ def price_extremes_stream(quotes: DataFrame) -> DataFrame:
 def average_close_stream(quotes: DataFrame) -> DataFrame:
     """Running mean close per ticker, kept as an exact fixed-point sum and a count in the state."""
     agg = quotes.groupBy("Name").agg(
-        F.sum(F.col("Close").cast("decimal(18,6)")).alias("__sum"), F.count("Close").alias("__n")
+        F.sum(F.col("Close").cast("decimal(38,6)")).alias("__sum"), F.count("Close").alias("__n")
     )
     return agg.select("Name", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_close"))
 
@@ -84,7 +84,7 @@ def line_amount_by_status_stream(lines: DataFrame) -> DataFrame:
     counted = lines.select(F.get(parts, 3).alias("status"), amount.alias("amount"), F.size(parts).alias("n"))
     counted = counted.where((F.col("n") >= 4) & F.col("amount").isNotNull())
     agg = counted.groupBy("status").agg(
-        F.sum(F.col("amount").cast("decimal(18,6)")).alias("__sum"), F.count("amount").alias("__n")
+        F.sum(F.col("amount").cast("decimal(38,6)")).alias("__sum"), F.count("amount").alias("__n")
     )
     return agg.select("status", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_amount"))
 

@@ -287,3 +287,9 @@ def test_audit_counts_repeats(spark, scratch):
                          f"{scratch}/ac")
     got = sorted(map(tuple, tables.audit_changes(spark, "audit_main", "audit_copy").collect()), key=repr)
     assert got == sorted([(1, "a", "added"), (4, "d", "added"), (2, "b", "removed")], key=repr)
+
+
+def test_exact_mean_handles_large_values(spark):
+    df = spark.createDataFrame([(1e15,), (3e15,), (None,)], "x double")
+    assert df.agg(fx.exact_mean("x").alias("m")).first().m == 2e15
+    assert df.agg(fx.exact_total("x").alias("t")).first().t == 4e15
