@@ -176,13 +176,35 @@ def distinct_customers_by_country(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_customers_by_country(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct known customers per country (HyperLogLog++), for very large histories."""
-    return raw.groupBy(F.col("Country").alias("country")).agg(
-        F.approx_count_distinct("CustomerID", rsd).cast("bigint").alias("customers")
+# Log2 of the HyperLogLog register count: 2^14 registers, about 0.8% relative error.
+SKETCH_LG_K = 14
+
+
+def customer_sketches(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of known customer ids per country and invoice day.
+
+    Stored once per day, these let dashboards count distinct customers over any
+    span of days by merging sketches instead of rescanning the history. Lines
+    whose date does not parse are kept under a NULL day.
+    """
+    day = F.to_date(parse_timestamp(F.col("InvoiceDate"), INVOICE_DATE_FORMAT))
+    return raw.groupBy(F.col("Country").alias("country"), day.alias("day")).agg(
+        F.hll_sketch_agg(F.col("CustomerID"), lg_k).alias("sketch")
     )
 
 
+def customers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct-customer estimate per country from stored sketches (0 when no known customer)."""
+    return sketches.groupBy("country").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("bigint").alias("customers")
+    )
+
+
+def approx_customers_by_country(raw: DataFrame) -> DataFrame:
+    """Approximate distinct known customers per country, from per-day sketches merged per country."""
+    return customers_from_sketches(customer_sketches(raw))
+
+
 def delete_returned_lines(raw: DataFrame) -> DataFrame:
     """Invoice lines without a negative quantity; unknown quantities stay."""
     return tables.delete_rows(raw, F.col("Quantity") < 0)
