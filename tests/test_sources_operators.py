@@ -293,3 +293,11 @@ def test_exact_mean_handles_large_values(spark):
     df = spark.createDataFrame([(1e15,), (3e15,), (None,)], "x double")
     assert df.agg(fx.exact_mean("x").alias("m")).first().m == 2e15
     assert df.agg(fx.exact_total("x").alias("t")).first().t == 4e15
+
+
+def test_merge_condition_that_fails_leaves_the_row(spark):
+    target = spark.createDataFrame([(1, "a", 5), (2, "b", 50)], "k long, v string, n long")
+    source = spark.createDataFrame([(1, "x", 7), (2, "y", 60), (3, "z", 1)], "k long, v string, n long")
+    got = tables.merge_rows(target, source, ["k"], sets={"v": F.col("src__v"), "n": F.col("src__n")},
+                            when_matched=F.col("src__n") > F.col("n") + 5).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 5), (2, "y", 60), (3, "z", 1)]
