@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.core import (
@@ -111,7 +111,7 @@ def daily_gain_report(loaded: DataFrame, day: dt.date) -> DataFrame:
     return gain_report(rows).select(F.lit(day).alias("report_date"), "*")
 
 
-def reported_dates(date_col: str, zone: str, weekday: int | None) -> "F.Column":
+def reported_dates(date_col: str, zone: str, weekday: int | None) -> Column:
     """True for dates whose midnight UTC falls on ``weekday`` (Monday = 0) in ``zone``."""
     if weekday is None:
         return F.lit(True)
