@@ -221,17 +221,51 @@ def latest_complete(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(f"{path}/batch={ids[-1]}")
 
 
+def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith("upto="))
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key among the batches written by :func:`run_update`."""
-    if not _batch_ids(spark, path):
+    """The newest row per key among the batches written by :func:`run_update`.
+
+    When a snapshot exists (see :func:`snapshot_update_log`), only the
+    snapshot and the batches after it are read.
+    """
+    batches, snaps = _batch_ids(spark, path), _snapshot_ids(spark, path)
+    if not batches and not snaps:
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())])
-    rows = spark.read.schema(full).parquet(path)
+    rows = spark.read.schema(full).parquet(path) if batches else spark.createDataFrame([], full)
+    if snaps:
+        upto = snaps[-1]
+        snapshot = spark.read.schema(schema).parquet(f"{path}_snapshots/upto={upto}")
+        rows = rows.where(F.col("batch") > upto).unionByName(snapshot.withColumn("batch", F.lit(upto)))
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
     return newest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
+def snapshot_update_log(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> int | None:
+    """Writes the current newest row per key as a snapshot, so later reads skip the older batches.
+
+    The snapshot is a new folder next to the batch log (``<path>_snapshots/upto=<id>``);
+    nothing is removed, and the batches it covers can be archived by an operator.
+    Returns the last batch id covered, or None when there is nothing to snapshot.
+    """
+    batches = _batch_ids(spark, path)
+    if not batches or (_snapshot_ids(spark, path) or [-1])[-1] >= batches[-1]:
+        return None
+    latest_per_key(spark, path, keys, schema).write.mode("errorifexists").parquet(
+        f"{path}_snapshots/upto={batches[-1]}")
+    return batches[-1]
+
+
 def all_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every per-batch row written by :func:`run_per_batch`, with its ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])

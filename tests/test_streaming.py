@@ -107,3 +107,23 @@ def test_complete_mode_emits_every_key_each_batch(spark, sf_dir, scratch):
     names = quotes.select("Name").distinct().count()
     last = core.latest_complete(spark, f"{scratch}/out", sj.schema_of("Name STRING, min_close DOUBLE, max_close DOUBLE"))
     assert last.count() == names
+
+
+def test_update_log_snapshot_keeps_the_answer(spark, sf_dir, scratch):
+    quotes = read_table(spark, sf_dir, "quotes")
+    staged = f"{scratch}/staged"
+    _split_into_files(quotes, staged, 4, "quotes")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    files = sorted(n for n in os.listdir(staged) if n.startswith("quotes-"))
+    for n in files[:2]:
+        os.link(os.path.join(staged, n), os.path.join(landing, n))
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    schema = sj.schema_of("Name STRING, avg_close DOUBLE")
+    core.run_update(sj.average_close_stream(sj.quote_stream(spark, landing, max_files=1)), out, cp)
+    assert core.snapshot_update_log(spark, out, ["Name"], schema) is not None
+    for n in files[2:]:
+        os.link(os.path.join(staged, n), os.path.join(landing, n))
+    core.run_update(sj.average_close_stream(sj.quote_stream(spark, landing, max_files=1)), out, cp)
+    got = core.latest_per_key(spark, out, ["Name"], schema)
+    assert_same_rows(got, duckdb_frame(sf_dir, sj.STREAM_AVERAGE_CLOSE_SQL), rel=0)
