@@ -83,6 +83,6 @@ WITH m AS (
          CAST(SUM(CAST(Open AS DECIMAL(18,6))) AS DOUBLE) / COUNT(Open) AS avg_open,
          CAST(SUM(CAST(Close AS DECIMAL(18,6))) AS DOUBLE) / COUNT(Close) AS avg_close,
          CAST(SUM(CAST(High AS DECIMAL(18,6))) AS DOUBLE) / COUNT(High) AS avg_high
-  FROM quotes WHERE year(Date) = 2025 GROUP BY Name)
+  FROM quotes WHERE year(Date AT TIME ZONE 'UTC') = 2025 GROUP BY Name)
 SELECT *, (1 * avg_open + 2 * avg_close + 1 * avg_high) / 4 AS score FROM m
 WHERE (1 * avg_open + 2 * avg_close + 1 * avg_high) / 4 > 70"""

@@ -170,10 +170,11 @@ FROM rides r JOIN s a ON r.start_station_id = a.id JOIN s b ON r.end_station_id
 
 ROUTE_RIDES_BY_CALENDAR_SQL = """
 SELECT ride_id, started_at,
-       CASE WHEN isodow(started_at) = 1 THEN 'monday' WHEN isodow(started_at) IN (6, 7) THEN 'weekend'
+       CASE WHEN isodow(started_at AT TIME ZONE 'UTC') = 1 THEN 'monday'
+            WHEN isodow(started_at AT TIME ZONE 'UTC') IN (6, 7) THEN 'weekend'
             ELSE 'mid_week' END AS day_branch,
-       hour(started_at) >= 15 AS in_window,
-       minute(started_at) % 2 = 0 AS even_minute
+       hour(started_at AT TIME ZONE 'UTC') >= 15 AS in_window,
+       minute(started_at AT TIME ZONE 'UTC') % 2 = 0 AS even_minute
 FROM rides"""
 
 EXPORT_RIDES_FORMATS_SQL = "SELECT * FROM rides"
