@@ -31,6 +31,23 @@ DEFAULT_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition sizing for a given input size, so each task's share fits in executor memory.
+
+    Scans split files into ``partition_bytes`` pieces, shuffles start with one
+    partition per ``partition_bytes`` of input (adaptive execution then
+    coalesces small ones), and a shuffle partition four times the target size
+    counts as skewed and is split in joins.
+    """
+    partitions = max(8, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "quarry", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

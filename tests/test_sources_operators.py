@@ -301,3 +301,10 @@ def test_merge_condition_that_fails_leaves_the_row(spark):
     got = tables.merge_rows(target, source, ["k"], sets={"v": F.col("src__v"), "n": F.col("src__n")},
                             when_matched=F.col("src__n") > F.col("n") + 5).collect()
     assert sorted(map(tuple, got)) == [(1, "a", 5), (2, "y", 60), (3, "z", 1)]
+
+
+def test_scale_settings():
+    from quarry.session import scale_settings
+    conf = scale_settings(100 * 2 ** 40)
+    assert conf["spark.sql.shuffle.partitions"] == str(409600)
+    assert scale_settings(10)["spark.sql.shuffle.partitions"] == "8"
