@@ -308,3 +308,24 @@ def test_scale_settings():
     conf = scale_settings(100 * 2 ** 40)
     assert conf["spark.sql.shuffle.partitions"] == str(409600)
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_more_csv_readers_and_single_file_output(spark, scratch):
+    # Made-up export with codes that must keep their leading zeros.
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w") as fh:
+        fh.write("sku,pic,when,qty\n007,a.png,2024-01-02 03:04:05,3\n010,NULL,bad date,4\n")
+    cols = files.read_csv_columns(spark, f"{scratch}/csv", ["sku", "when"], date_columns=["when"])
+    got = sorted((r.sku, str(r.when)) for r in cols.collect())
+    assert got == [("007", "2024-01-02 03:04:05"), ("010", "None")]
+    typed = files.read_typed(spark, f"{scratch}/csv", T.StructType([
+        T.StructField("sku", T.IntegerType()), T.StructField("pic", T.StringType()),
+        T.StructField("when", T.StringType()), T.StructField("qty", T.IntegerType())]), header=True)
+    assert sorted(r.sku for r in typed.collect()) == [7, 10]
+    inferred = files.read_csv_inferred(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes)["qty"] == "int"
+    files.write_single_csv(inferred, f"{scratch}/single")
+    parts = [n for n in os.listdir(f"{scratch}/single") if n.endswith(".csv")]
+    assert len(parts) == 1
+    plain = files.read_csv(spark, f"{scratch}/single")
+    assert plain.count() == 2 and all(t == "string" for _, t in plain.dtypes)
