@@ -225,6 +225,19 @@ LOG_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 ERROR_TOKEN_SCHEMA = T.StructType([T.StructField("token", T.StringType())])
 
 
+def count_error_tokens(spark: SparkSession, folder: str, root: str, trigger: dict | None = None,
+                       needle: str = "ERROR", timeout_seconds: int | None = None) -> DataFrame:
+    """Counts tokens containing ``needle`` in each micro-batch of arriving text files.
+
+    Deployed with ``trigger={"processingTime": "10 seconds"}`` the counts are per
+    ten-second batch; each batch is counted on its own, never cumulatively.
+    """
+    lines = core.file_stream(spark, folder, LOG_LINE_SCHEMA, fmt="text", max_files=10)
+    core.run_per_batch(error_token_stream(lines, needle), f"{root}/out", f"{root}/checkpoint", trigger,
+                       timeout_seconds)
+    return error_tokens_per_batch(core.all_batches(spark, f"{root}/out", ERROR_TOKEN_SCHEMA))
+
+
 def error_tokens_per_batch(tokens: DataFrame) -> DataFrame:
     """Count of matching tokens in each micro-batch (each batch separately, not cumulatively)."""
     return tokens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("error_tokens"))
