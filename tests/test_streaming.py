@@ -127,3 +127,30 @@ def test_update_log_snapshot_keeps_the_answer(spark, sf_dir, scratch):
     core.run_update(sj.average_close_stream(sj.quote_stream(spark, landing, max_files=1)), out, cp)
     got = core.latest_per_key(spark, out, ["Name"], schema)
     assert_same_rows(got, duckdb_frame(sf_dir, sj.STREAM_AVERAGE_CLOSE_SQL), rel=0)
+
+
+def _drop_commit(checkpoint, batch):
+    for name in (str(batch), f".{batch}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_replayed_batch_overwrites_its_own_output(spark, sf_dir, scratch):
+    quotes = read_table(spark, sf_dir, "quotes")
+    _split_into_files(quotes, f"{scratch}/q", 2, "quotes")
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    schema = sj.schema_of("Name STRING, avg_close DOUBLE")
+    first = core.run_update(sj.average_close_stream(sj.quote_stream(spark, f"{scratch}/q", max_files=1)), out, cp)
+    assert first.batches == 2
+    # A crash after the sink wrote batch 1 but before the commit: the commit marker is missing.
+    _drop_commit(cp, 1)
+    again = core.run_update(sj.average_close_stream(sj.quote_stream(spark, f"{scratch}/q", max_files=1)), out, cp)
+    assert again.batches >= 1
+    got = core.latest_per_key(spark, out, ["Name"], schema)
+    assert_same_rows(got, duckdb_frame(sf_dir, sj.STREAM_AVERAGE_CLOSE_SQL), rel=0)
+    appended_out, appended_cp = f"{scratch}/aout", f"{scratch}/acp"
+    core.run_append(sj.quote_stream(spark, f"{scratch}/q", max_files=1), appended_out, appended_cp)
+    _drop_commit(appended_cp, 1)
+    core.run_append(sj.quote_stream(spark, f"{scratch}/q", max_files=1), appended_out, appended_cp)
+    assert spark.read.schema(QUOTES_SCHEMA).parquet(appended_out).count() == quotes.count()
