@@ -66,6 +66,28 @@ def lookup_roles(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str,
     return out
 
 
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                salts: int = 16) -> DataFrame:
+    """Equi-join that spreads every key of ``big`` over ``salts`` partitions.
+
+    For joins adaptive execution cannot split (a hot key on the side kept by a
+    full outer join, for example): each ``big`` row gets a salt from a hash of
+    its own values (so a retried task after an executor loss reproduces the
+    same salts), and ``small`` is replicated once per salt. ``small`` grows
+    ``salts``-fold, so use it when that side is much smaller. For ``full`` and
+    ``right`` joins an unmatched ``small`` row appears once, not once per salt.
+    """
+    keys = list(keys)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    left = big.withColumn("__salt", salt)
+    right = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if how in ("full", "full_outer", "outer", "right", "right_outer"):
+        matched = left.join(right, keys + ["__salt"], "left" if how.startswith("full") or how == "outer" else "inner")
+        unmatched_small = small.join(big.select(*keys).distinct(), keys, "left_anti")
+        return matched.drop("__salt").unionByName(unmatched_small, allowMissingColumns=True)
+    return left.join(right, keys + ["__salt"], how).drop("__salt")
+
+
 def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
     """Bag union by column name; duplicates are kept."""
     out = frames[0]

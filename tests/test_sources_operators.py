@@ -329,3 +329,13 @@ def test_more_csv_readers_and_single_file_output(spark, scratch):
     assert len(parts) == 1
     plain = files.read_csv(spark, f"{scratch}/single")
     assert plain.count() == 2 and all(t == "string" for _, t in plain.dtypes)
+
+
+def test_salted_join_matches_plain_join(spark):
+    # Made-up rows where one key holds most of the big side.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 1), (None, 5)], "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k long, name string")
+    for how in ("inner", "left", "full"):
+        salted = rel.salted_join(big, small, ["k"], how, salts=8)
+        plain = big.join(small, ["k"], how)
+        assert _bag(salted.select(*plain.columns)) == _bag(plain), how
