@@ -74,6 +74,7 @@ def test_export_documents_matches_python_json(spark, base):
 
 
 def test_flatten_pairs_by_position(spark):
+    # Made-up basket events with unequal, empty and missing arrays.
     rows = [("add", "2024-01-01T00:00:00.000Z", "u1", [1, 2, 3], ["a", "b", "c"]),
             ("add", "2024-01-01T00:00:00.000Z", "u2", [1, 2, 3], ["a"]),
             ("add", "2024-01-01T00:00:00.000Z", "u3", [1], ["a", "b"]),
@@ -89,6 +90,7 @@ def test_flatten_pairs_by_position(spark):
 
 
 def test_latest_event_tiebreak(spark):
+    # Made-up events, one with a malformed timestamp.
     rows = [("view", "2024-01-01T05:00:00.000Z", "b"), ("add", "2024-01-01T07:00:00.000Z", "b"),
             ("view", "2024-01-01T07:00:00.000Z", "a"), ("add", "2024-01-01T07:00:00.000Z", "a"),
             ("add", "2024-01-02T12:00:00.000Z", "c"), ("add", "2024-01-02T14:00:00.000Z", "d"),
@@ -108,6 +110,7 @@ def test_comment_extraction_rules(spark):
 
 
 def test_document_changes(spark):
+    # Made-up collection and change batch.
     from quarry.operators import documents as docs
     coll = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "_id long, name string, qty long")
     doc = "struct<name:string,qty:bigint>"

@@ -37,6 +37,7 @@ def _lines(spark, values):
 
 
 def test_strict_line_parsing(spark):
+    # Made-up feed lines; most are deliberately corrupted.
     months = ",".join(["1"] * 12)
     good = f"7,8,10.5,paid,card,2024-01-01T00:00:00Z,H01-00000A,2024-01-01,2024,{months}"
     rows = [

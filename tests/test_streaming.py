@@ -82,6 +82,7 @@ def test_dedup_ignores_late_repeats_across_runs(spark, scratch):
 
 
 def test_ingest_files_once_and_report_empty_runs(spark, scratch):
+    # Made-up feed file with a header, a blank line and a corrupted line.
     landing = f"{scratch}/landing"
     months = ",".join(["1"] * 12)
     good = f"7,8,10.5,paid,card,2024-01-01T00:00:00Z,H01-00000A,2024-01-01,2024,{months}"
