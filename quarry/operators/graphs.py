@@ -11,7 +11,8 @@ def chain_to_root(df: DataFrame, id_col: str, parent_col: str, checkpoint_every:
     """For every node, the number of steps up to the end of its parent chain and the node there.
 
     A chain ends at a node whose parent is NULL or names no node. Nodes whose
-    chain runs into a cycle get NULL for both.
+    chain runs into a cycle get NULL for both. Node ids must be unique (as an
+    employee id is); rows with a NULL id are left out.
 
     Pointer jumping: each round every unresolved node jumps to its current
     ancestor's ancestor, so a chain of length ``d`` resolves in about
