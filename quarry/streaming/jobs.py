@@ -105,6 +105,20 @@ def error_token_stream(lines: DataFrame, needle: str = "ERROR", text_col: str =
     return tokens.where(F.contains(F.col("token"), F.lit(needle)))
 
 
+def dedup_stream(stream: DataFrame, cols: list[str], event_time: str | None = None,
+                 forget_after: str | None = None) -> DataFrame:
+    """Emits each distinct row (over ``cols``) once.
+
+    By default every row ever seen stays in the state, so a repeat is dropped
+    however late it arrives. With an event-time column and ``forget_after``
+    (such as ``"30 days"``) the state keeps a row only that long past the
+    watermark, which bounds the state; a repeat arriving later is emitted again.
+    """
+    if event_time and forget_after:
+        return stream.withWatermark(event_time, forget_after).dropDuplicatesWithinWatermark(cols)
+    return stream.dropDuplicates(cols)
+
+
 def ingest_lines_stream(lines: DataFrame) -> DataFrame:
     """Raw feed lines parsed strictly into typed payments, keeping the file each came from."""
     return payments.parse_payment_lines(lines, keep=("file_name",))
@@ -189,7 +203,7 @@ def run_stream_dedup_notifications(spark: SparkSession, base_dir: str, root: str
     """
     out, cp = _dirs(spark, "dedup_notifications", root)
     cleaned = payments.clean_notifications(notice_stream(spark, base_dir))
-    core.run_append(cleaned.dropDuplicates(["pay_id", "order_id", "status", "amount"]), out, cp)
+    core.run_append(dedup_stream(cleaned, ["pay_id", "order_id", "status", "amount"]), out, cp)
     return spark.read.parquet(out)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.sources.tables import PAYMENT_NOTICES_SCHEMA, QUOTES_SCHEMA, read_table
 from quarry.streaming import core
@@ -155,3 +156,26 @@ def test_replayed_batch_overwrites_its_own_output(spark, sf_dir, scratch):
     _drop_commit(appended_cp, 1)
     core.run_append(sj.quote_stream(spark, f"{scratch}/q", max_files=1), appended_out, appended_cp)
     assert spark.read.schema(QUOTES_SCHEMA).parquet(appended_out).count() == quotes.count()
+
+
+def test_bounded_dedup_forgets_old_rows(spark, scratch):
+    # Made-up notifications: a repeat inside the window is dropped; once later events have moved the
+    # watermark past it, the same notification is emitted again.
+    row = ("12", 5, "approved", 10.0, "H1", "2024-01-01T00:00:00Z", 2024) + (1,) * 12
+    other = ("13", 6, "approved", 20.0, "H2", "2024-03-01T00:00:00Z", 2024) + (1,) * 12
+    another = ("14", 7, "approved", 30.0, "H3", "2024-03-01T12:00:00Z", 2024) + (1,) * 12
+    late = ("12", 5, "approved", 10.0, "H1", "2024-03-02T00:00:00Z", 2024) + (1,) * 12
+    landing = f"{scratch}/in"
+    # State older than the watermark is dropped at the end of a batch, so the repeat comes two files later.
+    for name, rows in (("a", [row, row]), ("b", [other]), ("c", [another]), ("d", [late])):
+        spark.createDataFrame(rows, PAYMENT_NOTICES_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    def stream():
+        src = core.file_stream(spark, landing, PAYMENT_NOTICES_SCHEMA, recursive=True, max_files=1)
+        cleaned = pay.clean_notifications(src, keep=("created",)).withColumn(
+            "at", F.to_timestamp("created", "yyyy-MM-dd'T'HH:mm:ssX"))
+        return sj.dedup_stream(cleaned, ["pay_id", "order_id", "status", "amount"], "at", "1 day").drop("at")
+
+    core.run_append(stream(), f"{scratch}/out", f"{scratch}/cp")
+    got = sorted(r.pay_id for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [12, 12, 13, 14]
