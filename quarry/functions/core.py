@@ -17,9 +17,9 @@ ColumnOrName = Column | str
 MISSING_TOKENS = ("", "NULL", "NA", "N/A", "NaN")
 
 # A signed or unsigned run of decimal digits, optionally surrounded by white space.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_FIELD = r"\s*[+-]?[0-9]+\s*"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-_DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+DECIMAL_FIELD = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*"
 
 # Scale used for exact sums of money and prices: values carry at most six decimals (and stay below 10^32).
 EXACT_SCALE = 6
@@ -35,14 +35,15 @@ def strict_long(c: ColumnOrName) -> Column:
     Surrounding white space and leading zeros are accepted; ``12.0``, ``#12``,
     ``N/A``, empty text and values beyond 64 bits give NULL.
     """
-    digits = F.regexp_extract(_col(c), _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    col = _col(c)
+    # The format is checked first, so the cast only sees digit strings (NULL only on overflow).
+    return F.when(col.rlike(f"^{INTEGER_FIELD}$"), col.try_cast("bigint"))
 
 
 def strict_double(c: ColumnOrName) -> Column:
     """The text as a double when it is a plain decimal number, else NULL."""
-    number = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
-    return F.when(number != "", number.try_cast("double"))
+    col = _col(c)
+    return F.when(col.rlike(f"^{DECIMAL_FIELD}$"), col.try_cast("double"))
 
 
 def is_missing_text(c: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

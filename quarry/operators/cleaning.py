@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.core import MISSING_TOKENS, is_missing_text, strict_double, strict_long
+from quarry.functions.core import DECIMAL_FIELD, INTEGER_FIELD, MISSING_TOKENS, is_missing_text
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -97,29 +97,41 @@ def parse_strict(df: DataFrame, line_col: str, schema: T.StructType, sep: str =
     floating fields must be plain decimal numbers; text fields are kept as
     written. Header lines and blank lines therefore fail and are dropped.
     Columns named in ``keep`` are carried through unchanged.
+
+    One regular expression checks the layout of the whole line; the fields of
+    a well-formed line are then cast directly, so each line is scanned once.
     """
-    split = df.select(*keep, F.split(F.col(line_col), _regex_literal(sep), -1).alias("__parts"))
-    parts = F.col("__parts")
-    typed = []
-    checks = [F.size(parts) >= len(schema.fields)]
+    literal = _regex_literal(sep)
+    shapes = []
+    for field in schema.fields:
+        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            shapes.append(INTEGER_FIELD)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+            shapes.append(DECIMAL_FIELD)
+        else:
+            shapes.append(f"[^{literal}]*" if len(sep) == 1 else ".*?")
+    line_shape = "^" + literal.join(shapes) + f"(?:{literal}.*)?$"
+    split = df.select(*keep, F.split(F.col(line_col), literal, -1).alias("__parts"),
+                      F.coalesce(F.col(line_col).rlike(line_shape), F.lit(False)).alias("__ok"))
+    typed, numeric = [], []
     for i, field in enumerate(schema.fields):
-        raw = F.get(parts, i)
-        dtype = field.dataType
-        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            value = strict_long(raw).try_cast(dtype)
-            checks.append(F.col(field.name).isNotNull())
-        elif isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-            value = strict_double(raw).try_cast(dtype)
-            checks.append(F.col(field.name).isNotNull())
+        raw = F.get(F.col("__parts"), i)
+        if isinstance(field.dataType, (T.StringType,)):
+            value = raw
+        elif isinstance(field.dataType, (T.BinaryType, T.BooleanType, T.DateType, T.TimestampType)):
+            value = raw.try_cast(field.dataType)
         else:
-            value = raw.cast(dtype)
+            value = F.when(F.col("__ok"), raw.try_cast(field.dataType))
+            numeric.append((field.name, value))
         typed.append(value.alias(field.name))
-    # Values are computed once per line, then validated; the split is shared by every field.
-    parsed = split.select(*keep, *typed, (F.size(parts) >= len(schema.fields)).alias("__wide"))
-    valid = F.col("__wide")
-    for c in checks[1:]:
-        valid = valid & c
-    return parsed.where(F.coalesce(valid, F.lit(False))).drop("__wide")
+    valid = F.col("__ok")
+    for name, value in numeric:
+        valid = valid & value.isNotNull()
+    # A valid line becomes a one-element array and an invalid one NULL, which the explode drops. With no
+    # filter to push below the projection, the line pattern and the split run once per line.
+    record = F.when(valid, F.array(F.struct(*typed)))
+    exploded = split.select(*keep, F.explode(record).alias("__r"))
+    return exploded.select(*keep, *[F.col(f"__r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def _regex_literal(sep: str) -> str:
