@@ -62,3 +62,28 @@ def test_top_k_is_not_a_full_sort(spark, sf_dir):
     text = flights.top_delayed_flights(read_table(spark, sf_dir, "flights"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "TakeOrderedAndProject" in text
+
+
+def test_hot_key_join_is_split(spark):
+    # A third of the rows share one key; thresholds are scaled down to this test's size.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(30000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+        lookup = spark.range(30000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+        joined = rows.join(lookup, "k")
+        executed = joined._jdf.queryExecution().executedPlan()
+        executed.executeCollect()
+        assert "SortMergeJoin(skew=true)" in executed.toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
