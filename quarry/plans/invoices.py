@@ -483,3 +483,10 @@ SELECT country, month, lines, cancelled_lines,
        CAST(round(CAST(CAST(cancelled_lines AS DOUBLE) / CAST(lines AS DOUBLE) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE)
          AS cancel_pct
 FROM c"""
+
+EXPIRED_REPORT_VERSIONS_SQL = "WITH " + LOADED_INVOICES_CTE + """,
+versions AS (SELECT DISTINCT 'daily_gain_report' AS dataset, invoicedate AS version_date FROM loaded),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY dataset ORDER BY version_date DESC) AS INTEGER) AS newest_rank
+           FROM versions)
+SELECT dataset, version_date, newest_rank FROM ranked
+WHERE newest_rank > 50 AND version_date < DATE '2026-01-01' - INTERVAL 90 DAY"""

@@ -76,6 +76,7 @@ def test_quarantine(spark, base):
     (inv.run_invoice_cancellation_rate, inv.INVOICE_CANCELLATION_RATE_SQL),
     (inv.run_delete_returned_lines, inv.DELETE_RETURNED_LINES_SQL),
     (inv.run_partition_invoices_by_month, inv.PARTITION_INVOICES_BY_MONTH_SQL),
+    (inv.run_expired_report_versions, inv.EXPIRED_REPORT_VERSIONS_SQL),
 ])
 def test_oracle_queries(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
