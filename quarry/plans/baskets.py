@@ -90,3 +90,13 @@ WITH p AS (SELECT event_timestamp, "user", event,
 r AS (SELECT *, row_number() OVER (PARTITION BY CAST(instant AS DATE)
                                    ORDER BY instant DESC, "user", event, event_timestamp) AS rn FROM p)
 SELECT CAST(instant AS DATE) AS day, event_timestamp, "user", event FROM r WHERE rn = 1"""
+
+EXPORT_BASKET_DOCUMENTS_SQL = """
+SELECT '{' || array_to_string(list_filter([
+         CASE WHEN event IS NOT NULL THEN '"event":' || to_json(event) END,
+         CASE WHEN event_timestamp IS NOT NULL THEN '"event_timestamp":' || to_json(event_timestamp) END,
+         CASE WHEN "user" IS NOT NULL THEN '"user":' || to_json("user") END,
+         CASE WHEN fruit_id IS NOT NULL THEN '"fruit_id":' || to_json(fruit_id) END,
+         CASE WHEN fruit_name IS NOT NULL THEN '"fruit_name":' || to_json(fruit_name) END
+       ], lambda x: x IS NOT NULL), ',') || '}' AS json
+FROM basket_events WHERE event = 'checkout'"""

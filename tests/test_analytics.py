@@ -32,6 +32,7 @@ def base(request, sf_dir, odd_dir):
     (rd.run_export_rides_formats, rd.EXPORT_RIDES_FORMATS_SQL),
     (bk.run_flatten_basket_events, bk.FLATTEN_BASKET_EVENTS_SQL),
     (bk.run_latest_event_per_day, bk.LATEST_EVENT_PER_DAY_SQL),
+    (bk.run_export_basket_documents, bk.EXPORT_BASKET_DOCUMENTS_SQL),
     (tx.run_word_count, tx.WORD_COUNT_SQL),
     (tx.run_word_total, tx.WORD_TOTAL_SQL),
     (tx.run_word_count_lowercase, tx.WORD_COUNT_LOWERCASE_SQL),
