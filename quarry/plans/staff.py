@@ -274,3 +274,9 @@ SELECT EMPLOYEE_ID, FIRST_NAME, LAST_NAME, EMAIL, PHONE_NUMBER, HIRE_DATE, JOB_I
        CASE WHEN DEPARTMENT_ID = 50 THEN coalesce(COMMISSION_PCT, 0.0) ELSE COMMISSION_PCT END AS COMMISSION_PCT,
        MANAGER_ID, DEPARTMENT_ID
 FROM staff"""
+
+STAGE_AND_PUBLISH_STAFF_CHANGES_SQL = f"""
+WITH main AS (SELECT * FROM staff), staged AS ({UPDATE_DEPARTMENT_PAY_SQL})
+SELECT *, 'added' AS change FROM (SELECT * FROM staged EXCEPT ALL SELECT * FROM main)
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM main EXCEPT ALL SELECT * FROM staged)"""

@@ -35,6 +35,7 @@ def base(request, sf_dir, odd_dir):
     (st.run_salary_band_rates, st.SALARY_BAND_RATES_SQL),
     (st.run_evolve_staff_schema, st.EVOLVE_STAFF_SCHEMA_SQL),
     (st.run_update_department_pay, st.UPDATE_DEPARTMENT_PAY_SQL),
+    (st.run_stage_and_publish_staff_changes, st.STAGE_AND_PUBLISH_STAFF_CHANGES_SQL),
 ])
 def test_against_sql(spark, base, fn, sql):
     assert_same_rows(fn(spark, base), duckdb_frame(base, sql), rel=0)
