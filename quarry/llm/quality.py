@@ -134,4 +134,6 @@ def run_judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` whose text passes the prose rules, with their own columns."""
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"))
-    return judged(row).where("kept").select("row.*")
+    # A sample of everything: the optimizer moves no filter past it. Down at the scan, the verdict's filter would split
+    # a text anew for each use of each of its words.
+    return judged(row).select("row", "kept").sample(1.0).where("kept").select("row.*")

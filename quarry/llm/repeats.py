@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ CHUNK = 4_000_000
 #: Windows a task gathers before it sends their first places on.
 GATHERED = 4_000_000
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_SCATTER = np.random.default_rng(7).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A random value for each byte and an odd base, for the hashes of words.
+_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -70,27 +72,33 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = stop
 
 
-def _hashed_words(data: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of some text start, and a 64-bit hash of each."""
+@cache
+def _powers(factor: int) -> np.ndarray:
+    """``factor`` to the power of every place in a piece of text, modulo 2^64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(2 * CHUNK, factor, np.uint64)])
+
+
+def _hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some text start, and a 64-bit hash of each: a polynomial of its bytes' values."""
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edge = np.flatnonzero(np.diff(np.r_[True, space, True].view(np.int8)))
     starts, stops = edge[::2], edge[1::2]
-    # Each byte's value depends on its place in the word; a word's hash is the sum over its bytes.
-    place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-    value = _mixed(_SCATTER[which][data] + place.astype(np.uint64) * _MIX)
-    value[space] = 0
-    total = np.r_[np.uint64(0), np.cumsum(value, dtype=np.uint64)]
-    return starts, _mixed(total[stops] - total[starts] + (stops - starts).astype(np.uint64))
+    if len(data) > CHUNK and np.max(stops - starts, initial=0) > CHUNK:  # a word longer than a piece of text
+        return starts, np.array([int.from_bytes(hashlib.blake2b(data[a:b].tobytes(), digest_size=8).digest())
+                                 for a, b in zip(starts, stops)], np.uint64)
+    total = np.r_[np.uint64(0), np.cumsum(_VALUES[data] * _powers(_BASE)[:len(data)], dtype=np.uint64)]
+    shifted = (total[stops] - total[starts]) * _powers(pow(_BASE, -1, 1 << 64))[starts]
+    return starts, _mixed(shifted + (stops - starts).astype(np.uint64))
 
 
-def _word_hashes(texts: list[str | None], which: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of all texts in a row, and the number of words of each text."""
     raw = [(t or "").encode() for t in texts]
     whole = b" ".join([*raw, b""])
     starts, hashes, at = [], [], 0
     while at < len(whole):
         stop = whole.find(b" ", at + CHUNK) + 1 or len(whole)
-        found = _hashed_words(np.frombuffer(whole[at:stop], np.uint8), which)
+        found = _hashed_words(np.frombuffer(whole[at:stop], np.uint8))
         starts.append(found[0] + at)
         hashes.append(found[1])
         at = stop
@@ -98,15 +106,20 @@ def _word_hashes(texts: list[str | None], which: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(hashes), np.diff(np.r_[0, np.searchsorted(np.concatenate(starts), ends)])
 
 
-def _anchors(words: np.ndarray) -> np.ndarray:
-    """For every window the smallest hash among the runs of ``ANCHOR`` words in it."""
-    least = _runs(words, ANCHOR, 0x2545F4914F6CDD1D)
-    span, reach = WINDOW - ANCHOR + 1, 1
+def _sliding(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``span`` neighbouring values."""
+    reach = 1
     while reach * 2 <= span:
-        least = np.minimum(least[:-reach], least[reach:])
+        values = pick(values[:-reach], values[reach:])
         reach *= 2
     rest = span - reach
-    return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
+    return pick(values[:-rest], values[rest:]) if rest else values
+
+
+def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``ANCHOR`` words, and for every window the smallest of those in it."""
+    runs = _runs(words, ANCHOR, 0x2545F4914F6CDD1D)
+    return runs, _sliding(runs, WINDOW - ANCHOR + 1, np.minimum)
 
 
 def _whole_windows(counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +133,7 @@ def _whole_windows(counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarr
 
 def _cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """An anchor's counter in each row of the sketch."""
+    anchors = _mixed(anchors)  # being the smallest of several, they are not spread evenly
     return (anchors >> np.uint64(64 - bits)).astype(np.int64), (anchors & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
@@ -140,16 +154,14 @@ def _sketched(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Recor
 
     held, size = [], 0
     for batch in _pieces(batches):
-        words, counts = _word_hashes(batch.column("text").to_pylist(), 0)
+        words, counts = _word_hashes(batch.column("text").to_pylist())
         if len(words) < WINDOW:
             continue
-        anchors = _anchors(words)
-        inside, text, _ = _whole_windows(counts, len(words))
-        anchors = anchors[inside]
-        if not len(anchors):
-            continue
-        # Neighbouring windows of a text mostly have the same anchor at the same place: it counts once.
-        held.append(anchors[np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]])
+        runs, anchors = _anchors(words)
+        anchors[~_whole_windows(counts, len(words))[0]] = 0
+        # A run counts once for its place, if it is the anchor of any of the windows around it.
+        around = np.pad(anchors, WINDOW - ANCHOR)
+        held.append(runs[_sliding(around, WINDOW - ANCHOR + 1, np.maximum) == runs])
         size += len(held[-1])
         if size > GATHERED:
             yield from sparse(held)
@@ -178,7 +190,7 @@ def repeated_counters(texts: DataFrame, bits: int = SKETCH_BITS) -> np.ndarray:
     sparse = texts.select("text").mapInArrow(lambda b: _sketched(b, bits), schema)
     whole = np.zeros((2 << bits) // 8, np.uint8)
     step = len(whole) // SLICES
-    for row in sparse.repartition(SLICES, "slice").mapInArrow(lambda b: _merged(b, bits), schema).toLocalIterator():
+    for row in sparse.repartition(SLICES, "slice").mapInArrow(lambda b: _merged(b, bits), schema).collect():
         whole[row["slice"] * step:(row["slice"] + 1) * step] = np.frombuffer(row["cells"], np.uint8)
     return whole
 
@@ -245,11 +257,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch, buckets: i
     held, size = [], 0
     for batch in _pieces(batches):
         texts = batch.column("text").to_pylist()
-        words, counts = _word_hashes(texts, 0)
+        words, counts = _word_hashes(texts)
         if len(words) < WINDOW:
             continue
         inside, text, start = _whole_windows(counts, len(words))
-        anchors = _anchors(words)[inside]
+        anchors = _anchors(words)[1][inside]
         one, two = _cells(anchors, bits)
         two = two + (1 << bits)
         maybe = ((above[one >> 3] >> (one & 7).astype(np.uint8)) & (above[two >> 3] >> (two & 7).astype(np.uint8)) & 1) > 0
@@ -257,7 +269,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch, buckets: i
             continue
         rows = np.empty(int(maybe.sum()), WINDOW_TYPE)
         rows["hash"] = _runs(words, WINDOW, 0x9E3779B97F4A7C15)[inside][maybe]
-        rows["check"] = _runs(_word_hashes(texts, 1)[0], WINDOW, 0xD6E8FEB86659FD93)[inside][maybe]
+        rows["check"] = _runs(words, WINDOW, 0xD6E8FEB86659FD93)[inside][maybe]
         rows["id"] = batch.column("id").to_numpy(zero_copy_only=False)[text[maybe]]
         rows["text"] = batch.column("text_key").to_numpy(zero_copy_only=False)[text[maybe]]
         rows["start"] = start[maybe]
