@@ -53,8 +53,8 @@ def require_key(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def fill_missing(df: DataFrame, values: dict) -> DataFrame:
-    """Replaces NULL in the named columns by the given constants."""
-    return df.na.fill(values)
+    """Replaces NULL, and not NaN, in the named columns by the given constants of the columns' types."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items()})
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,11 @@ assume a single writer per table.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,14 +219,24 @@ def replace_partition_range(df: DataFrame, name: str, column: str, start, end) -
 
     Partitions of the range that ``df`` no longer fills disappear from the
     table (their files stay until listed as orphans); partitions outside the
-    range are untouched. ``df`` must only hold rows of the range.
+    range are untouched. The new rows are written first, so a run that fails
+    leaves the stored partitions in place.
     """
     spark = df.sparkSession
-    in_range = [v for v in partition_values(spark, name, column) if str(start) <= v <= str(end)]
-    if in_range:
-        specs = ", ".join(f"PARTITION (`{column}` = '{v}')" for v in in_range)
+    kind = spark.table(name).schema[column].dataType
+    rows = df.where(F.col(column).between(F.lit(start), F.lit(end))).persist()
+    try:
+        filled = [r[0] for r in rows.select(F.col(column).cast(kind)).distinct().collect()]
+        overwrite_partitions(rows, name)
+    finally:
+        rows.unpersist()
+    stored = spark.createDataFrame([(v,) for v in partition_values(spark, name, column)], "text string")
+    value = F.col("text").try_cast(kind)
+    stale = [r["text"] for r in stored.where(value.between(F.lit(start), F.lit(end))).select("text", value.alias("value"))
+             .collect() if r["value"] not in filled]
+    if stale:
+        specs = ", ".join(f"PARTITION (`{column}` = '{v}')" for v in stale)
         spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {specs}")
-    overwrite_partitions(df.where(F.col(column).between(F.lit(start), F.lit(end))), name)
 
 
 def overwrite_partition(df: DataFrame, name: str, spec: dict) -> None:
@@ -505,12 +517,9 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referenced_files(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Files the given tables currently read (from scan metadata, not the data pages)."""
-    frames = [spark.table(n).select(F.col("_metadata.file_path").alias("path")) for n in names]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    """Files the given tables currently read, those without rows included; taken from their file lists."""
+    listed = {unquote(f) for n in names for f in spark.table(n).inputFiles()}
+    return spark.createDataFrame([(re.sub("^file:/+", "file:/", f),) for f in sorted(listed)], "path string")
 
 
 def orphan_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def delay_summary(flights: DataFrame, year: int = 2025) -> DataFrame:
         F.count_if(F.coalesce(delayed, F.lit(False))).alias("delayed_flights"),
     )
     return out.withColumn(
-        "delayed_pct", F.col("delayed_flights").cast("double") / F.col("flights").cast("double") * 100
+        "delayed_pct", F.try_divide(F.col("delayed_flights").cast("double"), F.col("flights").cast("double")) * 100
     )
 
 
@@ -56,7 +56,7 @@ def delay_by_carrier(flights: DataFrame) -> DataFrame:
 def approx_delay_quantiles(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th percentile departure delay per carrier (actual observed values)."""
     q = F.percentile_approx("departure_delay", [0.5, 0.95], accuracy)
-    return flights.where(F.col("departure_delay").isNotNull()).groupBy("airline").agg(q.alias("q")).select(
+    return flights.groupBy("airline").agg(q.alias("q")).select(
         "airline", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
 

@@ -216,8 +216,13 @@ def with_invoice_month(loaded: DataFrame) -> DataFrame:
 
 
 def sample_invoice_lines(raw: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each line, each repeat separately, kept with probability ``fraction``."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each line, each repeat separately, kept with probability ``fraction``.
+
+    A line's place in its file decides, so the same files and seed give the same lines however the scan
+    is split. ``raw`` must be read from files.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000_007))
+    return raw.where(drawn < int(fraction * 1_000_000_007))
 
 
 def report_versions(loaded: DataFrame, dataset: str = "daily_gain_report") -> DataFrame:

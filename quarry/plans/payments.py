@@ -64,7 +64,7 @@ def merge_payment_feeds(payments: DataFrame, lines: DataFrame) -> DataFrame:
 
 def fill_missing_amounts(payments: DataFrame) -> DataFrame:
     """All 21 columns unchanged, except a missing amount becomes 0.0."""
-    return payments.na.fill({"amount": 0.0})
+    return payments.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
 
 
 # ----------------------------------------------------------------- checks and reconciliation

@@ -38,19 +38,17 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
                 options: dict | None = None) -> DataFrame:
     """New files of ``folder`` as an unbounded table with a declared schema (never inferred).
 
-    ``pattern`` keeps only file names matching a glob; ``max_files`` bounds the
-    files per micro-batch.
+    ``pattern`` keeps only files or folders of ``folder`` whose names match a glob, so a table may be one
+    file or a folder of part files; ``max_files`` bounds the files per micro-batch.
     """
     reader = spark.readStream.format(fmt).schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def text_file_stream(spark: SparkSession, folder: str, max_files: int | None = None,
