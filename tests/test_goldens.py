@@ -18,67 +18,53 @@ from quarry.streaming import jobs as sj
 
 
 def test_parallel_arrays_pair_by_position(spark, scratch):
-    # Made-up events, each with two parallel arrays of three.
-    events = [
-        {"event_name": "e01", "properties": ["A", "B", "C"], "colors": ["A_red", "B_blue", "C_green"],
-         "time_stamp": "2023-01-15 05:00:00"},
-        {"event_name": "e02", "properties": ["D", "K", "Z"], "colors": ["D_yellow", "K_white", "Z_pink"],
-         "time_stamp": "2023-01-19 06:00:00"},
-    ]
-    os.makedirs(f"{scratch}/ev")
-    with open(f"{scratch}/ev/event.json", "w") as fh:
-        json.dump(events, fh)
-    df = files.read_json(spark, f"{scratch}/ev", multiline=True)
-    out = flatten_parallel(df, "properties", ["colors"], ["event_name", "time_stamp"])
-    rows = sorted((r.event_name, r.properties, r.colors) for r in out.collect())
-    assert len(rows) == 6
-    assert rows[0] == ("e01", "A", "A_red") and rows[-1] == ("e02", "Z", "Z_pink")
+    # Made-up deliveries: parts and the shelf of each; the second lists one shelf too few.
+    deliveries = [{"truck": 7, "parts": ["bolt", "hinge"], "shelves": [31, 4]},
+                  {"truck": 9, "parts": ["latch", "bolt", "screw"], "shelves": [12, 31]}]
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/deliveries.json", "w") as fh:
+        json.dump(deliveries, fh)
+    df = files.read_json(spark, f"{scratch}/in", multiline=True)
+    rows = {(r.truck, r.parts): r.shelves for r in flatten_parallel(df, "parts", ["shelves"], ["truck"]).collect()}
+    assert rows == {(7, "bolt"): 31, (7, "hinge"): 4, (9, "latch"): 12, (9, "bolt"): 31, (9, "screw"): None}
 
 
 def test_row_with_latest_time_of_each_day(spark):
-    # Made-up sightings on two days.
-    rows = [("2023-05-20 05:00:00", "dog"), ("2023-05-20 06:00:00", "turtle"), ("2023-05-20 07:00:00", "cat"),
-            ("2023-05-21 12:00:00", "fish"), ("2023-05-21 13:00:00", "hamster"), ("2023-05-21 14:00:00", "rabbit")]
-    df = spark.createDataFrame(rows, "time_stamp string, animal string").withColumn(
-        "ts", F.to_timestamp("time_stamp")).withColumn("day", F.to_date("ts"))
-    got = sorted(r.animal for r in win.latest_per_group(df, "day", "ts", ["animal"]).collect())
-    assert got == ["cat", "rabbit"]
+    # Made-up gate readings over three days, not in order of time.
+    rows = [("2024-11-02 23:59:59", 14), ("2024-11-02 00:10:00", 90), ("2024-11-04 08:00:00", 3),
+            ("2024-11-03 17:45:00", 55), ("2024-11-03 17:44:00", 56)]
+    df = spark.createDataFrame(rows, "at string, reading int").withColumn("ts", F.to_timestamp("at")).withColumn(
+        "day", F.to_date("ts"))
+    assert sorted(r.reading for r in win.latest_per_group(df, "day", "ts", ["reading"]).collect()) == [3, 14, 55]
 
 
 def test_rows_from_one_side_only(spark):
-    a = spark.createDataFrame([(10, "green"), (20, "blue"), (30, "yellow")], "id int, color string")
-    b = spark.createDataFrame([(20, "blue"), (30, "yellow"), (40, "purple")], "id int, color string")
-    got = sorted(map(tuple, rel.exclusive_rows(a, b, ["id", "color"], "message", "I am from table A",
-                                               "I am from table B").collect()))
-    assert got == [(10, "green", "I am from table A"), (40, "purple", "I am from table B")]
+    ordered = spark.createDataFrame([("tea", 2), ("rice", 1), ("rice", 5)], "item string, size int")
+    shipped = spark.createDataFrame([("rice", 5), ("tea", 3)], "item string, size int")
+    got = sorted(map(tuple, rel.exclusive_rows(ordered, shipped, ["item", "size"], "side", "open", "extra").collect()))
+    assert got == [("rice", 1, "open"), ("tea", 2, "open"), ("tea", 3, "extra")]
 
 
 def test_sum_by_group(spark):
-    rows = [("Norway", 5.0, "America"), ("Ghana", 31.0, "Africa"), ("Thailand", 70.0, "Asia"),
-            ("Hungary", 10.0, "Europe"), ("Antartica", 0.005, "Antartica"), ("Fiji", 0.9, "Oceania"),
-            ("Burkina Faso", 20.0, "Africa"), ("Australia", 25.0, "Oceania"), ("South Korea", 52.0, "Asia"),
-            ("Canada", 38.0, "America")]
-    df = spark.createDataFrame(rows, "country string, population double, continent string")
-    got = {r.continent: round(r.total, 6) for r in
-           df.groupBy("continent").agg(F.sum("population").alias("total")).collect()}
-    assert got == {"America": 43.0, "Africa": 51.0, "Asia": 122.0, "Europe": 10.0, "Oceania": 25.9,
-                   "Antartica": 0.005}
+    # Made-up tank levels.
+    df = spark.createDataFrame([("west", 1.25), ("east", None), ("west", -0.5), ("north", 8.0)], "tank string, level double")
+    got = {r.tank: r.total for r in df.groupBy("tank").agg(F.sum("level").alias("total")).collect()}
+    assert got == {"west": 0.75, "east": None, "north": 8.0}
 
 
 def test_parsed_score_lines_stream(spark, scratch):
-    # Made-up score lines, one blank.
-    lines = ["EGY Africa 4", "CAM Africa 3", "KEN Africa 5", "", "USA America 8", "MEX America 7", "BRZ America 9",
-             "KOR Asia 6", "CHI Asia 4", "JAP Asia 5", "SWD Europe 9", "ITA Europe 9", "NOR Europe 10"]
+    # Made-up ratings: a lone word, a doubled space, and a score that is no number.
+    parts = [["aaa Hills 2.5", "bbb Coast 9"], ["ccc Hills 7", "ddd  Coast", "alone"], ["eee Coast n/a", "fff Plain 1"]]
     os.makedirs(f"{scratch}/in")
-    for i in range(0, len(lines), 4):
-        with open(f"{scratch}/in/part{i:02d}.txt", "w") as fh:
-            fh.write("\n".join(lines[i:i + 4]) + "\n")
+    for i, lines in enumerate(parts):
+        with open(f"{scratch}/in/{i}.txt", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
     stream = core.file_stream(spark, f"{scratch}/in", T.StructType([T.StructField("value", T.StringType())]),
                               fmt="text", max_files=1)
     core.run_complete(sj.parsed_average_stream(stream), f"{scratch}/out", f"{scratch}/cp")
     schema = schema_of("region STRING, avg_score DOUBLE")
     got = {r.region: r.avg_score for r in core.latest_complete(spark, f"{scratch}/out", schema).collect()}
-    assert got["Africa"] == 4 and got["America"] == 8 and got["Asia"] == 5 and abs(got["Europe"] - 28 / 3) < 1e-12
+    assert (got["Hills"], got["Coast"], got["Plain"]) == (4.75, 9.0, 1.0)
 
 
 def test_sql_over_a_stream(spark, sf_dir, scratch):
@@ -91,17 +77,17 @@ def test_sql_over_a_stream(spark, sf_dir, scratch):
 
 
 def test_map_lookup_in_a_predicate(spark):
-    # Made-up student records with a map of marks per subject.
-    rows = [(1, "Ann", {"math": 80, "english": 56}), (2, "Bo", {"math": 70, "english": 96})]
-    df = spark.createDataFrame(rows, "id long, name string, marks map<string,bigint>")
     from quarry.functions.core import element_of
-    assert [r.id for r in df.where(element_of("marks", "english") > 90).collect()] == [2]
-    assert df.select(element_of("marks", "history").alias("h")).first().h is None
+    # Made-up stock levels per depot.
+    df = spark.createDataFrame([("oak", {"north": 4}), ("ash", {"north": 31, "south": 0}), ("elm", None)],
+                               "wood string, stock map<string,bigint>")
+    assert [r.wood for r in df.where(element_of("stock", "north") > 10).collect()] == ["ash"]
+    assert [r.wood for r in df.where(element_of("stock", "south").isNull()).collect()] == ["oak", "elm"]
 
 
 def test_map_then_sum(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "x long")
-    assert df.agg(F.sum(F.col("x") + 1).alias("s")).first().s == 9
+    df = spark.createDataFrame([(-4,), (11,), (None,)], "x long")
+    assert df.agg(F.sum(F.col("x") * 3 - 2).alias("s")).first().s == 17
 
 
 def test_rate_stream_with_continuous_trigger(spark, scratch):

@@ -80,9 +80,9 @@ def test_text_files_carry_their_names(spark, scratch):
 
 
 def test_exclusive_rows_golden(spark):
-    a = spark.createDataFrame([(10,), (20,), (30,), (None,)], "id long")
-    b = spark.createDataFrame([(20,), (30,), (40,), (40,)], "id long")
-    assert _bag(rel.exclusive_rows(a, b, ["id"])) == [(10, "a"), (40, "b")]
+    a = spark.createDataFrame([(None,), (7,), (-3,)], "id long")
+    b = spark.createDataFrame([(512,), (7,), (512,), (68,)], "id long")
+    assert _bag(rel.exclusive_rows(a, b, ["id"])) == sorted([(-3, "a"), (512, "b"), (68, "b")], key=str)
 
 
 def test_joins_golden(spark):
@@ -109,16 +109,16 @@ def test_attach_scalars_and_share(spark):
 
 
 def test_vector_sum_golden(spark):
-    df = spark.createDataFrame([("k", [1.0, 2.0, 3.0])], "key string, v array<double>")
-    got = agg.vector_sum(df, ["key"], "v", [10.0, 20.0, 30.0]).collect()[0].vector
-    assert got == [11.0, 22.0, 33.0]
+    df = spark.createDataFrame([("k", [0.5, -7.0]), ("k", [2.0, 1.0])], "key string, v array<double>")
+    got = agg.vector_sum(df, ["key"], "v", [100.0, 6.0]).collect()[0].vector
+    assert got == [102.5, 0.0]
 
 
 def test_observed_total_golden(spark, scratch):
-    df = spark.createDataFrame([(2,), (4,), (6,), (8,)], "x long")
+    df = spark.createDataFrame([(-9,), (130,), (17,)], "x long")
     observed, obs = agg.observed_total(df, F.sum("x").alias("total"))
     observed.write.parquet(f"{scratch}/obs")
-    assert obs.get["total"] == 20
+    assert obs.get["total"] == 138
 
 
 def test_bucket_rates_boundaries(spark):
