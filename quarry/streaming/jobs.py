@@ -27,6 +27,8 @@ from quarry.sources.tables import (
 )
 from quarry.streaming import core
 
+# Lines of text files as a table holds them.
+TEXT_LINES_SCHEMA = schema_of("file_name STRING, line_no BIGINT, value STRING")
 # Files per micro-batch when reading arriving quote files.
 QUOTE_FILES_PER_BATCH = 10
 
@@ -92,11 +94,11 @@ def line_amount_by_status_stream(lines: DataFrame) -> DataFrame:
 def parsed_average_stream(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Running mean score per region from ``country region score`` lines (space separated).
 
-    Lines whose score is not a decimal number do not count.
+    Lines whose score is not a decimal number do not count; a region with no other lines has the mean NULL.
     """
     parts = F.split(F.col(text_col), " ", -1)
     parsed = lines.select(F.get(parts, 1).alias("region"), strict_double(F.get(parts, 2)).alias("score"))
-    return parsed.where(F.col("score").isNotNull()).groupBy("region").agg(F.avg("score").alias("avg_score"))
+    return parsed.groupBy("region").agg(F.avg("score").alias("avg_score"))
 
 
 def error_token_stream(lines: DataFrame, needle: str = "ERROR", text_col: str = "value") -> DataFrame:
@@ -169,6 +171,13 @@ def run_stream_average_close(spark: SparkSession, base_dir: str, root: str | Non
     return core.latest_per_key(spark, out, ["Name"], schema_of("Name STRING, avg_close DOUBLE"))
 
 
+def run_stream_parsed_average(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "parsed_average", root)
+    lines = core.file_stream(spark, base_dir, TEXT_LINES_SCHEMA, pattern="score_lines*.parquet", max_files=10)
+    core.run_complete(parsed_average_stream(lines), out, cp)
+    return core.latest_complete(spark, out, schema_of("region STRING, avg_score DOUBLE"))
+
+
 def run_stream_word_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "word_count_stream", root)
     docs = core.file_stream(spark, base_dir, DOCUMENTS_SCHEMA, pattern="documents*.parquet", max_files=10)
