@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shared_root
+
 ID = "_id"
 # Operation names of an ordered change batch.
 INSERT, REPLACE, UPDATE, UPSERT, DELETE = "insert", "replace", "update", "upsert", "delete"
@@ -79,53 +81,59 @@ def update_documents(df: DataFrame, condition: Column, sets: dict[str, Column],
 
 
 def apply_changes(df: DataFrame, changes: DataFrame) -> DataFrame:
-    """Applies an ordered batch of changes to a collection.
+    """Applies an ordered batch of changes to a collection, as if one after the other.
 
-    ``changes`` has ``_id``, ``seq`` (order), ``op`` (insert, replace, update,
-    upsert, delete), ``doc`` (a struct with the collection's fields) and
-    ``fields`` (the fields an update sets). Changes of one batch see the
-    collection as it was before the batch:
+    ``changes`` has ``_id``, ``seq`` (the order, unique per id), ``op``, ``doc``
+    (a struct with the collection's fields) and ``fields`` (the fields an update
+    sets). An ``upsert`` sets the document, a ``delete`` removes it, an
+    ``insert`` counts only while the id is absent, a ``replace`` or ``update``
+    only while it is there.
 
-    * per id, the last whole-document change wins: ``upsert`` sets the document,
-      ``insert`` only when the id did not exist, ``replace`` only when it did,
-      ``delete`` removes it;
-    * field updates after that change (or all, when there is none) are then
-      applied, the latest value per field winning, to documents that exist.
+    The last upsert or delete of an id settles whether it exists at that point.
+    From there on the first insert may create it, the last replacement after
+    its creation gives the document, and later updates set single fields.
 
     Everything is grouped aggregation per id, so no id's change list is ever
     gathered in one place. Only documents whose id appears in the batch are
-    joined with it; the others pass through, and the set of changed ids is
-    small enough for adaptive execution to broadcast, so the collection itself
-    is not shuffled.
+    joined with it; the others pass through. The batch is stored once in the
+    shared checkpoint folder, as it is read several times.
     """
     fields = [c for c in df.columns if c != ID]
-    changed_ids = changes.select(ID).distinct()
-    untouched = df.join(changed_ids, ID, "left_anti")
-    touched = df.join(changed_ids, ID, "left_semi")
-    whole = changes.where(F.col("op") != UPDATE)
-    last_whole = whole.groupBy(ID).agg(F.max_by(F.struct("seq", "op", "doc"), F.col("seq")).alias("w"))
-    existing = touched.select(ID, F.lit(True).alias("__existed"), F.struct(*fields).alias("__old"))
-    state = existing.join(last_whole, ID, "full")
-    existed = F.coalesce(F.col("__existed"), F.lit(False))
-    op = F.col("w.op")
-    takes_new = (op == UPSERT) | ((op == INSERT) & ~existed) | ((op == REPLACE) & existed)
-    exists_after = F.when(op == DELETE, F.lit(False)).when(takes_new, F.lit(True)).otherwise(existed)
-    base = state.select(
-        ID,
-        exists_after.alias("__exists"),
-        F.when(takes_new, F.col("w.doc")).otherwise(F.col("__old")).alias("__doc"),
-        F.coalesce(F.col("w.seq"), F.lit(-1)).alias("__wseq"),
+    shared_root(df.sparkSession)
+    changes = changes.checkpoint()
+    change, op, seq = F.struct("seq", "doc"), F.col("op"), F.col("seq")
+    settled = changes.groupBy(ID).agg(
+        F.max_by(F.struct("seq", "op", "doc"), F.when(op.isin(UPSERT, DELETE), seq)).alias("__set"),
+        F.max_by(change, F.when(op == REPLACE, seq)).alias("__replaced"),
     )
-    updates = changes.where(F.col("op") == UPDATE).join(base.select(ID, "__wseq"), ID, "inner").where(
-        F.col("seq") > F.col("__wseq")
+    untouched = df.join(settled.select(ID), ID, "left_anti")
+    existing = df.join(settled.select(ID), ID, "left_semi").select(
+        ID, F.lit(True).alias("__existed"), F.struct(*fields).alias("__old"))
+    created = changes.where(op == INSERT).join(settled.select(ID, F.col("__set.seq").alias("__from")), ID).where(
+        F.col("__from").isNull() | (seq > F.col("__from"))
+    ).groupBy(ID).agg(F.min_by(change, seq).alias("__created"))
+    state = settled.join(created, ID, "left").join(existing, ID, "left")
+
+    was_set = F.col("__set.op") == UPSERT
+    stood = F.coalesce(was_set, F.col("__existed"), F.lit(False))
+    before_all = F.lit(-(1 << 63)).cast("bigint")
+    born = state.select(
+        ID, "__replaced",
+        F.when(stood, F.coalesce("__set.seq", before_all)).otherwise(F.col("__created.seq")).alias("__since"),
+        F.when(was_set, F.col("__set.doc")).when(stood, F.col("__old")).otherwise(F.col("__created.doc")).alias("__doc"),
+    ).where(F.col("__since").isNotNull())
+    base = born.select(
+        ID, F.greatest("__since", "__replaced.seq").alias("__since"),
+        F.when(F.col("__replaced.seq") > F.col("__since"), F.col("__replaced.doc")).otherwise(F.col("__doc")).alias("__doc"),
     )
+    updates = changes.where(op == UPDATE).join(base.select(ID, "__since"), ID).where(seq > F.col("__since"))
     per_field = []
     for f in fields:
         in_update = F.array_contains(F.col("fields"), f)
         per_field.append(F.max_by(F.col(f"doc.{f}"), F.when(in_update, F.col("seq"))).alias(f"__v_{f}"))
         per_field.append(F.max(F.when(in_update, F.lit(True))).alias(f"__has_{f}"))
     latest = updates.groupBy(ID).agg(*per_field)
-    merged = base.where(F.col("__exists")).join(latest, ID, "left")
+    merged = base.join(latest, ID, "left")
     changed = merged.select(
         ID,
         *[F.when(F.coalesce(F.col(f"__has_{f}"), F.lit(False)), F.col(f"__v_{f}")).otherwise(F.col(f"__doc.{f}")).alias(f)
