@@ -40,6 +40,14 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _pairs(properties: dict[str, str]) -> str:
+    """Properties as SQL text literals, quotes and backslashes escaped."""
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return ", ".join(f"{text(k)} = {text(v)}" for k, v in properties.items())
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -81,6 +89,8 @@ def bucket_spec(spark: SparkSession, name: str) -> tuple[list[str], int] | None:
 def _write_version(df: DataFrame, folder: str, partition_by: Sequence[str],
                    buckets: tuple[Sequence[str], int] | None, max_records: int | None = None) -> None:
     """Writes one table version; bucketed versions go through a short-lived external catalog entry."""
+    if buckets:  # so that each bucket of a partition is one file, not one per task
+        df = df.repartition(buckets[1], *buckets[0])
     writer = df.write.mode("errorifexists")
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
@@ -116,7 +126,7 @@ def _register(spark: SparkSession, name: str, schema: T.StructType, location: st
         parts += f" CLUSTERED BY ({bucket_cols}) SORTED BY ({bucket_cols}) INTO {buckets[1]} BUCKETS"
     props = ""
     if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+        props = f" TBLPROPERTIES ({_pairs(properties)})"
     spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{parts} LOCATION '{location}'{props}")
     if partition_by and written:
         spark.catalog.recoverPartitions(name)
@@ -146,12 +156,12 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
 def create_table_as(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = (),
                     if_not_exists: bool = True, properties: dict[str, str] | None = None,
                     one_task_per_partition: bool = False, bucket_by: Sequence[str] = (),
-                    buckets: int | None = None) -> bool:
+                    buckets: int = 200) -> bool:
     """CTAS: writes ``df`` as a new table; returns False when it already existed and nothing was written.
 
-    ``bucket_by`` hash-distributes rows into ``buckets`` files per partition
-    (the session's shuffle partition count by default), so later joins and
-    aggregations on those columns read the table without shuffling it.
+    ``bucket_by`` hash-distributes rows into ``buckets`` files per partition, so
+    later joins and aggregations on those columns read the table without
+    shuffling it. Such a join cannot split a hot key: use it for even keys only.
     """
     spark = df.sparkSession
     if table_exists(spark, name):
@@ -162,7 +172,7 @@ def create_table_as(df: DataFrame, name: str, location: str, partition_by: Seque
     out = df.repartition(*partition_by) if (one_task_per_partition and partition_by) else df
     spec = None
     if bucket_by:
-        spec = (list(bucket_by), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spec = (list(bucket_by), buckets)
     # One task per partition still rolls over to a new file every so many rows.
     _write_version(out, folder, list(partition_by), spec, MAX_RECORDS_PER_FILE if one_task_per_partition else None)
     props = {VERSION_PROPERTY: "1", "quarry.columns": ",".join(df.columns), **(properties or {})}
@@ -254,8 +264,7 @@ def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
 
 def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
     """Sets table properties (key/value text)."""
-    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({pairs})")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({_pairs(properties)})")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -281,8 +290,10 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame,
     """Writes ``new_rows`` to a fresh version folder and repoints ``name`` to it.
 
     ``new_rows`` is usually computed from the table itself; it is written in
-    full before the catalog entry changes, so readers never see a partial state.
-    Returns the new folder.
+    full before the catalog entry changes, so readers see the old rows or the
+    new ones. Between dropping and creating the entry the name is missing for a
+    moment. Properties stay; a declared identity stays only if the new rows
+    still have it. Returns the new folder.
     """
     props = table_properties(spark, name)
     parts = list(partition_columns(spark, name) if partition_by is None else partition_by)
@@ -298,12 +309,15 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame,
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     _write_version(out, folder, parts, spec)
-    keep = {k: v for k, v in props.items() if k.startswith("quarry.")}
+    keep = {k: v for k, v in props.items() if not k.startswith("transient_")}
+    identity = [k for k in keep.pop(IDENTIFIER_PROPERTY, "").split(",") if k]
     keep[VERSION_PROPERTY] = str(int(keep.get(VERSION_PROPERTY, "0")) + 1)
     keep["quarry.columns"] = ",".join(new_rows.columns)
     keep.update(properties or {})
     spark.sql(f"DROP TABLE {_quote(name)}")
     _register(spark, name, new_rows.schema, folder, parts, keep, buckets=spec)
+    if identity and set(identity) <= set(new_rows.columns):
+        set_identifier(spark, name, identity)
     return folder
 
 

@@ -201,8 +201,10 @@ def customers_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_customers_by_country(raw: DataFrame) -> DataFrame:
-    """Approximate distinct known customers per country, from per-day sketches merged per country."""
-    return customers_from_sketches(customer_sketches(raw))
+    """Approximate distinct known customers per country, from one sketch per country."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("CustomerID"), SKETCH_LG_K))
+    return raw.groupBy(F.col("Country").alias("country")).agg(
+        F.coalesce(estimate, F.lit(0)).cast("bigint").alias("customers"))
 
 
 def delete_returned_lines(raw: DataFrame) -> DataFrame:
@@ -294,18 +296,18 @@ def run_backfill_gain_reports(spark: SparkSession, base_dir: str, start: dt.date
     return tables.read_table(spark, table).where(F.col("report_date").between(F.lit(start), F.lit(end)))
 
 
-def run_quarantine_invoice_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes valid lines to the clean table and rejected ones, with reasons, to the quarantine table.
+def run_quarantine_invoice_rows(spark: SparkSession, base_dir: str, clean_table: str | None = None,
+                                quarantine_table: str | None = None) -> DataFrame:
+    """Appends valid lines to the clean table and rejected ones, with reasons, to the quarantine table.
 
-    The annotated lines are computed once and written once, split by the
-    ``valid`` flag into the two tables' folders (``valid=true`` is the clean
-    table, ``valid=false`` the quarantine); the result reads both back.
+    Returns the rows of both tables.
     """
-    root = job_dir(spark, "invoice_checks")
-    annotated = quarantine_invoice_rows(_raw(spark, base_dir))
-    annotated.write.partitionBy("valid").parquet(root)
-    schema = annotated.schema
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
+    clean_table = clean_table or unique_name("clean_invoice_lines")
+    quarantine_table = quarantine_table or unique_name("rejected_invoice_lines")
+    checked = quarantine_invoice_rows(_raw(spark, base_dir))
+    for table, rows in ((clean_table, checked.where("valid")), (quarantine_table, checked.where("not valid"))):
+        tables.append_or_create(rows, table, job_dir(spark, table))
+    return tables.read_table(spark, clean_table).unionByName(tables.read_table(spark, quarantine_table))
 
 
 def run_revenue_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
