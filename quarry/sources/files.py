@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # Rows per database round trip when loading a relational table.
 JDBC_BATCH_ROWS = 500
+# Rows per delimited text file: such a file is read back by one task, as fields may hold line breaks.
+DELIMITED_FILE_ROWS = 1_000_000
+# Text is written with the spaces around it.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 # ----------------------------------------------------------------- CSV and delimited text
@@ -80,22 +84,22 @@ def read_csv_after_preamble(spark: SparkSession, path: str, schema: T.StructType
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """CSV output; fails when ``path`` exists unless another mode is given."""
-    df.write.mode(mode).option("header", header).csv(path)
+    df.write.mode(mode).option("header", header).options(**KEEP_SPACES).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """One part file, for results known to be small (a final report)."""
-    df.coalesce(1).write.mode("errorifexists").option("header", header).csv(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", header).options(**KEEP_SPACES).csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Comma-separated fields under a header line; fields holding the separator are quoted.
+    """Comma-separated fields under a header line; fields holding the separator or a line break are quoted.
 
     Leading and trailing spaces of text are written as they are.
     """
     (
         df.write.mode("errorifexists").option("header", True).option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+        .option("maxRecordsPerFile", DELIMITED_FILE_ROWS).options(**KEEP_SPACES).csv(path)
     )
 
 
@@ -107,7 +111,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """
     return (
         spark.read.schema(schema).option("header", True).option("sep", sep).option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+        .option("multiLine", True).options(**KEEP_SPACES).csv(path)
     )
 
 
@@ -127,11 +131,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def decoded_path() -> Column:
+    """The path of the file a row comes from, as the file system shows it; metadata writes a space as ``%20``."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Lines paired with the path of the file they come from."""
     return (
         spark.read.text(path, recursiveFileLookup=recursive)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+        .select(decoded_path().alias("file_name"), F.col("value").alias("line"))
     )
 
 
@@ -139,7 +148,7 @@ def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) ->
     """One row per file: its path and whole text."""
     return (
         spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
+        .select(decoded_path().alias("file_name"), F.col("value").alias("text"))
     )
 
 

@@ -19,7 +19,8 @@ later resumes from the checkpoint and only sees new files.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.sources.files import decoded_path
+
 log = logging.getLogger(__name__)
 
 
@@ -57,7 +60,7 @@ def text_file_stream(spark: SparkSession, folder: str, max_files: int | None = N
     root = qualified(spark, folder).rstrip("/") + "/"
     lines = file_stream(spark, folder, T.StructType([T.StructField("value", T.StringType())]), "text",
                         max_files=max_files, recursive=True)
-    path = F.col("_metadata.file_path")
+    path = decoded_path()
     relative = F.when(F.startswith(path, F.lit(root)), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
     return lines.select(relative.alias(name_col), "value")
 
@@ -104,10 +107,30 @@ class RunReport:
 
     batches: int
     input_rows: int
+    #: Whether any source had something new, be it only a file without rows.
+    found_new_input: bool
+
+
+#: Seconds between looks at a running stream's progress. Spark keeps only the last hundred or so batches' reports.
+PROGRESS_SECONDS = 1
+
+
+def _report(progress: dict) -> RunReport:
+    """Sums up the progress reports of one run."""
+    moved = any(s["startOffset"] != s["endOffset"] for p in progress.values() for s in p["sources"])
+    rows = sum(int(p["numInputRows"]) for p in progress.values())
+    return RunReport(batches=len(progress), input_rows=rows, found_new_input=moved or rows > 0)
+
 
-    @property
-    def found_new_input(self) -> bool:
-        return self.input_rows > 0
+def _watched(query: StreamingQuery, seconds: float | None) -> dict:
+    """Waits for the end of ``query``, ``seconds`` at most, and gathers the report of every batch."""
+    progress, stop = {}, None if seconds is None else time.monotonic() + seconds
+    while True:
+        left = PROGRESS_SECONDS if stop is None else min(PROGRESS_SECONDS, stop - time.monotonic())
+        done = left <= 0 or query.awaitTermination(left)
+        progress |= {(p["batchId"], p["timestamp"]): p for p in query.recentProgress}
+        if done:
+            return progress
 
 
 def _trigger(writer, trigger: dict | None):
@@ -115,17 +138,13 @@ def _trigger(writer, trigger: dict | None):
 
 
 def _finish(query: StreamingQuery, timeout_seconds: int | None) -> RunReport:
-    if timeout_seconds is None:
-        query.awaitTermination()
-    else:
-        done = query.awaitTermination(timeout_seconds)
-        if not done:
-            query.stop()
+    progress = _watched(query, timeout_seconds)
+    if query.isActive:
+        query.stop()
     exc = query.exception()
     if exc is not None:
         raise exc
-    progress = query.recentProgress
-    report = RunReport(batches=len(progress), input_rows=sum(int(p["numInputRows"]) for p in progress))
+    report = _report(progress)
     if not report.found_new_input:
         log.warning("stream %s found no new input in this run", query.name or query.id)
     return report
@@ -167,11 +186,12 @@ def run_update(df: DataFrame, path: str, checkpoint: str, trigger: dict | None =
 
 
 def run_per_batch(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                  timeout_seconds: int | None = None) -> RunReport:
-    """Writes each micro-batch's own rows (not cumulative) under ``<path>/batch=<id>``."""
+                  timeout_seconds: int | None = None,
+                  summary: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> RunReport:
+    """Writes the ``summary`` of each micro-batch's own rows (not cumulative) under ``<path>/batch=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+        summary(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
             .parquet(f"{path}/batch={batch_id}")
 
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -188,10 +208,9 @@ def run_to_memory(df: DataFrame, name: str, trigger: dict, seconds: int, checkpo
         df.writeStream.format("memory").queryName(name).outputMode("append")
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
-    query.awaitTermination(seconds)
+    progress = _watched(query, seconds)
     query.stop()
-    progress = query.recentProgress
-    return RunReport(batches=len(progress), input_rows=sum(int(p.get("numInputRows", 0)) for p in progress))
+    return _report(progress)
 
 
 # ----------------------------------------------------------------- reading results

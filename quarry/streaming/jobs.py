@@ -238,14 +238,18 @@ def ingest_payment_files(spark: SparkSession, landing: str, table_path: str, che
 
     Returns the run report; a run that found no new file is logged as such.
     """
-    lines = core.text_file_stream(spark, landing, max_files=max_files)
+    return ingest_payment_lines(core.text_file_stream(spark, landing, max_files=max_files), table_path, checkpoint)
+
+
+def ingest_payment_lines(lines: DataFrame, table_path: str, checkpoint: str) -> core.RunReport:
+    """The same for a stream of lines (``value``) that name the file they come from (``file_name``)."""
     return core.run_append(ingest_lines_stream(lines), table_path, checkpoint)
 
 
 INGESTED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())] + PAYMENTS_SCHEMA.fields)
 
 LOG_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-ERROR_TOKEN_SCHEMA = T.StructType([T.StructField("token", T.StringType())])
+ERROR_COUNT_SCHEMA = T.StructType([T.StructField("error_tokens", T.LongType())])
 
 
 def count_error_tokens(spark: SparkSession, folder: str, root: str, trigger: dict | None = None,
@@ -253,17 +257,13 @@ def count_error_tokens(spark: SparkSession, folder: str, root: str, trigger: dic
     """Counts tokens containing ``needle`` in each micro-batch of arriving text files.
 
     Deployed with ``trigger={"processingTime": "10 seconds"}`` the counts are per
-    ten-second batch; each batch is counted on its own, never cumulatively.
+    ten-second batch; each batch is counted on its own, never cumulatively, and
+    one without such a token counts 0.
     """
     lines = core.file_stream(spark, folder, LOG_LINE_SCHEMA, fmt="text", max_files=10)
     core.run_per_batch(error_token_stream(lines, needle), f"{root}/out", f"{root}/checkpoint", trigger,
-                       timeout_seconds)
-    return error_tokens_per_batch(core.all_batches(spark, f"{root}/out", ERROR_TOKEN_SCHEMA))
-
-
-def error_tokens_per_batch(tokens: DataFrame) -> DataFrame:
-    """Count of matching tokens in each micro-batch (each batch separately, not cumulatively)."""
-    return tokens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("error_tokens"))
+                       timeout_seconds, summary=lambda batch: batch.agg(F.count(F.lit(1)).alias("error_tokens")))
+    return core.all_batches(spark, f"{root}/out", ERROR_COUNT_SCHEMA).select("batch_id", "error_tokens")
 
 
 # ----------------------------------------------------------------- final results as SQL, for checks in DuckDB

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quarry.operators import tables
 from quarry.plans import flights, invoices, payments
 from quarry.session import job_dir, unique_name
+from quarry.sources import files
 from quarry.sources.tables import read_table
-from quarry.streaming import jobs
+from quarry.streaming import core, jobs
 
 
 def test_stream_reads_a_table_stored_as_part_files(spark, sf_dir, scratch):
@@ -60,3 +61,41 @@ def test_carrier_without_delays_and_empty_year(spark):
 def test_only_null_amounts_are_filled(spark):
     rows = spark.createDataFrame([(None,), (float("nan"),)], "amount double")
     assert sorted(str(r.amount) for r in payments.fill_missing_amounts(rows).collect()) == ["0.0", "nan"]
+
+
+def test_rewrite_keeps_properties_and_checks_the_identity(spark):
+    name = unique_name("owned")
+    rows = spark.range(3)
+    tables.create_table_as(rows, name, job_dir(spark, name))
+    tables.set_properties(spark, name, {"steward": "the harbour's office"})
+    assert tables.set_identifier(spark, name, ["id"])
+    tables.rewrite_table(spark, name, tables.read_table(spark, name))
+    assert tables.table_properties(spark, name)[tables.IDENTIFIER_PROPERTY] == "id"
+    tables.rewrite_table(spark, name, rows.union(rows))
+    kept = tables.table_properties(spark, name)
+    assert kept["steward"] == "the harbour's office" and tables.IDENTIFIER_PROPERTY not in kept
+
+
+def test_line_breaks_and_spaces_survive_delimited_text(spark, scratch):
+    rows = spark.createDataFrame([(1, "one\ntwo"), (2, " a,b "), (3, None), (4, "")], "id int, note string")
+    files.write_delimited(rows, f"{scratch}/notes")
+    assert sorted(files.read_delimited(spark, f"{scratch}/notes", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_file_names_are_read_as_written(spark, scratch):
+    spark.createDataFrame([("x",)], "value string").write.text(f"{scratch}/a b+c")
+    assert "/a b+c/" in files.read_text_files(spark, f"{scratch}/a b+c").first().file_name
+
+
+def test_batches_without_a_match_count_zero_and_all_batches_are_reported(spark, scratch):
+    lines = [(f"{'ERROR' if i % 2 else 'fine'} {i}",) for i in range(45)]
+    spark.createDataFrame(lines, "value string").repartition(3).write.option("maxRecordsPerFile", 1).text(f"{scratch}/log")
+    counts = jobs.count_error_tokens(spark, f"{scratch}/log", f"{scratch}/job").collect()
+    assert sum(r.error_tokens for r in counts) == 22 and len(counts) == 5
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "30")
+    try:
+        stream = core.file_stream(spark, f"{scratch}/log", jobs.LOG_LINE_SCHEMA, fmt="text", max_files=1)
+        report = core.run_append(stream, f"{scratch}/copy", f"{scratch}/copied")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert (report.batches, report.input_rows) == (45, 45)
