@@ -95,6 +95,18 @@ def test_changed_questions_are_found_if_their_values_agree(spark):
     assert {(r.doc_id, r.item_id): r.share for r in found.collect()} == {(1, 5): 1.0, (2, 5): 1.0, (None, 5): 1.0}
 
 
+def _leaks(spark, texts, items):
+    found = contamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"],
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id): r.share for r in found.collect()}
+
+
+def test_questions_are_found_in_any_case(spark):
+    item = "Anna drove 40 km to the old harbour and then Anna paid 12 dollars for a very small boat"
+    texts = [f"{_text(8, 30 + k)} {copy} {_text(9, 9)}" for k in range(5) for copy in (item.upper(), item.lower())]
+    assert _leaks(spark, texts, [item]) == {(i, 0): 1.0 for i in range(10)}
+
+
 def test_words_within_two_errors_share_a_codeword():
     rng = np.random.default_rng(0)
     words = rng.integers(0, 1 << golay.LENGTH, 500)
