@@ -107,6 +107,13 @@ def test_questions_are_found_in_any_case(spark):
     assert _leaks(spark, texts, [item]) == {(i, 0): 1.0 for i in range(10)}
 
 
+def test_repeated_phrases_count_once(spark):
+    item = _text(20, 38).split()
+    phrase, halves = " ".join(item[10:19]), f"{' '.join(item[:19])} {_text(21, 7)} {' '.join(item[19:])}"
+    often = " ".join(f"{_text(100 + k, 30)} {phrase}" for k in range(200))
+    assert _leaks(spark, [f"{phrase}. " * 3, often, halves], [" ".join(item)]) == {(2, 0): 1.0}
+
+
 def test_words_within_two_errors_share_a_codeword():
     rng = np.random.default_rng(0)
     words = rng.integers(0, 1 << golay.LENGTH, 500)
