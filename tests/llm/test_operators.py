@@ -114,6 +114,12 @@ def test_repeated_phrases_count_once(spark):
     assert _leaks(spark, [f"{phrase}. " * 3, often, halves], [" ".join(item)]) == {(2, 0): 1.0}
 
 
+def test_short_questions_are_found_wherever_they_start(spark):
+    items = ["who built the old harbour", "What is 12 + 7 * 3", "Did Anna Berg meet Paul Lind in Oslo"]
+    texts = [f"{_text(8, 20 + k)} {item} {_text(9, 9)}" for item in items for k in range(5)]
+    assert _leaks(spark, texts, items) == {(i, i // 5): 1.0 for i in range(15)}
+
+
 def test_words_within_two_errors_share_a_codeword():
     rng = np.random.default_rng(0)
     words = rng.integers(0, 1 << golay.LENGTH, 500)
