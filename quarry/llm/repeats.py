@@ -41,6 +41,7 @@ GATHERED = 4_000_000
 #: A random value for each byte and an odd base, for the hashes of words.
 _VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -83,9 +84,9 @@ def _hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edge = np.flatnonzero(np.diff(np.r_[True, space, True].view(np.int8)))
     starts, stops = edge[::2], edge[1::2]
-    if len(data) > CHUNK and np.max(stops - starts, initial=0) > CHUNK:  # a word longer than a piece of text
-        return starts, np.array([int.from_bytes(hashlib.blake2b(data[a:b].tobytes(), digest_size=8).digest())
-                                 for a, b in zip(starts, stops)], np.uint64)
+    if len(starts) and stops[-1] - starts[-1] > CHUNK:  # a word longer than a piece of text can only be its last
+        digest = hashlib.blake2b(data[starts[-1]:stops[-1]].tobytes(), digest_size=8).digest()
+        return starts, np.append(_hashed_words(data[:starts[-1]])[1], np.uint64(int.from_bytes(digest)))
     total = np.r_[np.uint64(0), np.cumsum(_VALUES[data] * _powers(_BASE)[:len(data)], dtype=np.uint64)]
     shifted = (total[stops] - total[starts]) * _powers(pow(_BASE, -1, 1 << 64))[starts]
     return starts, _mixed(shifted + (stops - starts).astype(np.uint64))
@@ -97,7 +98,8 @@ def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     whole = b" ".join([*raw, b""])
     starts, hashes, at = [], [], 0
     while at < len(whole):
-        stop = whole.find(b" ", at + CHUNK) + 1 or len(whole)
+        space = _SPACE.search(whole, at + CHUNK)
+        stop = space.end() if space else len(whole)
         found = _hashed_words(np.frombuffer(whole[at:stop], np.uint8))
         starts.append(found[0] + at)
         hashes.append(found[1])

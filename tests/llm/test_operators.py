@@ -66,6 +66,15 @@ def test_repeated_passages_match_a_plain_search(docs):
     assert repeats.repeated_spans(docs.limit(0), sketch_bits=12).count() == 0
 
 
+@pytest.mark.parametrize("text", ["ka\n" * 3_000_000 + "lo mi", f"ka lo {'x' * (repeats.CHUNK + 1)}\tmi ka"])
+def test_words_of_very_long_texts_keep_their_hashes(text):
+    hashes, counts = repeats._word_hashes([text, "ka lo mi"])
+    ka, lo, mi = hashes[-3:]
+    words = WORD.findall(text)
+    assert counts.tolist() == [len(words), 3]
+    assert all(hashes[i] == {"ka": ka, "lo": lo, "mi": mi}[w] for i, w in enumerate(words) if len(w) == 2)
+
+
 def test_quality_measures_match_a_plain_count(docs):
     for r in quality.judged(docs).collect():
         words = WORD.findall(r.text or "")
