@@ -15,6 +15,8 @@ INLINE = frozenset((
     "sup time tt u var br wbr").split())
 #: Elements whose text is never part of a page's prose.
 UNSEEN = frozenset("script style noscript template head title select button textarea option svg iframe object".split())
+#: Elements that can stand in a head. Any other one ends an open head, as do words: its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag of the key ends an open element of the value, unless an element of ``SCOPES`` lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
@@ -79,6 +81,8 @@ class Page:
         self._text(page[at:])
 
     def _start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self._text(" ")
         if tag == "input":
@@ -103,6 +107,10 @@ class Page:
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
+    def _end_head(self) -> None:
+        if self.stack[-1][0] == "head":
+            self._cut(len(self.stack) - 1)
+
     def _end_open(self, tags: set[str]) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] in tags:
@@ -127,6 +135,8 @@ class Page:
                 return
 
     def _text(self, data: str) -> None:
+        if self.unseen and data.strip(" \t\n\f\r"):
+            self._end_head()
         if data and not self.unseen:
             self.pieces.append((self.stack[-1][1], self.block, self.links > 0, html.unescape(data) if "&" in data else data))
 

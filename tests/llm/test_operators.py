@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.llm import contamination, extraction, golay, packing, preference, quality, repeats, shards, simhash, urls, warc
+from quarry.llm import contamination, dom, extraction, golay, packing, preference, quality, repeats, shards, simhash, urls, warc
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sol", "va") for c in ("", "da", "po", "xi", "ge")]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -210,5 +210,11 @@ def test_articles_are_cut_out_of_new_layouts(spark):
     assert extraction.main_texts([page, None, ""], forest) == [f"A title\n{_text(1, 40)}.\n{_text(2, 50)}.", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", ""])
+def test_head_may_lack_its_end_tag(start):
+    page = dom.Page(f"<html><head><meta charset=utf-8><title>T</title>\n<noscript><img src=a></noscript>{start}some words")
+    assert page.text([True] * len(page.tag)) == "some words"
+
+
 def test_digest_of_empty_text():
     assert hashlib.sha256(repeats.removed_words(None, None)[2].encode()).hexdigest().startswith("e3b0c442")
