@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -272,6 +273,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
+@contextmanager
+def work_table(df: DataFrame, label: str) -> Iterator[str]:
+    """Stores ``df`` in a table of its own for the length of a ``with`` block; table and files are gone afterwards.
+
+    The catalog manages the table's files, so dropping it removes them, also when the block fails.
+    """
+    spark = df.sparkSession
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(name)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {_quote(name)} PURGE")
+
+
 def repartition_table(spark: SparkSession, name: str, partition_by: Sequence[str]) -> DataFrame:
     """Changes a table's partition columns (adds, drops or replaces them); rows are unchanged."""
     current = read_table(spark, name)

@@ -38,6 +38,23 @@ def latest_event_per_day(events: DataFrame) -> DataFrame:
     return best.select("day", "event_timestamp", "user", "event")
 
 
+def open_baskets(events: DataFrame) -> DataFrame:
+    """What each user has put in the basket and not yet checked out: fruit, pieces and when one was last put in.
+
+    Equal rows are one event. Only what happened after the user's last checkout counts. Every piece put in adds one
+    and every piece taken out takes one away, so the order in which events arrive doesn't matter.
+    """
+    parsed = events.distinct().select("user", F.lower("event").alias("event"), "fruit_id",
+                                      parse_iso_instant("event_timestamp").alias("instant")).where("instant IS NOT NULL")
+    checkouts = parsed.where("event = 'checkout'").groupBy(F.col("user").alias("buyer")).agg(F.max("instant").alias("paid_at"))
+    moved = parsed.where("event IN ('add_to_basket', 'remove_from_basket')").join(
+        checkouts, F.col("user") == F.col("buyer"), "left").where("paid_at IS NULL OR instant > paid_at")
+    put_in = F.col("event") == "add_to_basket"
+    return moved.select("user", "event", "instant", F.explode("fruit_id").alias("fruit_id")).where("fruit_id IS NOT NULL").groupBy(
+        "user", "fruit_id").agg(F.sum(F.when(put_in, 1).otherwise(-1)).alias("quantity"),
+                                F.max(F.when(put_in, F.col("instant"))).alias("last_added")).where("quantity > 0")
+
+
 def export_basket_documents(events: DataFrame, condition: Column | None = None) -> DataFrame:
     """Matching events as one compact JSON object per row (NULL fields left out)."""
     matches = documents.find(events, condition)
@@ -59,6 +76,10 @@ def run_latest_event_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_event_per_day(_events(spark, base_dir))
 
 
+def run_open_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return open_baskets(_events(spark, base_dir))
+
+
 def run_export_basket_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes checkout events as JSON Lines text and returns the lines read back."""
     path = f"{job_dir(spark, 'basket_documents')}/json"
@@ -91,6 +112,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY CAST(instant AS DATE)
                                    ORDER BY instant DESC, "user", event, event_timestamp) AS rn FROM p)
 SELECT CAST(instant AS DATE) AS day, event_timestamp, "user", event FROM r WHERE rn = 1"""
 
+OPEN_BASKETS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM basket_events),
+p AS (SELECT "user", lower(event) AS event, fruit_id, try_strptime(event_timestamp, '%Y-%m-%dT%H:%M:%S.%gZ') AS instant FROM e),
+c AS (SELECT "user", max(instant) AS paid_at FROM p WHERE event = 'checkout' GROUP BY "user"),
+m AS (SELECT p."user", event, instant, unnest(fruit_id) AS fruit_id FROM p LEFT JOIN c ON c."user" = p."user"
+      WHERE event IN ('add_to_basket', 'remove_from_basket') AND instant IS NOT NULL AND (paid_at IS NULL OR instant > paid_at))
+SELECT "user", fruit_id, count(*) FILTER (WHERE event = 'add_to_basket') - count(*) FILTER (WHERE event <> 'add_to_basket') AS quantity,
+       max(instant) FILTER (WHERE event = 'add_to_basket') AS last_added
+FROM m WHERE fruit_id IS NOT NULL GROUP BY ALL HAVING quantity > 0"""
+
 EXPORT_BASKET_DOCUMENTS_SQL = """
 SELECT '{' || array_to_string(list_filter([
          CASE WHEN event IS NOT NULL THEN '"event":' || to_json(event) END,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.core import exact_mean, exact_total
@@ -32,6 +32,20 @@ def delay_summary(flights: DataFrame, year: int = 2025) -> DataFrame:
     )
 
 
+def airport_punctuality(flights: DataFrame) -> DataFrame:
+    """Per airport and year: flights, delayed departures, their share, and its change from the calendar year before.
+
+    The share is one of the same year's flights. A year without flights leaves the next one without a change: the
+    window looks back by the number of the year, not by rows.
+    """
+    delay = F.col("departure_delay")
+    years = flights.groupBy("origin", F.year("flight_date").alias("year")).agg(
+        F.count("*").alias("flights"), F.count_if((delay > 0) & ~F.isnan(delay)).alias("delayed_flights")
+    ).withColumn("delayed_pct", F.col("delayed_flights") / F.col("flights") * 100)
+    year_before = Window.partitionBy("origin").orderBy("year").rangeBetween(-1, -1)
+    return years.withColumn("change_pct", F.col("delayed_pct") - F.first("delayed_pct").over(year_before))
+
+
 def top_delayed_flights(flights: DataFrame, year: int = 2025, k: int = 5) -> DataFrame:
     """The ``k`` worst positive departure delays of ``year``, with a full tiebreak.
 
@@ -65,6 +79,10 @@ def run_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return delay_summary(read_table(spark, base_dir, "flights"))
 
 
+def run_airport_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return airport_punctuality(read_table(spark, base_dir, "flights"))
+
+
 def run_top_delayed_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_delayed_flights(read_table(spark, base_dir, "flights"))
 
@@ -96,3 +114,11 @@ LIMIT 5"""
 DELAY_BY_CARRIER_SQL = """
 SELECT airline, CAST(SUM(CAST(departure_delay AS DECIMAL(18,6))) AS DOUBLE) / COUNT(departure_delay) AS departure_delay
 FROM flights GROUP BY airline"""
+
+AIRPORT_PUNCTUALITY_SQL = """
+WITH y AS (SELECT origin, CAST(year(flight_date) AS INTEGER) AS year, count(*) AS flights,
+                  count(*) FILTER (WHERE departure_delay > 0 AND NOT isnan(departure_delay)) AS delayed_flights
+           FROM flights GROUP BY ALL),
+p AS (SELECT *, delayed_flights / flights * 100 AS delayed_pct FROM y)
+SELECT p.*, p.delayed_pct - b.delayed_pct AS change_pct
+FROM p LEFT JOIN p b ON b.origin = p.origin AND b.year = p.year - 1"""

@@ -15,6 +15,7 @@ from quarry.functions.core import MISSING_TOKENS, exact_total, recode, sentinel_
 from quarry.operators import tables
 from quarry.operators.aggregates import column_vector_sum, observed_total
 from quarry.operators.cleaning import drop_incomplete, lowercase_columns
+from quarry.operators.graphs import connected_components
 from quarry.operators.relational import exclusive_rows
 from quarry.session import job_dir, unique_name
 from quarry.sources.files import jdbc_refresh
@@ -39,6 +40,30 @@ def clean_residents(residents: DataFrame) -> DataFrame:
     )
 
 
+def resident_identities(residents: DataFrame) -> DataFrame:
+    """Per user id, the person it belongs to (its smallest user id) and how many records that person has.
+
+    Records belong together if they share user id, e-mail or phone, directly or through others. The shared values are
+    the nodes of a graph and each record links its own values, so a phone number common to very many records costs one
+    link for each of them and never a pair. Records without any of the three belong to nobody.
+    """
+    digits = F.regexp_replace("cel", "[^0-9]", "")
+    email = F.lower(F.trim("email"))
+    values = residents.select(F.array_compact(F.array(
+        F.concat(F.lit("user "), F.col("user_id").cast("string")),
+        F.when(email != "", F.concat(F.lit("mail "), email)),
+        F.when(F.length(digits) >= 10, F.concat(F.lit("phone "), F.right(digits, F.lit(10)))))).alias("values"),
+        "user_id").where("size(values) > 0")
+    # Equal records are told apart by their number alone.
+    records = values.groupBy("values", "user_id").agg(F.count("*").alias("records")).withColumn(
+        "node", F.col("values")[0]).checkpoint()
+    people = connected_components(records.select(F.col("node").alias("a"), F.explode("values").alias("b")))
+    placed = records.join(people, "node", "left").select("user_id", "records", F.coalesce("root", "node").alias("root"))
+    totals = placed.groupBy("root").agg(F.min("user_id").alias("person_id"), F.sum("records").alias("records"))
+    return placed.where("user_id IS NOT NULL").select("user_id", "root").distinct().join(totals, "root").select(
+        "user_id", "person_id", "records")
+
+
 def clean_houses(houses: DataFrame) -> DataFrame:
     """House ids and street names upper-cased; other columns copied."""
     return houses.select(
@@ -148,6 +173,10 @@ def run_clean_residents(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_residents(read_table(spark, base_dir, "residents"))
 
 
+def run_resident_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return resident_identities(read_table(spark, base_dir, "residents"))
+
+
 def run_clean_houses(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_houses(read_table(spark, base_dir, "houses"))
 

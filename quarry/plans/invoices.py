@@ -60,6 +60,16 @@ def load_invoices(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
     )
 
 
+def reload_days(delivery: DataFrame, table: str) -> None:
+    """Makes ``table`` (partitioned by ``invoicedate``) hold the delivered rows on every day they touch.
+
+    Other days stay as they are, so a repeated run changes nothing. The delivery is stored in a work table first: it
+    is parsed once, and a delivery that can't be read leaves the loaded table untouched.
+    """
+    with tables.work_table(delivery, "delivered_invoices") as work:
+        tables.overwrite_partitions(delivery.sparkSession.table(work), table)
+
+
 def raw_lines_between(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Raw lines whose date text can fall on a day of ``[start, end]``, filtered at the Parquet scan.
 
@@ -263,6 +273,17 @@ def run_load_invoices(spark: SparkSession, base_dir: str, table: str | None = No
     return tables.read_table(spark, table)
 
 
+def run_reload_invoice_days(spark: SparkSession, base_dir: str, table: str | None = None, year: int = 2025) -> DataFrame:
+    """Loads all lines day by day, then delivers one year again; returns the table, in which nothing is doubled."""
+    table = table or unique_name("invoices_by_day")
+    lines = load_invoices(_raw(spark, base_dir))
+    tables.create_table(spark, table, lines.schema, job_dir(spark, table), partition_by=["invoicedate"])
+    reload_days(lines, table)
+    again = raw_lines_between(_raw(spark, base_dir), dt.date(year, 1, 1), dt.date(year, 12, 31))
+    reload_days(load_invoices(again), table)
+    return tables.read_table(spark, table)
+
+
 def run_gain_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the gain report of all loaded lines as a new table and returns it, highest gain first."""
     name = unique_name("gain_report")
@@ -404,6 +425,8 @@ loaded AS (
 
 LOAD_INVOICES_SQL = "WITH " + LOADED_INVOICES_CTE + "\nSELECT * FROM loaded"
 
+RELOAD_INVOICE_DAYS_SQL = LOAD_INVOICES_SQL
+
 GAIN_REPORT_SQL = "WITH " + LOADED_INVOICES_CTE + """
 SELECT stockcode, country,
        CAST(SUM(CAST(unitprice AS DECIMAL(18,6))) AS DOUBLE) / COUNT(unitprice) AS avg_unit_price,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import tables
 from quarry.operators.aggregates import bucket_rates
-from quarry.operators.graphs import chain_to_root
+from quarry.operators.graphs import chain_to_root, subtree_totals
 from quarry.operators.relational import attach_scalars
 from quarry.operators.windows import descending_rank_stats, gap_to_group_extremes, top_per_group
 from quarry.session import job_dir, unique_name
@@ -101,6 +101,20 @@ def staff_reporting_depth(staff: DataFrame, checkpoint_every: int = 1) -> DataFr
     return out.select("EMPLOYEE_ID", F.col("depth").cast("int"), F.col("root").alias("top_id"))
 
 
+def manager_team_totals(staff: DataFrame) -> DataFrame:
+    """Per manager: direct reports, all reports at any depth, and the payroll of all of them (NULL if none has a salary).
+
+    People whose chain of managers runs in a cycle report to each other; nobody reports to themselves.
+    """
+    below = subtree_totals(staff, "EMPLOYEE_ID", "MANAGER_ID", {
+        "all_reports": F.lit(1).cast("bigint"), "payroll": F.col("SALARY").cast("bigint"),
+        "paid": F.col("SALARY").isNotNull().cast("bigint")})
+    direct = staff.where("MANAGER_ID <> EMPLOYEE_ID").groupBy(F.col("MANAGER_ID").alias("EMPLOYEE_ID")).agg(
+        F.count("*").alias("direct_reports"))
+    return below.where("all_reports > 0").join(direct, "EMPLOYEE_ID").select(
+        "EMPLOYEE_ID", "direct_reports", "all_reports", F.when(F.col("paid") > 0, F.col("payroll")).alias("payroll"))
+
+
 def salary_band_rates(staff: DataFrame, edges: Sequence[float] = (5000, 10000, 20000), threshold: float = 0.2) -> DataFrame:
     """Employees per right-closed salary band and the percentage with commission above ``threshold``."""
     return bucket_rates(staff, "SALARY", edges, F.col("COMMISSION_PCT") > threshold)
@@ -166,6 +180,10 @@ def run_staff_reporting_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_reporting_depth(_staff(spark, base_dir))
 
 
+def run_manager_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return manager_team_totals(_staff(spark, base_dir))
+
+
 def run_salary_band_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return salary_band_rates(_staff(spark, base_dir))
 
@@ -255,6 +273,15 @@ SELECT start_id AS EMPLOYEE_ID,
        CASE WHEN depth <= (SELECT count(*) FROM staff) THEN top END AS top_id
 FROM ends"""
 
+MANAGER_TEAM_TOTALS_SQL = """
+WITH RECURSIVE links AS (SELECT s.EMPLOYEE_ID AS id, s.MANAGER_ID AS boss FROM staff s
+                         WHERE s.MANAGER_ID <> s.EMPLOYEE_ID AND s.MANAGER_ID IN (SELECT EMPLOYEE_ID FROM staff)),
+below(boss, id) AS (SELECT boss, id FROM links
+                    UNION SELECT l.boss, b.id FROM below b JOIN links l ON l.id = b.boss)
+SELECT b.boss AS EMPLOYEE_ID, count(*) FILTER (WHERE s.MANAGER_ID = b.boss) AS direct_reports, count(*) AS all_reports,
+       CAST(sum(s.SALARY) AS BIGINT) AS payroll
+FROM below b JOIN staff s ON s.EMPLOYEE_ID = b.id WHERE b.id <> b.boss GROUP BY b.boss"""
+
 SALARY_BAND_RATES_SQL = """
 WITH b AS (SELECT CASE WHEN SALARY <= 5000 THEN 0 WHEN SALARY <= 10000 THEN 1 WHEN SALARY <= 20000 THEN 2 ELSE 3 END AS band,
                   COMMISSION_PCT FROM staff WHERE SALARY IS NOT NULL),
