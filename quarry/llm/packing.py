@@ -7,13 +7,15 @@ least room that still holds it. A segment tree over the amounts of room finds th
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,50 +27,46 @@ SEQUENCE = 1024
 END_ID = 0
 #: Pieces packed together: enough to leave nearly no room, few enough for one task.
 GROUP = 100_000
-#: Encoded pieces of text that a task remembers.
-REMEMBERED = 1_000_000
+#: How the byte-level vocabularies cut texts apart before they merge bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: The pre-tokeniser's pattern; what it cuts apart is encoded on its own.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPECIAL = "<|endoftext|>"
 
+def _bytes_of_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a vocabulary file: itself if it is visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-class Encoder:
-    """Encodes texts with a byte-level BPE file of the tokenizers library, remembering words it has met."""
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+@cache
+def encoder(path: str) -> tiktoken.Encoding:
+    """The encoder of a byte-level BPE file of the tokenizers library, once for each Python process.
+
+    Gives the same ids as that library, several times as fast. The ids have to be in the order of the merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    merges = [m if isinstance(m, str) else " ".join(m) for m in saved["model"]["merges"]]
+    vocabulary, byte_of = saved["model"]["vocab"], _bytes_of_letters()
+    special = {t["content"]: t["id"] for t in saved["added_tokens"]}
+    if any(vocabulary[m.replace(" ", "")] != 256 + i for i, m in enumerate(merges)):
+        raise ValueError(f"{path}: ids are not in the order of the merges")
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        if SPECIAL in text:  # a special token's own text is cut out before anything else
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = PIECES.findall(text)
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            new = list({p for p in pieces if p not in known})
-        found = {p: np.array(e.ids, "<u4").tobytes()
-                 for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(known) < REMEMBERED:
-            known.update(found)
-            return b"".join([known[p] for p in pieces])
-        return b"".join([known.get(p) or found[p] for p in pieces])
+def encoded(text: str, path: str) -> np.ndarray:
+    """The ids of a text. A special token's own text becomes that token."""
+    return encoder(path).encode_to_numpy(text, allowed_special="all")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Each document's full windows and what is left of it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = Encoder(path)
     end, width = np.array([END_ID], "<u4").tobytes(), 4 * length
     for batch in batches:
         row, start, size, crc, total, ids = [], [], [], [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            data = encoder.encode(text or "") + end
+            data = encoded(text or "", path).astype("<u4").tobytes() + end
             for at in range(0, len(data), width):
                 piece = data[at:at + width]
                 row.append(i)

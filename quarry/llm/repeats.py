@@ -6,9 +6,9 @@ one and settles those exactly, by grouping equal windows and finding the first p
 the sketch small, a window is counted through its anchor, the smallest hashed run of ``ANCHOR`` words in
 it: equal windows have equal anchors, so an anchor's count is at least the window's.
 
-Windows travel between tasks packed in columns of bytes, bucketed by hash. Each task sends only the
-first place it has seen of a window, so a passage that stands in a third of all documents costs one
-entry per task, not one per document.
+Windows travel between tasks as plain rows, dealt by their hash, so their number follows the text and
+not the number of tasks. Each task sends only the first place it has seen of a window, so a passage that
+stands in a third of all documents costs one row per task, not one per document.
 """
 
 from __future__ import annotations
@@ -29,14 +29,19 @@ from quarry.llm.tables import checkpointed, read
 #: Words in a window, and in the run that stands for it in the sketch.
 WINDOW = 20
 ANCHOR = 8
-#: Counters in each of the sketch's two rows, as a power of two. Too few cost time, never a repeat.
-SKETCH_BITS = 27
+#: Least and greatest number of counters in each of the sketch's two rows, as powers of two. The greatest takes 256 MB
+#: when merged. Too few counters cost time, never a repeat.
+SKETCH_BITS = (16, 30)
+#: Bytes of text for each counter: some seven counters for every anchor.
+COUNTED = 8
 #: The sketch is merged in this many slices.
 SLICES = 64
 #: Bytes of text taken up at a time.
 CHUNK = 4_000_000
 #: Windows a task gathers before it sends their first places on.
 GATHERED = 4_000_000
+#: Rows in a batch that a task sends.
+SENT = 50_000
 
 #: A random value for each byte and an odd base, for the hashes of words.
 _VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -186,8 +191,14 @@ def _merged(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordB
             [np.packbits(counter > 1, bitorder="little").tobytes()], pa.binary())], names=["slice", "cells"])
 
 
-def repeated_counters(texts: DataFrame, bits: int = SKETCH_BITS) -> np.ndarray:
-    """The merged sketch as one bit per counter. Its size depends on ``bits`` alone, 32 MB by default."""
+def fitting_bits(texts: DataFrame) -> int:
+    """The size of the sketch that suits the amount of text, within ``SKETCH_BITS``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((size // COUNTED).bit_length(), SKETCH_BITS[0]), SKETCH_BITS[1])
+
+
+def repeated_counters(texts: DataFrame, bits: int) -> np.ndarray:
+    """The merged sketch as one bit per counter. Its size depends on ``bits`` alone."""
     schema = "slice int, cells binary"
     sparse = texts.select("text").mapInArrow(lambda b: _sketched(b, bits), schema)
     whole = np.zeros((2 << bits) // 8, np.uint8)
@@ -197,64 +208,74 @@ def repeated_counters(texts: DataFrame, bits: int = SKETCH_BITS) -> np.ndarray:
     return whole
 
 
-#: A window on its way to the others like it: 128 bits of hash, then where it starts.
-WINDOW_TYPE = np.dtype([("hash", "<u8"), ("check", "<u8"), ("id", "<i8"), ("text", "<i8"), ("start", "<i4")])
-PLACE_TYPE = np.dtype([("id", "<i8"), ("text", "<i8"), ("start", "<i4")])
+#: A window and where it starts (128 bits of hash tell windows apart).
+WINDOW_TYPE = np.dtype([("hash", "<i8"), ("check", "<i8"), ("id", "<i8"), ("text", "<i8"), ("start", "<i4")])
+#: A stretch of repeated words, from ``start`` up to ``stop``.
+STRETCH_TYPE = np.dtype([("id", "<i8"), ("text", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+#: Rows on their way to others of the same hash: windows, whose ``stop`` is 0, and stretches that are settled already.
+SENT_SCHEMA = "hash long, check long, id long, text long, start int, stop int"
+STRETCH_SCHEMA = "id long, text long, start int, stop int"
 
 
-def _packed(rows: np.ndarray) -> bytes:
-    """Column by column, which compresses well as windows of one text follow each other."""
-    return b"".join(np.ascontiguousarray(rows[name]).tobytes() for name in rows.dtype.names)
+def _batches(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(rows), SENT):
+        part = rows[at:at + SENT]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(part[n])) for n in rows.dtype.names], names=rows.dtype.names)
 
 
-def _unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
-    rows, at = np.empty(len(data) // kind.itemsize, kind), 0
+def _rows(batch: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
+    rows = np.empty(batch.num_rows, kind)
     for name in kind.names:
-        rows[name] = np.frombuffer(data, kind[name], len(rows), at)
-        at += len(rows) * kind[name].itemsize
+        rows[name] = batch.column(name).to_numpy()
     return rows
 
 
-def _bucketed(rows: np.ndarray, buckets: int, later: int) -> pa.RecordBatch:
-    """``rows`` in packs, one per bucket: windows (``later`` = 0) by their hash, places of repeats by their text."""
-    by = _mixed((rows["id"] ^ rows["text"]).astype(np.uint64)) if later else rows["hash"]
-    bucket = (by % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    rows, cuts = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-    packs = [(i, _packed(rows[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([p[0] for p in packs], pa.int32()), pa.array([later] * len(packs), pa.int32()),
-         pa.array([p[1] for p in packs], pa.binary())], names=["bucket", "later", "pack"])
+def _changes(rows: np.ndarray, *names: str) -> np.ndarray:
+    """Which rows differ from the one before in any of ``names``; the first always does."""
+    return np.r_[True, np.logical_or.reduce([rows[n][1:] != rows[n][:-1] for n in names])][:len(rows)]
 
 
 def _split_first(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each window, and all its later ones. A place that occurs twice counts once."""
-    rows = rows[np.lexsort((rows["start"], rows["text"], rows["id"], rows["check"], rows["hash"]))]
-
-    def as_before(*names: str) -> np.ndarray:
-        return np.logical_and.reduce([rows[n][1:] == rows[n][:-1] for n in names])
-
-    rows = rows[np.r_[True, ~as_before(*rows.dtype.names)]]
-    later = np.r_[False, as_before("hash", "check")]
-    return rows[~later], rows[later]
-
-
-def _places(rows: np.ndarray) -> np.ndarray:
-    places = np.empty(len(rows), PLACE_TYPE)
-    for name in PLACE_TYPE.names:
-        places[name] = rows[name]
-    return places[np.lexsort((places["start"], places["text"], places["id"]))]
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Windows that may be repeated. Repeats within the task are settled at once (``later`` = 1)."""
+    """Of sorted windows, the first place of each, and all places after it. A place that occurs twice counts once."""
+    opens = _changes(rows, "hash", "check")
+    first = rows[np.flatnonzero(opens)[np.cumsum(opens) - 1]] if len(rows) else rows
+    return rows[opens], rows[np.logical_or.reduce([rows[n] != first[n] for n in ("id", "text", "start")])]
+
+
+def _stretches(rows: np.ndarray) -> np.ndarray:
+    """The words that windows cover."""
+    out = np.empty(len(rows), STRETCH_TYPE)
+    for name in ("id", "text", "start"):
+        out[name] = rows[name]
+    out["stop"] = out["start"] + WINDOW
+    return _united(out[np.lexsort((out["start"], out["text"], out["id"]))])
+
+
+def _united(rows: np.ndarray) -> np.ndarray:
+    """Stretches sorted by text and start, with those that touch made one."""
+    if not len(rows):
+        return rows
+    text = np.cumsum(_changes(rows, "id", "text"))
+    reach = np.maximum.accumulate((text << 32) + rows["stop"])
+    opens = np.flatnonzero(np.r_[True, (text[1:] << 32) + rows["start"][1:] > reach[:-1]])
+    out = rows[opens]
+    out["stop"] = reach[np.r_[opens[1:], len(rows)] - 1] & 0xFFFFFFFF
+    return out
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch) -> Iterator[pa.RecordBatch]:
+    """Windows that may be repeated. Repeats within the task are settled at once and sent as stretches of words."""
     above = sketch.value
 
     def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        first, later = _split_first(np.concatenate(held))
-        yield _bucketed(first, buckets, 0)
-        if len(later):
-            yield _bucketed(_places(later), buckets, 1)
+        rows = np.concatenate(held)
+        first, later = _split_first(rows[np.lexsort([rows[n] for n in reversed(rows.dtype.names)])])
+        for batch in _batches(first):
+            yield batch.append_column("stop", pa.array(np.zeros(batch.num_rows, np.int32)))
+        for batch in _batches(_stretches(later)):
+            spread = _mixed(batch.column("text").to_numpy().view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(spread), *batch.columns],
+                                             names=["hash", "check", *batch.schema.names])
 
     held, size = [], 0
     for batch in _pieces(batches):
@@ -270,8 +291,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch, buckets: i
         if not maybe.any():
             continue
         rows = np.empty(int(maybe.sum()), WINDOW_TYPE)
-        rows["hash"] = _runs(words, WINDOW, 0x9E3779B97F4A7C15)[inside][maybe]
-        rows["check"] = _runs(words, WINDOW, 0xD6E8FEB86659FD93)[inside][maybe]
+        rows["hash"] = _runs(words, WINDOW, 0x9E3779B97F4A7C15)[inside][maybe].view(np.int64)
+        rows["check"] = _runs(words, WINDOW, 0xD6E8FEB86659FD93)[inside][maybe].view(np.int64)
         rows["id"] = batch.column("id").to_numpy(zero_copy_only=False)[text[maybe]]
         rows["text"] = batch.column("text_key").to_numpy(zero_copy_only=False)[text[maybe]]
         rows["start"] = start[maybe]
@@ -284,47 +305,42 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch, buckets: i
         yield from sent(held)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, bytes]]]]:
-    """The packs of one bucket after the other; rows come sorted by bucket."""
-    bucket, packs = None, []
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the first places that the tasks have seen of each window, sorted; all but the very first are repeats."""
+    first = np.empty(0, WINDOW_TYPE)  # of the last window so far, which may go on in the next batch
     for batch in batches:
-        for b, later, pack in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            if b != bucket and packs:
-                yield bucket, packs
-                packs = []
-            bucket = b
-            packs.append((later, pack))
-    if packs:
-        yield bucket, packs
-
-
-def _settled(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Compares the first places that the tasks have seen of each window; all but the very first are repeats."""
-    for _, packs in _by_bucket(batches):
-        repeats = [_unpacked(pack, PLACE_TYPE) for later, pack in packs if later]
-        windows = [_unpacked(pack, WINDOW_TYPE) for later, pack in packs if not later]
-        if windows:
-            repeats.append(_places(_split_first(np.concatenate(windows))[1]))
-        places = _places(np.concatenate(repeats))
-        if len(places):
-            yield _bucketed(places, buckets, 1)
+        open_yet = batch.column("stop").to_numpy() == 0
+        yield from _batches(_rows(batch, STRETCH_TYPE)[~open_yet])
+        rows = np.concatenate([first, _rows(batch, WINDOW_TYPE)[open_yet]])
+        firsts, later = _split_first(rows)
+        first = firsts[-1:]
+        yield from _batches(_stretches(later))
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text the words to remove, as first and last-plus-one word of each stretch."""
-    for _, packs in _by_bucket(batches):
-        places = _places(np.concatenate([_unpacked(pack, PLACE_TYPE) for _, pack in packs]))
-        ids, texts, starts = places["id"], places["text"], places["start"]
-        new_text = np.r_[True, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1])]
-        opens = np.flatnonzero(new_text | np.r_[True, starts[1:] > starts[:-1] + WINDOW])
-        closes = np.r_[opens[1:], len(starts)] - 1
-        spans = np.stack([starts[opens], starts[closes] + WINDOW], axis=1).astype(np.int32)
-        heads = np.flatnonzero(new_text)
-        cuts = np.r_[np.searchsorted(opens, heads), len(opens)]
-        flat = pa.array(spans.reshape(-1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[heads]), pa.array(texts[heads]),
-             pa.ListArray.from_arrays(pa.array(cuts * 2, pa.int32()), flat)], names=["id", "text_key", "spans"])
+    """For each text the words to remove, as first and last-plus-one word of each stretch. Rows come sorted by text."""
+    def listed(rows: np.ndarray) -> pa.RecordBatch:
+        rows = _united(rows)
+        heads = np.flatnonzero(_changes(rows, "id", "text"))
+        flat = np.stack([rows["start"], rows["stop"]], axis=1).reshape(-1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows["id"][heads]), pa.array(rows["text"][heads]), pa.ListArray.from_arrays(
+                pa.array(np.r_[heads, len(rows)] * 2, pa.int32()), pa.array(flat))], names=["id", "text_key", "spans"])
+
+    held = []
+    for batch in batches:
+        rows = _rows(batch, STRETCH_TYPE)
+        heads = np.flatnonzero(_changes(rows, "id", "text"))
+        if held and (rows["id"][:1] != held[-1]["id"][-1:] or rows["text"][:1] != held[-1]["text"][-1:]).any():
+            yield listed(np.concatenate(held))
+            held = []
+        if len(heads) > 1:  # all texts but the last are complete
+            yield listed(np.concatenate([*held, rows[:heads[-1]]]))
+            held, rows = [], rows[heads[-1]:]
+        if len(rows):
+            held.append(rows)
+    if held:
+        yield listed(np.concatenate(held))
 
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -355,29 +371,24 @@ def without_words(text: str | None, spans: list[int] | None) -> str | None:
 
 
 def repeated_spans(frame: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sketch_bits: int = SKETCH_BITS) -> DataFrame:
+                   sketch_bits: int | None = None) -> DataFrame:
     """``frame`` with ``spans``: the stretches of words that a window covers which also starts earlier.
 
     Earlier means in a text with a smaller id, or before it in the same text. ``spans`` lists the first
     word and the one after the last, stretch by stretch; NULL if there are none. NULL ids come last, texts
     of equal ids in the order of their hash; repeated rows (equal id and text) count as one text, which
-    keeps its own words. Texts shorter than a window, empty and NULL texts have no spans. A column named
+    keeps its own words. The sketch grows with the text unless ``sketch_bits`` fixes its size. Texts shorter than a window, empty and NULL texts have no spans. A column named
     ``spans`` is replaced.
     """
     spark = frame.sparkSession
     number = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     texts = frame.select(number.alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * parts
-    sketch = spark.sparkContext.broadcast(repeated_counters(texts, sketch_bits))
-    schema = "bucket int, later int, pack binary"
-
-    def dealt(packs: DataFrame) -> DataFrame:
-        return packs.repartition(parts, "bucket").sortWithinPartitions("bucket")
-
-    windows = texts.mapInArrow(lambda b: _candidates(b, sketch_bits, sketch, buckets), schema)
-    repeats = dealt(windows).mapInArrow(lambda b: _settled(b, buckets), schema)
-    found = checkpointed(dealt(repeats).mapInArrow(_spans, "id long, text_key long, spans array<int>")).alias("found")
+    bits = sketch_bits or fitting_bits(texts)
+    sketch = spark.sparkContext.broadcast(repeated_counters(texts, bits))
+    windows = texts.mapInArrow(lambda b: _candidates(b, bits, sketch), SENT_SCHEMA).repartition("hash").sortWithinPartitions(
+        "hash", "check", "id", "text", "start")
+    repeats = windows.mapInArrow(_settled, STRETCH_SCHEMA).repartition("id", "text").sortWithinPartitions("id", "text", "start")
+    found = checkpointed(repeats.mapInArrow(_spans, "id long, text_key long, spans array<int>")).alias("found")
     rows = frame.drop("spans").alias("rows")
     same = (F.coalesce(F.col(f"rows.{id_col}").cast("long"), F.lit((1 << 63) - 1)) == F.col("found.id")) & (
         F.xxhash64(f"rows.{text_col}") == F.col("found.text_key"))

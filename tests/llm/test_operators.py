@@ -161,6 +161,19 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert len({r.doc_id for r in kept}) == len(kept)
 
 
+def test_encoder_agrees_with_the_tokenizer():
+    """Made-up texts with odd white space, accents, digits, contractions and the special token's text."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = random.Random(8)
+    bits = [" ", "  ", "\n", " \n", "\t", "\r\n", "\xa0", "\u2003", "\x1c", "\x85", "it's", "I'LL", "é", "e\u0301", "12", "3.5", "!?", "a", "The", "𝄞", "_", "''"]
+    texts = ["", " ", "  ", " a", "a ", "\n", "a <|endoftext|> b", *["".join(rng.choices(bits, k=30)) for _ in range(400)]]
+    tokenizer = Tokenizer.from_file(path)
+    for text in texts:
+        assert packing.encoded(text, path).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.packed(packing.token_pieces(docs, path, ["doc_id"], length=64, with_ids=True), 64)
