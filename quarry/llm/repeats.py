@@ -236,10 +236,10 @@ def _changes(rows: np.ndarray, *names: str) -> np.ndarray:
 
 
 def _split_first(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of sorted windows, the first place of each, and all places after it. A place that occurs twice counts once."""
+    """Which of sorted windows are the first place of theirs, and which are later places. A place counts once."""
     opens = _changes(rows, "hash", "check")
     first = rows[np.flatnonzero(opens)[np.cumsum(opens) - 1]] if len(rows) else rows
-    return rows[opens], rows[np.logical_or.reduce([rows[n] != first[n] for n in ("id", "text", "start")])]
+    return opens, np.logical_or.reduce([rows[n] != first[n] for n in ("id", "text", "start")])
 
 
 def _stretches(rows: np.ndarray) -> np.ndarray:
@@ -269,10 +269,12 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: int, sketch) -> Iterato
 
     def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(held)
-        first, later = _split_first(rows[np.lexsort([rows[n] for n in reversed(rows.dtype.names)])])
-        for batch in _batches(first):
+        order = np.lexsort([rows[n] for n in reversed(rows.dtype.names)])
+        first, later = _split_first(rows[order])
+        # In the order of the texts, so that neighbouring rows compress well.
+        for batch in _batches(rows[np.sort(order[first])]):
             yield batch.append_column("stop", pa.array(np.zeros(batch.num_rows, np.int32)))
-        for batch in _batches(_stretches(later)):
+        for batch in _batches(_stretches(rows[order[later]])):
             spread = _mixed(batch.column("text").to_numpy().view(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(spread), *batch.columns],
                                              names=["hash", "check", *batch.schema.names])
@@ -312,9 +314,9 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_yet = batch.column("stop").to_numpy() == 0
         yield from _batches(_rows(batch, STRETCH_TYPE)[~open_yet])
         rows = np.concatenate([first, _rows(batch, WINDOW_TYPE)[open_yet]])
-        firsts, later = _split_first(rows)
-        first = firsts[-1:]
-        yield from _batches(_stretches(later))
+        opens, later = _split_first(rows)
+        first = rows[opens][-1:]
+        yield from _batches(_stretches(rows[later]))
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
