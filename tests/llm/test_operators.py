@@ -129,6 +129,16 @@ def test_short_questions_are_found_wherever_they_start(spark):
     assert _leaks(spark, texts, items) == {(i, i // 5): 1.0 for i in range(15)}
 
 
+@pytest.mark.parametrize("largest", [contamination.BROADCAST_CHARACTERS, 0])
+def test_a_changed_question_is_found_whatever_else_is_in_the_benchmark(spark, monkeypatch, largest):
+    monkeypatch.setattr(contamination, "BROADCAST_CHARACTERS", largest)
+    item = _text(30, 12).split()
+    texts = [f"{_text(8, 20 + k)} {' '.join([*item[:6], 'other', *item[7:]])} {_text(9, 9)}" for k in range(10)]
+    alone = _leaks(spark, texts, [" ".join(item)])
+    assert alone == {(i, 0): 11 / 12 for i in range(10)}
+    assert _leaks(spark, texts, [" ".join(item), "who built the old harbour"]) == alone
+
+
 def test_words_within_two_errors_share_a_codeword():
     rng = np.random.default_rng(0)
     words = rng.integers(0, 1 << golay.LENGTH, 500)
