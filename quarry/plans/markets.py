@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.core import exact_mean
+from quarry.functions.core import exact_mean, utc_date
 from quarry.operators.aggregates import numeric_profile
 from quarry.sources.tables import read_table
 
@@ -41,6 +41,25 @@ def weighted_quote_leaders(quotes: DataFrame, year: int = 2025, weights: Sequenc
     return means.withColumn("score", score.cast("double")).where(F.col("score") > limit)
 
 
+def monthly_price_bars(quotes: DataFrame) -> DataFrame:
+    """Per ticker and month: first open, highest high, lowest low, last close and traded volume.
+
+    Repeated rows of a day are merged first, each price to its greatest value and the low to its smallest. Days without
+    a price are passed over when looking for the first open and the last close.
+    """
+    def known(price: str) -> Column:
+        return F.when(~F.isnan(price), F.col(price))
+
+    day = utc_date("Date").alias("day")
+    days = quotes.groupBy("Name", day).agg(
+        F.max(known("Open")).alias("open"), F.max(known("High")).alias("high"), F.min(known("Low")).alias("low"),
+        F.max(known("Close")).alias("close"), F.max("Volume").alias("volume"))
+    return days.groupBy("Name", F.trunc("day", "month").alias("month")).agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("day"))).alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", F.when(F.col("close").isNotNull(), F.col("day"))).alias("close"),
+        F.sum("volume").alias("volume"))
+
+
 def falling_days(quotes: DataFrame) -> DataFrame:
     """Trading days on which a ticker opened above its close; NULL prices never qualify."""
     return quotes.where(F.col("Open") > F.col("Close"))
@@ -63,6 +82,10 @@ def run_profile_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_quotes(read_table(spark, base_dir, "quotes"))
 
 
+def run_monthly_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_price_bars(read_table(spark, base_dir, "quotes"))
+
+
 def run_weighted_quote_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_quote_leaders(read_table(spark, base_dir, "quotes"))
 
@@ -86,3 +109,11 @@ WITH m AS (
   FROM quotes WHERE year(Date AT TIME ZONE 'UTC') = 2025 GROUP BY Name)
 SELECT *, (1 * avg_open + 2 * avg_close + 1 * avg_high) / 4 AS score FROM m
 WHERE (1 * avg_open + 2 * avg_close + 1 * avg_high) / 4 > 70"""
+
+MONTHLY_PRICE_BARS_SQL = """
+WITH q AS (SELECT Name, CAST("Date" AS DATE) AS day, nullif(Open, 'nan') AS o, nullif(High, 'nan') AS h, nullif(Low, 'nan') AS l,
+                  nullif("Close", 'nan') AS c, Volume AS v FROM quotes),
+d AS (SELECT Name, day, max(o) AS o, max(h) AS h, min(l) AS l, max(c) AS c, max(v) AS v FROM q GROUP BY ALL)
+SELECT Name, CAST(date_trunc('month', day) AS DATE) AS month, first(o ORDER BY day) FILTER (WHERE o IS NOT NULL) AS open, max(h) AS high,
+       min(l) AS low, last(c ORDER BY day) FILTER (WHERE c IS NOT NULL) AS close, CAST(sum(v) AS BIGINT) AS volume
+FROM d GROUP BY ALL"""

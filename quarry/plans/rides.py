@@ -100,6 +100,17 @@ def route_rides_by_calendar(rides: DataFrame, zone: str = "UTC", window_start_ho
     )
 
 
+def night_ride_totals(rides: DataFrame, begins: int = 22, ends: int = 6) -> DataFrame:
+    """Rides per night and rider type; a night runs from one hour to another of the next day (UTC).
+
+    A ride after midnight belongs to the night that began the day before. Rows of one ride id are copies.
+    """
+    start = wall_clock(F.col("started_at"), "UTC")
+    night = F.when(F.hour(start) >= begins, F.to_date(start)).when(F.hour(start) < ends, F.date_sub(F.to_date(start), 1))
+    return rides.select(night.alias("night"), "member_casual", "ride_id").where("night IS NOT NULL").distinct().groupBy(
+        "night", "member_casual").agg(F.count("*").alias("rides"))
+
+
 def export_rides(rides: DataFrame, root: str) -> dict[str, str]:
     """Writes the rides as CSV with a header, JSON Lines, text of ride ids, Avro and Parquet.
 
@@ -141,6 +152,10 @@ def run_label_ride_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_ride_stations(_rides(spark, base_dir))
 
 
+def run_night_ride_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return night_ride_totals(read_table(spark, base_dir, "rides"))
+
+
 def run_route_rides_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_rides_by_calendar(_rides(spark, base_dir))
 
@@ -186,3 +201,7 @@ SELECT start_station_id, end_station_id, COUNT(*) AS rides,
        CAST(round(CAST(CAST(SUM(CAST(us AS DECIMAL(38,0))) AS DOUBLE) / COUNT(us) / 60000000.0 AS DECIMAL(38,10)), 2)
             AS DOUBLE) AS avg_duration
 FROM d GROUP BY start_station_id, end_station_id"""
+
+NIGHT_RIDE_TOTALS_SQL = """
+WITH n AS (SELECT DISTINCT ride_id, member_casual, CAST(started_at - INTERVAL 6 HOUR AS DATE) AS night, hour(started_at) AS h FROM rides)
+SELECT night, member_casual, count(*) AS rides FROM n WHERE h >= 22 OR h < 6 GROUP BY ALL"""

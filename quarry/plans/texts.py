@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import concat_by
+from quarry.session import job_dir
+from quarry.sources import files
 from quarry.sources.tables import read_table
 
 # A word: a maximal run of ASCII letters and apostrophes.
@@ -13,6 +15,8 @@ WORD_PATTERN = "[A-Za-z']+"
 # A comment: three single quotes, at least one character, three single quotes (greedy, across lines).
 COMMENT_PATTERN = "(?s)'''.+'''"
 COMMENT_FALLBACK_CHARS = 10
+# Every character that Unicode calls white space, and the four separators U+001C to U+001F.
+WHITE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def words(text_col: str = "text"):
@@ -26,6 +30,18 @@ def word_count(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_document_frequency(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Words as they stand between white space, with their occurrences and the number of documents that hold them.
+
+    A document sends each of its words once more for itself, so both numbers come from one aggregation and no
+    document is ever grouped.
+    """
+    pieces = documents.select(F.filter(F.split(F.col(text_col), WHITE_SPACE), lambda w: w != "").alias("words"))
+    counted = F.concat(F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("count"), F.lit(0).alias("documents"))),
+                       F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("count"), F.lit(1).alias("documents"))))
+    return pieces.select(F.inline(counted)).groupBy("word").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+
+
 def word_total(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Total number of words over all documents (one row), without exploding the words."""
     return documents.agg(F.coalesce(F.sum(F.size(words(text_col))), F.lit(0)).cast("bigint").alias("words"))
@@ -64,6 +80,26 @@ def extract_comments(files: DataFrame, name_col: str = "doc_id", text_col: str =
     return files.select(F.col(name_col), comment.alias("comment"))
 
 
+def list_file_comments(files: DataFrame, name_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every triple-quoted comment of each file, quotes included, numbered from 1 in the order of the file.
+
+    A file without a comment gives its first characters at position 0. Lines are glued as in ``extract_comments``.
+    """
+    glued = files.select(name_col, F.regexp_replace(F.col(text_col), "\r?\n", "").alias("glued"))
+    comments = F.regexp_extract_all("glued", F.lit("(?s)'''.*?'''"), F.lit(0))
+    numbered = F.transform(comments, lambda c, i: F.struct((i + 1).alias("position"), c.alias("comment")))
+    start = F.array(F.struct(F.lit(0).alias("position"), F.substring("glued", 1, COMMENT_FALLBACK_CHARS).alias("comment")))
+    return glued.select(name_col, F.explode(F.when(F.size(comments) > 0, numbered).otherwise(start)).alias("found")).select(
+        name_col, "found.*")
+
+
+def store_file_comments(files_with_text: DataFrame, path: str) -> DataFrame:
+    """Writes the comments of all files to text files, one JSON object per line, and returns them read back."""
+    found = list_file_comments(files_with_text)
+    files.write_json(found, path)
+    return found.sparkSession.read.schema(found.schema).json(path)
+
+
 def conversation_transcripts(conversations: DataFrame) -> DataFrame:
     """Each conversation's turns joined by line feeds in turn order (then role, then text)."""
     out = concat_by(conversations, "conv_id", "text", ["turn", "role", "text"], "\n", out_col="transcript")
@@ -78,6 +114,16 @@ def run_word_count_lowercase(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_lowercase(read_table(spark, base_dir, "documents"))
 
 
+def run_word_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the counts as text files, tab between word and numbers, and returns them read back."""
+    path = f"{job_dir(spark, 'word_frequency')}/text"
+    counts = word_document_frequency(read_table(spark, base_dir, "documents"))
+    files.write_text(counts.select(F.concat_ws("\t", "word", "count", "documents").alias("value")), path)
+    fields = F.split("value", "\t")
+    return spark.read.text(path).select(fields[0].alias("word"), fields[1].cast("bigint").alias("count"),
+                                        fields[2].cast("bigint").alias("documents"))
+
+
 def run_word_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_total(read_table(spark, base_dir, "documents"))
 
@@ -97,6 +143,11 @@ SELECT word, COUNT(*) AS count
 FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z'']+')) AS word FROM documents)
 GROUP BY word"""
 
+WORD_DOCUMENT_FREQUENCY_SQL = r"""
+WITH w AS (SELECT doc_id, unnest(regexp_split_to_array(text, '[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS word
+           FROM documents)
+SELECT word, count(*) AS count, count(DISTINCT doc_id) AS documents FROM w WHERE word <> '' GROUP BY word"""
+
 WORD_TOTAL_SQL = """
 SELECT CAST(coalesce(SUM(len(regexp_extract_all(text, '[A-Za-z'']+'))), 0) AS BIGINT) AS words FROM documents"""
 

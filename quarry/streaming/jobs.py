@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.core import parse_iso_instant, strict_double
+from quarry.functions.core import parse_iso_instant, strict_double, strict_long
 from quarry.plans import markets, payments
 from quarry.plans.texts import space_tokens
 from quarry.session import job_dir
@@ -97,10 +97,44 @@ def parsed_average_stream(lines: DataFrame, text_col: str = "value") -> DataFram
     Lines whose score is not a decimal number do not count; a region with no other lines has the mean NULL.
     """
     parts = F.split(F.col(text_col), " ", -1)
-    parsed = lines.select(F.get(parts, 1).alias("region"), strict_double(F.get(parts, 2)).alias("score"))
+    score = F.get(parts, 2)
+    # A tab doesn't part fields, so one beside a number is part of the field, which then is no number.
+    parsed = lines.select(F.get(parts, 1).alias("region"), F.when(~score.rlike(r"\s"), strict_double(score)).alias("score"))
     return parsed.groupBy("region").agg(F.avg("score").alias("avg_score"))
 
 
+def basket_sessions_stream(events: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """Visits: each user's events that lie at most ``gap`` apart, with their first and last instant, events and checkouts.
+
+    The state keeps all visits, so an event can join two of them however late it comes.
+    """
+    parsed = events.select("user", F.lower("event").alias("event"), parse_iso_instant("event_timestamp").alias("instant"))
+    # A session window ends before an event that comes a full gap later, so it gets a microsecond more.
+    visit = F.session_window("instant", f"{gap} 1 microsecond")
+    return parsed.where("instant IS NOT NULL").groupBy("user", visit).agg(
+        F.min("instant").alias("visit_start"), F.max("instant").alias("visit_end"), F.count("*").alias("events"),
+        F.count_if(F.col("event") == "checkout").alias("checkouts")).drop("session_window")
+
+
+def matched_notices_stream(paid: DataFrame, notices: DataFrame, days: int = 30, lateness: str | None = None) -> DataFrame:
+    """Payments and notices of one pay id whose dates lie at most ``days`` apart, whichever arrives first.
+
+    Both sides wait in the state for partners. With no ``lateness`` they wait for ever and no pair is ever missed; with
+    one, such as ``"60 days"``, rows that can't find a partner in time any more are dropped, which bounds the state.
+    """
+    left = paid.select("pay_id", F.try_to_timestamp("created", F.lit("yyyy-MM-dd")).alias("paid_at")).where(
+        "pay_id IS NOT NULL AND paid_at IS NOT NULL")
+    right = notices.select(strict_long("pay_id").alias("notice_id"), parse_iso_instant("created").alias("notice_time"),
+                           F.upper("status").alias("notice_status")).where("notice_id IS NOT NULL AND notice_time IS NOT NULL")
+    if lateness:
+        left, right = left.withWatermark("paid_at", lateness), right.withWatermark("notice_time", lateness)
+    near = F.expr(f"notice_time >= paid_at - INTERVAL {days} DAYS AND notice_time < paid_at + INTERVAL {days + 1} DAYS")
+    pairs = left.join(right, (F.col("pay_id") == F.col("notice_id")) & near)
+    payment_date = F.to_date("paid_at")
+    return pairs.select("pay_id", payment_date.alias("payment_date"), "notice_time", "notice_status",
+                        F.date_diff(F.to_date("notice_time"), payment_date).alias("days"))
+
+
 def error_token_stream(lines: DataFrame, needle: str = "ERROR", text_col: str = "value") -> DataFrame:
     """Per micro-batch rows of tokens containing ``needle`` (counted per batch by the sink)."""
     tokens = lines.select(F.explode(F.split(F.col(text_col), r"\s+", -1)).alias("token"))
@@ -194,6 +228,22 @@ def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str, root: st
                                schema_of("window_start TIMESTAMP, event STRING, events BIGINT"))
 
 
+def run_stream_basket_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "basket_sessions", root)
+    events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10)
+    core.run_complete(basket_sessions_stream(events), out, cp)
+    return core.latest_complete(spark, out, schema_of(
+        "user STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, events BIGINT, checkouts BIGINT"))
+
+
+def run_stream_match_notices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each pair is appended once, in the batch in which its second half arrives."""
+    out, cp = _dirs(spark, "matched_notices", root)
+    paid = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_files=10)
+    core.run_append(matched_notices_stream(paid, notice_stream(spark, base_dir)), out, cp)
+    return spark.read.parquet(out)
+
+
 def notice_stream(spark: SparkSession, folder: str) -> DataFrame:
     return core.file_stream(spark, folder, PAYMENT_NOTICES_SCHEMA, pattern="payment_notices*.parquet", max_files=10)
 
@@ -304,3 +354,17 @@ SELECT status, CAST(SUM(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) / COUNT(amount
 FROM c WHERE amount IS NOT NULL GROUP BY status"""
 
 STREAM_PAYMENTS_WITH_HISTORY_SQL = payments.MERGE_PAYMENT_FEEDS_SQL
+
+STREAM_BASKET_SESSIONS_SQL = """
+WITH e AS (SELECT "user", lower(event) AS event, try_strptime(event_timestamp, '%Y-%m-%dT%H:%M:%S.%gZ') AS t FROM basket_events),
+s AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY "user" ORDER BY t) > INTERVAL 24 HOUR, true) AS opens FROM e WHERE t IS NOT NULL),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY "user" ORDER BY t) AS visit FROM s)
+SELECT "user", min(t) AS visit_start, max(t) AS visit_end, count(*) AS events, count(*) FILTER (WHERE event = 'checkout') AS checkouts
+FROM v GROUP BY "user", visit"""
+
+STREAM_MATCH_NOTICES_SQL = """
+WITH p AS (SELECT pay_id, CAST(try_strptime(created, '%Y-%m-%d') AS DATE) AS payment_date FROM payments),
+n AS (SELECT CASE WHEN regexp_full_match(pay_id, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(pay_id) AS BIGINT) END AS pay_id,
+             try_strptime(created, ['%Y-%m-%dT%H:%M:%S.%gZ', '%Y-%m-%dT%H:%M:%SZ']) AS notice_time, upper(status) AS notice_status FROM payment_notices)
+SELECT p.pay_id, payment_date, notice_time, notice_status, CAST(CAST(notice_time AS DATE) - payment_date AS INTEGER) AS days
+FROM p JOIN n ON n.pay_id = p.pay_id AND abs(CAST(notice_time AS DATE) - payment_date) <= 30"""
