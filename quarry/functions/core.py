@@ -21,8 +21,8 @@ INTEGER_FIELD = r"\s*[+-]?[0-9]+\s*"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
 DECIMAL_FIELD = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*"
 
-# Scale used for exact sums of money and prices: values carry at most six decimals (and stay below 10^32).
-EXACT_SCALE = 6
+# Scale used for exact sums of money and prices: values keep twelve decimals (and sums stay below 10^26).
+EXACT_SCALE = 12
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -130,3 +130,18 @@ def latest_per_group(df: DataFrame, group_col: str, order_col: str, tiebreak: Se
     pick = F.min(F.struct(*[F.col(c) for c in tiebreak], *[F.col(c) for c in others])).alias("__w")
     out = at_best.groupBy(group_col, order_col).agg(pick)
     return out.select(group_col, order_col, *[F.col(f"__w.{c}").alias(c) for c in [*tiebreak, *others]])
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], slice_col: str, order_col: str, value: str, out_col: str) -> DataFrame:
+    """Adds the greatest ``value`` among the rows of the same keys with a strictly smaller integer ``order_col``.
+
+    ``slice_col`` cuts the order into periods, such as months. Each period is handled on its own and takes over one
+    value from those before it, so a key that holds most rows is spread over its periods. Keys must not be null.
+    """
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, slice_col).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*keys, slice_col).agg(F.max(value).alias("__top")).select(
+        *keys, slice_col, F.max("__top").over(before).alias("__carried"))
+    return df.join(carried, [*keys, slice_col], "left").withColumn(
+        out_col, F.coalesce(F.max(value).over(inside), F.col("__carried"))).drop("__carried")

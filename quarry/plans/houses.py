@@ -161,6 +161,34 @@ def unpaid_credential_months(credentials: DataFrame, payments: DataFrame) -> Dat
     return held.join(covered, ["house_id", "year", "month"], "left_anti")
 
 
+def house_statements(credentials: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per house and year: months due, those still owed, those paid twice, and the payments with their sum.
+
+    Rows of one payment, house and year are one payment, which covers every month that any of them flags. Both sides
+    shrink to one row per house and year before they meet, with the months side by side.
+    """
+    key = [F.upper("house_id").alias("house_id"), F.col("year").cast("bigint").alias("year")]
+    flags = [F.max(F.coalesce(F.col(m) == 1, F.lit(False)).cast("int")).alias(m) for m in MONTHS]
+    due = credentials.where("house_id IS NOT NULL AND year IS NOT NULL").groupBy(*key).agg(*flags).select(
+        "house_id", "year", F.array(*MONTHS).alias("due")).where(F.array_contains("due", 1))
+    paid = payments.where("pay_id IS NOT NULL AND house_id IS NOT NULL AND year IS NOT NULL AND upper(status) = 'PAID'").groupBy(
+        "pay_id", *key).agg(*flags, F.max(F.when(~F.isnan("amount"), F.col("amount"))).alias("amount"))
+    covered = paid.groupBy("house_id", "year").agg(
+        F.array(*[F.sum(m) for m in MONTHS]).alias("covered"), F.count("*").alias("payments"), exact_total("amount").alias("amount_paid"))
+
+    def months(rule):
+        return F.filter(F.sequence(F.lit(1), F.lit(12)), rule)
+
+    def at(name, month):
+        return F.coalesce(F.get(name, month - 1), F.lit(0))
+
+    return due.join(covered, ["house_id", "year"], "full").select(
+        "house_id", "year", F.size(months(lambda m: at("due", m) == 1)).alias("months_due"),
+        months(lambda m: (at("due", m) == 1) & (at("covered", m) == 0)).alias("owed"),
+        months(lambda m: at("covered", m) > 1).alias("paid_twice"),
+        F.coalesce("payments", F.lit(0)).alias("payments"), "amount_paid")
+
+
 def credential_month_totals(credentials: DataFrame, initial: Sequence[int] | None = None) -> DataFrame:
     """Per year, the starting vector plus the element-wise sum of the twelve month flags."""
     return column_vector_sum(credentials, ["year"], MONTHS, initial, out_col="month_totals")
@@ -207,6 +235,10 @@ def run_unpaid_credential_months(spark: SparkSession, base_dir: str) -> DataFram
                                     read_table(spark, base_dir, "payments"))
 
 
+def run_house_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return house_statements(read_table(spark, base_dir, "house_credentials"), read_table(spark, base_dir, "payments"))
+
+
 def run_credential_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return credential_month_totals(read_table(spark, base_dir, "house_credentials"))
 
@@ -307,3 +339,17 @@ REFRESH_HOUSE_REGISTER_SQL = """
 SELECT CASE WHEN house_id = 'NULL' THEN NULL ELSE house_id END AS house_id, user_id,
        CASE WHEN street = 'NULL' THEN NULL ELSE street END AS street, ext_num
 FROM houses"""
+
+HOUSE_STATEMENTS_SQL = f"""
+WITH c AS (SELECT upper(house_id) AS house_id, CAST(year AS BIGINT) AS year, {', '.join(f'max(({m} IS NOT DISTINCT FROM 1)::INT) AS {m}' for m in MONTHS)}
+           FROM house_credentials WHERE house_id IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+p AS (SELECT pay_id, upper(house_id) AS house_id, year, {', '.join(f'max(({m} IS NOT DISTINCT FROM 1)::INT) AS {m}' for m in MONTHS)},
+             max(amount) FILTER (WHERE NOT isnan(amount)) AS amount
+      FROM payments WHERE pay_id IS NOT NULL AND house_id IS NOT NULL AND year IS NOT NULL AND upper(status) = 'PAID' GROUP BY 1, 2, 3),
+s AS (SELECT house_id, year, [{', '.join(f'sum({m})' for m in MONTHS)}] AS k, count(*) AS n,
+             CAST(sum(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) AS a FROM p GROUP BY ALL),
+d AS (SELECT house_id, year, [{', '.join(MONTHS)}] AS d FROM c WHERE 1 IN ({', '.join(MONTHS)}))
+SELECT house_id, year, len(list_filter(range(1, 13), lambda m: d[m] = 1))::INT AS months_due,
+       list_filter(range(1, 13), lambda m: d[m] = 1 AND coalesce(k[m], 0) = 0)::INT[] AS owed,
+       list_filter(range(1, 13), lambda m: k[m] > 1)::INT[] AS paid_twice, coalesce(n, 0) AS payments, a AS amount_paid
+FROM d FULL JOIN s USING (house_id, year)"""

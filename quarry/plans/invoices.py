@@ -158,7 +158,7 @@ def monthly_revenue_share(loaded: DataFrame, year: int) -> DataFrame:
 
 def _revenue():
     """Exact revenue: sum of quantity times unit price in fixed point (a decimal)."""
-    line = F.col("quantity").cast("decimal(10,0)") * F.col("unitprice").cast("decimal(38,6)")
+    line = F.col("quantity").cast("decimal(10,0)") * F.col("unitprice").cast("decimal(26,12)")
     return F.sum(line)
 
 

@@ -7,7 +7,7 @@ small derived station list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.core import wall_clock
@@ -16,6 +16,7 @@ from quarry.sources import files
 from quarry.sources.tables import RIDES_SCHEMA, read_table
 
 MICROS_PER_MINUTE = 60_000_000.0
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def duration_micros(started: str = "started_at", ended: str = "ended_at"):
@@ -111,6 +112,32 @@ def night_ride_totals(rides: DataFrame, begins: int = 22, ends: int = 6) -> Data
         "night", "member_casual").agg(F.count("*").alias("rides"))
 
 
+def bikes_in_use(rides: DataFrame) -> DataFrame:
+    """Per UTC day, the greatest number of rides under way at one instant, and the first instant with that number.
+
+    A start adds one and an end takes one away. Changes are summed per instant and then per hour; an hour takes over the
+    number of bikes out at its start, so only one row per hour is ever put in a single order. Every midnight counts as a
+    change of 0, which gives days without a start or an end their row. Rows of one ride id are copies.
+    """
+    trips = rides.where("ended_at > started_at").groupBy("ride_id").agg(
+        F.min(F.struct(F.unix_micros("started_at").alias("starts"), F.unix_micros("ended_at").alias("ends"))).alias("trip")).select("trip.*")
+    changes = trips.select(F.inline(F.array(F.struct(F.col("starts").alias("at"), F.lit(1).alias("change")),
+                                            F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change")))))
+    day = F.lit(24 * MICROS_PER_HOUR)
+    midnights = changes.agg(F.floor(F.min("at") / day).alias("first"), F.floor(F.max("at") / day).alias("last")).select(
+        F.explode(F.transform(F.sequence("first", "last"), lambda n: n * day)).alias("at"), F.lit(0).alias("change"))
+    instants = changes.unionByName(midnights).groupBy("at").agg(F.sum("change").alias("change")).withColumn(
+        "hour", F.floor(F.col("at") / MICROS_PER_HOUR))
+    hours = instants.groupBy("hour").agg(F.sum("change").alias("change"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    out = hours.select("hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("out"))
+    rising = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    counted = instants.join(out, "hour").select("at", (F.col("out") + rising).alias("rides"))
+    peak = F.max(F.struct("rides", (-F.col("at")).alias("back")))
+    return counted.groupBy(F.floor(F.col("at") / day).cast("int").alias("n")).agg(peak.alias("peak")).where("peak.rides > 0").select(
+        F.date_from_unix_date("n").alias("day"), F.col("peak.rides").alias("peak_rides"), F.timestamp_micros(-F.col("peak.back")).alias("peak_at"))
+
+
 def export_rides(rides: DataFrame, root: str) -> dict[str, str]:
     """Writes the rides as CSV with a header, JSON Lines, text of ride ids, Avro and Parquet.
 
@@ -156,6 +183,10 @@ def run_night_ride_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return night_ride_totals(read_table(spark, base_dir, "rides"))
 
 
+def run_bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes_in_use(_rides(spark, base_dir))
+
+
 def run_route_rides_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_rides_by_calendar(_rides(spark, base_dir))
 
@@ -205,3 +236,11 @@ FROM d GROUP BY start_station_id, end_station_id"""
 NIGHT_RIDE_TOTALS_SQL = """
 WITH n AS (SELECT DISTINCT ride_id, member_casual, CAST(started_at - INTERVAL 6 HOUR AS DATE) AS night, hour(started_at) AS h FROM rides)
 SELECT night, member_casual, count(*) AS rides FROM n WHERE h >= 22 OR h < 6 GROUP BY ALL"""
+
+BIKES_IN_USE_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, started_at AT TIME ZONE 'UTC' AS a, ended_at AT TIME ZONE 'UTC' AS b FROM rides WHERE ended_at > started_at),
+d AS (SELECT unnest(generate_series(date_trunc('day', min(a)), max(b), INTERVAL 1 DAY)) AS t FROM r),
+c AS (SELECT t, sum(n) AS n FROM (SELECT a AS t, 1 AS n FROM r UNION ALL SELECT b, -1 FROM r UNION ALL SELECT t, 0 FROM d) GROUP BY t),
+u AS (SELECT t, CAST(sum(n) OVER (ORDER BY t) AS BIGINT) AS n FROM c)
+SELECT CAST(t AS DATE) AS day, n AS peak_rides, t AS peak_at FROM u WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY n DESC, t) = 1"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import concat_by
@@ -42,6 +42,25 @@ def word_document_frequency(documents: DataFrame, text_col: str = "text") -> Dat
     return pieces.select(F.inline(counted)).groupBy("word").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
+def document_keywords(documents: DataFrame, keep: int = 10) -> DataFrame:
+    """The words that best set each document apart: often in it, and in few others.
+
+    A word scores its occurrences times the logarithm of how many times rarer than a word of every document it is. Words
+    are runs of letters with their marks, in any case. Ranking drops all but the first ``keep`` words of a document
+    before they are sent on, so very long documents cost no more than short ones there.
+    """
+    texts = documents.where("text IS NOT NULL")
+    found = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
+    counts = found.groupBy("doc_id", F.lower("word").alias("word")).agg(F.count("*").alias("count"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    total = texts.agg(F.count("*").alias("total"))
+    rarity = spread.crossJoin(F.broadcast(total)).where("holders < total").select(
+        "word", F.log(F.col("total") / F.col("holders")).alias("rarity"))
+    scored = counts.join(rarity, "word").withColumn("score", F.round(F.col("count") * F.col("rarity"), 6)).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= keep).select("doc_id", "rank", "word", "count", "score")
+
+
 def word_total(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Total number of words over all documents (one row), without exploding the words."""
     return documents.agg(F.coalesce(F.sum(F.size(words(text_col))), F.lit(0)).cast("bigint").alias("words"))
@@ -114,6 +133,10 @@ def run_word_count_lowercase(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_lowercase(read_table(spark, base_dir, "documents"))
 
 
+def run_document_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return document_keywords(read_table(spark, base_dir, "documents"))
+
+
 def run_word_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the counts as text files, tab between word and numbers, and returns them read back."""
     path = f"{job_dir(spark, 'word_frequency')}/text"
@@ -170,3 +193,11 @@ SELECT conv_id,
        string_agg(text, chr(10) ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS transcript,
        COUNT(*) AS turns
 FROM conversations GROUP BY conv_id"""
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH d AS (SELECT doc_id, text FROM documents WHERE text IS NOT NULL),
+w AS (SELECT doc_id, lower(unnest(regexp_extract_all(text, '[\p{L}\p{M}]+'))) AS word FROM d),
+c AS (SELECT doc_id, word, count(*) AS count, count(*) OVER (PARTITION BY word) AS holders FROM w GROUP BY doc_id, word),
+s AS (SELECT doc_id, word, count, round(count * ln((SELECT count(*) FROM d) / holders), 6) AS score FROM c)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM s WHERE score > 0 QUALIFY rank <= 10"""

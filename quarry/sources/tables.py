@@ -89,6 +89,8 @@ FLIGHTS_SCHEMA = _fields(
     "departure_delay DOUBLE, arrival_delay DOUBLE, distance DOUBLE"
 )
 
+LOG_LINES_SCHEMA = _fields("file_name STRING, line_no BIGINT, value STRING")
+
 DOCUMENTS_SCHEMA = _fields("doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
 
 CONVERSATIONS_SCHEMA = _fields("conv_id BIGINT, turn BIGINT, role STRING, text STRING")
@@ -106,6 +108,7 @@ SCHEMAS = {
     "basket_events": BASKET_EVENTS_SCHEMA,
     "rides": RIDES_SCHEMA,
     "flights": FLIGHTS_SCHEMA,
+    "log_lines": LOG_LINES_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
     "conversations": CONVERSATIONS_SCHEMA,
 }

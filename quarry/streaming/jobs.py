@@ -8,12 +8,17 @@ Running a job again with the same checkpoint processes only new files.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.functions.core import parse_iso_instant, strict_double, strict_long
-from quarry.plans import markets, payments
+from quarry.functions.core import exact_sum, parse_iso_instant, strict_double, strict_long
+from quarry.plans import baskets, markets, payments
 from quarry.plans.texts import space_tokens
 from quarry.session import job_dir
 from quarry.sources.tables import (
@@ -50,7 +55,7 @@ def price_extremes_stream(quotes: DataFrame) -> DataFrame:
 def average_close_stream(quotes: DataFrame) -> DataFrame:
     """Running mean close per ticker, kept as an exact fixed-point sum and a count in the state."""
     agg = quotes.groupBy("Name").agg(
-        F.sum(F.col("Close").cast("decimal(38,6)")).alias("__sum"), F.count("Close").alias("__n")
+        exact_sum("Close").alias("__sum"), F.count("Close").alias("__n")
     )
     return agg.select("Name", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_close"))
 
@@ -86,7 +91,7 @@ def line_amount_by_status_stream(lines: DataFrame) -> DataFrame:
     counted = lines.select(F.get(parts, 3).alias("status"), amount.alias("amount"), F.size(parts).alias("n"))
     counted = counted.where((F.col("n") >= 4) & F.col("amount").isNotNull())
     agg = counted.groupBy("status").agg(
-        F.sum(F.col("amount").cast("decimal(38,6)")).alias("__sum"), F.count("amount").alias("__n")
+        exact_sum("amount").alias("__sum"), F.count("amount").alias("__n")
     )
     return agg.select("status", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_amount"))
 
@@ -103,6 +108,54 @@ def parsed_average_stream(lines: DataFrame, text_col: str = "value") -> DataFram
     return parsed.groupBy("region").agg(F.avg("score").alias("avg_score"))
 
 
+BASKET_CHANGE_SCHEMA = "user string, basket array<struct<fruit_id: bigint, quantity: bigint, added: bigint>>"
+
+
+def open_baskets_stream(events: DataFrame) -> DataFrame:
+    """The open basket of every user for whom a batch changed it, as a list of fruits (empty once all are gone).
+
+    The state of a user is their last checkout and the moves since then, one entry per distinct event. A repeat
+    therefore counts once however late it comes, a late checkout takes away what came before it, and the state never
+    outgrows the moves of one open basket.
+    """
+    moves = events.select(
+        "user", F.lower("event").alias("event"), F.unix_micros(parse_iso_instant("event_timestamp")).alias("at"),
+        F.filter(F.coalesce("fruit_id", F.array().cast("array<bigint>")), lambda f: f.isNotNull()).alias("fruits"),
+        F.md5(F.to_json(F.struct("event", "event_timestamp", "fruit_id", "fruit_name"))).alias("id"))
+    moves = moves.where("at IS NOT NULL AND event IN ('add_to_basket', 'remove_from_basket', 'checkout')")
+    return moves.groupBy("user").applyInPandasWithState(
+        _replay_moves, BASKET_CHANGE_SCHEMA, "paid_at bigint, moves string", "update", GroupStateTimeout.NoTimeout)
+
+
+def _replay_moves(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    paid_at, stored = state.get if state.exists else (None, "{}")
+    moves = json.loads(stored)
+    before = _basket(moves)
+    for batch in batches:
+        for event, at, fruits, move in zip(batch["event"], batch["at"], batch["fruits"], batch["id"]):
+            if event == "checkout":
+                paid_at = int(at) if paid_at is None else max(paid_at, int(at))
+            elif paid_at is None or at > paid_at:
+                moves[move] = [int(at), event == "add_to_basket", [int(f) for f in fruits]]
+    moves = {move: m for move, m in moves.items() if paid_at is None or m[0] > paid_at}
+    state.update((paid_at, json.dumps(moves)))
+    after = _basket(moves)
+    if after != before:
+        yield pd.DataFrame({"user": [key[0]], "basket": [after]})
+
+
+def _basket(moves: dict) -> list[dict]:
+    """Fruits with more pieces put in than taken out, in the order of their ids."""
+    pieces: dict[int, dict] = {}
+    for at, put_in, fruits in moves.values():
+        for fruit in fruits:
+            entry = pieces.setdefault(fruit, {"fruit_id": fruit, "quantity": 0, "added": None})
+            entry["quantity"] += 1 if put_in else -1
+            if put_in:
+                entry["added"] = max(entry["added"] or at, at)
+    return [pieces[fruit] for fruit in sorted(pieces) if pieces[fruit]["quantity"] > 0]
+
+
 def basket_sessions_stream(events: DataFrame, gap: str = "24 hours") -> DataFrame:
     """Visits: each user's events that lie at most ``gap`` apart, with their first and last instant, events and checkouts.
 
@@ -236,6 +289,16 @@ def run_stream_basket_sessions(spark: SparkSession, base_dir: str, root: str | N
         "user STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, events BIGINT, checkouts BIGINT"))
 
 
+def run_stream_open_baskets(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every batch passes on the baskets it changed; the newest basket of each user is the result."""
+    out, cp = _dirs(spark, "open_baskets", root)
+    changed = open_baskets_stream(
+        core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10))
+    core.run_update(changed, out, cp)
+    newest = core.latest_per_key(spark, out, ["user"], changed.schema).select("user", F.inline("basket"))
+    return newest.select("user", "fruit_id", "quantity", F.timestamp_micros("added").alias("last_added"))
+
+
 def run_stream_match_notices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each pair is appended once, in the batch in which its second half arrives."""
     out, cp = _dirs(spark, "matched_notices", root)
@@ -362,6 +425,8 @@ v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY "user" ORDER BY t) AS visit F
 SELECT "user", min(t) AS visit_start, max(t) AS visit_end, count(*) AS events, count(*) FILTER (WHERE event = 'checkout') AS checkouts
 FROM v GROUP BY "user", visit"""
 
+STREAM_OPEN_BASKETS_SQL = baskets.OPEN_BASKETS_SQL
+
 STREAM_MATCH_NOTICES_SQL = """
 WITH p AS (SELECT pay_id, CAST(try_strptime(created, '%Y-%m-%d') AS DATE) AS payment_date FROM payments),
 n AS (SELECT CASE WHEN regexp_full_match(pay_id, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(pay_id) AS BIGINT) END AS pay_id,

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "invoices", "payments", "payment_lines", "payment_notices", "residents", "houses", "house_credentials",
-    "staff", "quotes", "basket_events", "rides", "flights", "documents", "conversations",
+    "staff", "quotes", "log_lines", "basket_events", "rides", "flights", "documents", "conversations",
 ]
 
 
