@@ -49,8 +49,11 @@ def _hints(tokens: str) -> tuple[int, int]:
 
 
 
-#: A comment or declaration, or a tag: its slash, name and attributes.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment or declaration, or a tag: its slash, name, attributes and end.
+_COMMENT, _TAG = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|", r"<(/?)([a-zA-Z][^\s/>]*+)"
+_MARKUP = re.compile(_COMMENT + _TAG + r"""((?:[^>"']|"[^"]*+"|'[^']*+')*+)(>?)""", re.S)
+#: The same without regard to quotes, for what follows a quote that never ends.
+_UNQUOTED = re.compile(_COMMENT + _TAG + r"([^>]*+)(>?)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements whose content is not markup, up to their own end tag.
 _RAW = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
@@ -65,8 +68,13 @@ class Page:
         self.fields = [0]
         self.stack: list[tuple[str, int]] = [("#", 0)]
         self.block = self.unseen = self.links = 0
-        page, at = page or "", 0
-        while found := _MARKUP.search(page, at):
+        page, at, markup = page or "", 0, _MARKUP
+        while found := markup.search(page, at):
+            if found[2] and not found[4]:  # each may happen once, so reading stays linear
+                if markup is _UNQUOTED:
+                    break  # no tag ends from here on: the rest is text
+                markup = _UNQUOTED
+                continue
             if found.start() > at:
                 self._text(page[at:found.start()])
             at = found.end()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.dom import FEATURES, Page
-from quarry.llm.tables import checkpointed, read
+from quarry.llm.tables import checkpointed, read, smallest_hashes
 from quarry.llm.warc import plain_text
 
 #: Stored pages whose text is laid out anew for training, and layouts made of each.
@@ -130,7 +130,7 @@ def learned(pages: DataFrame) -> Forest:
     from pyspark.ml.classification import GBTClassifier  # here, so that tasks don't load it
     from pyspark.ml.functions import array_to_vector
 
-    few = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), F.xxhash64("html")).limit(TRAINING_PAGES)
+    few = smallest_hashes(pages.select("page_id", "html"), "page_id", TRAINING_PAGES)
     known = checkpointed(few.mapInArrow(_examples, "features array<double>, label double").coalesce(2))
     rows = known.select(array_to_vector("features").alias("features"), "label")
     return Forest(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(rows))

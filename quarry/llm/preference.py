@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import checkpointed, read
+from quarry.llm.tables import checkpointed, read, smallest_hashes
 
 #: Labelled texts used for fitting, at most.
 FITTED = 20_000
@@ -108,8 +108,8 @@ def scored(frame: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     the fitting. Repeated rows are scored alike; an empty table gives no rows.
     """
     known = checkpointed(featured(frame, [id_col], text_col))
-    chosen = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label")).join(
-        known, id_col).orderBy(F.xxhash64(id_col), id_col, "_label").limit(FITTED).toPandas()
+    labelled = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label")).join(known, id_col)
+    chosen = smallest_hashes(labelled, id_col, FITTED).toPandas()
     model = fit(chosen[list(FEATURES)].to_numpy(float), chosen["_label"].to_numpy() == 1)
     return known.select(id_col, model.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= CUT_SCORE).cast("int"))

@@ -61,9 +61,11 @@ def measured(frame: DataFrame, text_col: str = "text") -> DataFrame:
     """
     names = ["n_words", "word_chars", "n_symbols", "n_marks", "n_stop_words", "n_lines", "n_dup_lines",
              "n_repeat_words"]
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    split = frame.withColumns({
-        "_words": words_of(F.col(text_col)),
+    # Input columns travel under numbers, so that none can clash with a helper column.
+    numbered = frame.select(*[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(frame.columns)], F.col(text_col).alias("_text"))
+    text = F.coalesce(F.col("_text"), F.lit(""))
+    split = numbered.withColumns({
+        "_words": words_of(F.col("_text")),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE[1:]}")),
     })
     # A window's hash stands for its words; windows of one text only are compared with each other.
@@ -98,7 +100,7 @@ def measured(frame: DataFrame, text_col: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
-    kept = [F.col(f"`{c}`") for c in frame.columns if c not in names]
+    kept = [F.col(f"`{i}`").alias(c) for i, c in enumerate(frame.columns) if c not in names]
     return places.select(*kept, *[measures[c].cast("long").alias(c) for c in names])
 
 

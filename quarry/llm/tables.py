@@ -28,3 +28,15 @@ def words_of(text: Column) -> Column:
     for character in "\t\n\x0b\x0c\r":
         spaced = F.replace(spaced, F.lit(character), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
+
+
+def smallest_hashes(frame: DataFrame, id_col: str, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest hashes of their ids, or all if there are fewer.
+
+    Hashes are spread evenly, so a bound that about twice as many rows pass is known from the number of rows. Only
+    those are sorted, however large the table is. Should very many rows share few ids, fewer than ``most`` may pass.
+    """
+    share = 2 * most / max(frame.count(), 1)
+    place = F.xxhash64(id_col)
+    passed = frame.where(place < int((share - 0.5) * 2**64)) if share < 1 else frame
+    return passed.orderBy(place, *frame.columns).limit(most)

@@ -97,16 +97,17 @@ def judge_urls(frame: DataFrame, rules: tuple, url_col: str = "url", default: st
     after = F.when(F.locate("://", url) > 0, url.substr(F.locate("://", url) + 3, F.length(url))).otherwise("")
     address = F.substring_index(F.substring_index(after, "#", 1), "?", 1)
     site = F.substring_index(address, "/", 1)
-    kept = [F.col(f"`{c}`") for c in frame.columns if c not in made]
+    # Other columns travel under numbers, so that none can clash with a helper column.
+    others = {str(i): c for i, c in enumerate(frame.columns) if c not in made}
     split = frame.select(
-        *kept, F.translate(site, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("host"),
+        *[F.col(f"`{c}`").alias(i) for i, c in others.items()], F.translate(site, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("host"),
         address.substr(F.length(site) + 1, F.length(address)).alias("path"))
     urls = split.select("host", "path").distinct()
     index = _index(urls, _rule_table(frame.sparkSession, rules))
     fitting = _tokens(urls).join(index, "token").where(F.expr("rlike(concat(host, path), pattern)"))
     best = fitting.groupBy("host", "path").agg(F.max(F.struct("site", "weight", "number", "name", "action")).alias("best"))
     return split.join(best, ["host", "path"], "left").select(
-        *[F.col(f"`{c}`") for c in frame.columns if c not in made], "host", "path",
+        *[F.col(f"`{i}`").alias(c) for i, c in others.items()], "host", "path",
         F.when(F.col("best.site"), F.col("best.name")).alias("rule"),
         F.coalesce("best.action", F.lit(default)).alias("verdict"))
 

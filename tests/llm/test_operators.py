@@ -7,11 +7,15 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import contamination, dom, extraction, golay, packing, preference, quality, repeats, shards, simhash, urls, warc
+from quarry.llm.dom import Page
+from quarry.llm.tables import smallest_hashes
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sol", "va") for c in ("", "da", "po", "xi", "ge")]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -241,3 +245,30 @@ def test_head_may_lack_its_end_tag(start):
 
 def test_digest_of_empty_text():
     assert hashlib.sha256(repeats.removed_words(None, None)[2].encode()).hexdigest().startswith("e3b0c442")
+
+
+@pytest.mark.parametrize("page", ["<p>one</p>" + "<a " * 300_000, "<p>one</p>" + "<a '" * 300_001, "<p>one</p>" + "<!" * 300_000,
+                                  "<p>one</p>" + "<" * 1_000_000])
+def test_a_page_of_tags_without_an_end_is_read_in_one_pass(page):
+    began = time.monotonic()
+    tree = Page(page)
+    assert tree.tag[:2] == ["#", "p"] and time.monotonic() - began < 10
+
+
+def test_a_quote_that_never_ends_costs_one_tag_only():
+    assert [tag for tag in Page("<p class='x>one</p><div id=a>two</div>").tag] == ["#", "p", "div"]
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    row = spark.createDataFrame([("so it is", "a", "b", "http://x.com/de/1", "c")], "text string, _words string, _text string, url string, best string")
+    measured = quality.judged(row).first()
+    assert (measured["_words"], measured["_text"], measured.best, measured.n_words) == ("a", "b", "c", 3)
+    judged = urls.judge_urls(row, urls.SITE_RULES).first()
+    assert (judged["best"], judged["_words"], judged.verdict) == ("c", "a", "block")
+
+
+def test_rows_for_fitting_are_those_with_the_smallest_hashes(spark):
+    ids = spark.range(5000)
+    expected = [r.id for r in ids.orderBy(F.xxhash64("id")).limit(100).collect()]
+    assert [r.id for r in smallest_hashes(ids, "id", 100).collect()] == expected
+    assert smallest_hashes(ids.limit(3), "id", 100).count() == 3 and smallest_hashes(ids.limit(0), "id", 100).count() == 0
