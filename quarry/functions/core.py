@@ -99,10 +99,13 @@ def parse_iso_instant(c: ColumnOrName) -> Column:
 def wall_clock(c: ColumnOrName, zone: str = "UTC") -> Column:
     """Local wall-clock time (TIMESTAMP_NTZ) of an instant in ``zone``.
 
-    Independent of the session time zone, so calendar rules give the same
-    answer on every cluster.
+    Counted from the epoch rather than from the session's own wall clock, which shows one hour twice when summer time
+    ends. Calendar rules so give the same answer on every cluster.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(c).cast("timestamp_ntz"))
+    micros, day = F.unix_micros(_col(c)), F.lit(86_400_000_000)
+    in_utc = F.date_from_unix_date(F.floor(micros / day).cast("int")).cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(F.pmod(micros, day) / 1_000_000).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def utc_date(c: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.core import MISSING_TOKENS, exact_total, recode, sentinel_to_null
@@ -142,22 +142,28 @@ def resident_payment_totals(payments: DataFrame, houses: DataFrame) -> DataFrame
     )
 
 
-def month_flags(df: DataFrame, year_col: str = "year") -> DataFrame:
-    """One row per (upper-cased house, year, month) whose flag is 1; NULL flags count as 0."""
-    stacked = df.select(
-        F.upper("house_id").alias("house_id"), F.col(year_col).cast("int").alias("year"),
-        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("month"), F.col(m).alias("flag")) for i, m in enumerate(MONTHS)])),
-    )
-    return stacked.where(F.col("flag") == 1).select("house_id", "year", "month")
+def any_flag() -> list[Column]:
+    """For every month, 1 if any row of a group flags it with 1, else 0; NULL flags count as 0."""
+    return [F.max(F.coalesce(F.col(m) == 1, F.lit(False)).cast("int")).alias(m) for m in MONTHS]
+
+
+def flagged_months(df: DataFrame) -> DataFrame:
+    """Each (upper-cased house, year, month) that some row flags with 1, once.
+
+    Rows shrink to one per house and year before their months are unfolded.
+    """
+    yearly = df.groupBy(F.upper("house_id").alias("house_id"), F.col("year").cast("int").alias("year")).agg(*any_flag())
+    unfolded = F.inline(F.array(*[F.struct(F.lit(i + 1).alias("month"), F.col(m).alias("flag")) for i, m in enumerate(MONTHS)]))
+    return yearly.select("house_id", "year", unfolded).where("flag = 1").select("house_id", "year", "month")
 
 
 def unpaid_credential_months(credentials: DataFrame, payments: DataFrame) -> DataFrame:
     """Credentialed (house, year, month) triples that no paid payment covers."""
-    held = month_flags(credentials.where(F.col("year").isNotNull() & F.col("house_id").isNotNull())).distinct()
+    held = flagged_months(credentials.where(F.col("year").isNotNull() & F.col("house_id").isNotNull()))
     paid = payments.where(
         F.col("pay_id").isNotNull() & F.col("house_id").isNotNull() & (F.upper("status") == "PAID")
     )
-    covered = month_flags(paid).distinct()
+    covered = flagged_months(paid)
     return held.join(covered, ["house_id", "year", "month"], "left_anti")
 
 
@@ -168,11 +174,10 @@ def house_statements(credentials: DataFrame, payments: DataFrame) -> DataFrame:
     shrink to one row per house and year before they meet, with the months side by side.
     """
     key = [F.upper("house_id").alias("house_id"), F.col("year").cast("bigint").alias("year")]
-    flags = [F.max(F.coalesce(F.col(m) == 1, F.lit(False)).cast("int")).alias(m) for m in MONTHS]
-    due = credentials.where("house_id IS NOT NULL AND year IS NOT NULL").groupBy(*key).agg(*flags).select(
+    due = credentials.where("house_id IS NOT NULL AND year IS NOT NULL").groupBy(*key).agg(*any_flag()).select(
         "house_id", "year", F.array(*MONTHS).alias("due")).where(F.array_contains("due", 1))
     paid = payments.where("pay_id IS NOT NULL AND house_id IS NOT NULL AND year IS NOT NULL AND upper(status) = 'PAID'").groupBy(
-        "pay_id", *key).agg(*flags, F.max(F.when(~F.isnan("amount"), F.col("amount"))).alias("amount"))
+        "pay_id", *key).agg(*any_flag(), F.max(F.when(~F.isnan("amount"), F.col("amount"))).alias("amount"))
     covered = paid.groupBy("house_id", "year").agg(
         F.array(*[F.sum(m) for m in MONTHS]).alias("covered"), F.count("*").alias("payments"), exact_total("amount").alias("amount_paid"))
 

@@ -237,15 +237,16 @@ def sample_invoice_lines(raw: DataFrame, fraction: float = 0.1, seed: int = 42)
     return raw.where(drawn < int(fraction * 1_000_000_007))
 
 
-def report_versions(loaded: DataFrame, dataset: str = "daily_gain_report") -> DataFrame:
-    """The catalogue of stored daily report versions: one row per report date."""
-    return loaded.select(F.lit(dataset).alias("dataset"), F.col("invoicedate").alias("version_date")).distinct()
+def report_versions(spark: SparkSession, table: str, dataset: str = "gain_report") -> DataFrame:
+    """The reports that ``table`` holds, one row per report date, taken from the catalog without reading any report."""
+    dates = [(dataset, dt.date.fromisoformat(value)) for value in tables.partition_values(spark, table, "report_date")]
+    return spark.createDataFrame(dates, schema_of("dataset STRING, version_date DATE"))
 
 
-def expired_report_versions(loaded: DataFrame, today: dt.date, max_age_days: int = 90, keep: int = 50) -> DataFrame:
-    """Stored report versions older than ``max_age_days`` and outside the newest ``keep``."""
+def expired_report_versions(spark: SparkSession, table: str, today: dt.date, max_age_days: int = 90, keep: int = 50) -> DataFrame:
+    """Reports stored in ``table`` that are older than ``max_age_days`` and outside the newest ``keep``."""
     cutoff = today - dt.timedelta(days=max_age_days)
-    return tables.expired_versions(report_versions(loaded), "dataset", "version_date", cutoff, keep)
+    return tables.expired_versions(report_versions(spark, table), "dataset", "version_date", cutoff, keep)
 
 
 def pruned_reader(spark: SparkSession, table: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -403,8 +404,13 @@ def run_orphan_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return orphan_invoice_files(spark, table)
 
 
-def run_expired_report_versions(spark: SparkSession, base_dir: str, today: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    return expired_report_versions(load_invoices(_raw(spark, base_dir)), today)
+def run_expired_report_versions(spark: SparkSession, base_dir: str, today: dt.date = dt.date(2026, 1, 1),
+                                table: str | None = None) -> DataFrame:
+    """Stores the weekly gain reports, unless ``table`` already holds reports, and lists those that may be removed."""
+    if table is None:
+        table = _report_table(spark, "gain_reports")
+        run_backfill_gain_reports(spark, base_dir, table=table)
+    return expired_report_versions(spark, table, today)
 
 
 # ----------------------------------------------------------------- the same results as SQL, for checks in DuckDB
@@ -514,8 +520,8 @@ SELECT country, month, lines, cancelled_lines,
          AS cancel_pct
 FROM c"""
 
-EXPIRED_REPORT_VERSIONS_SQL = "WITH " + LOADED_INVOICES_CTE + """,
-versions AS (SELECT DISTINCT 'daily_gain_report' AS dataset, invoicedate AS version_date FROM loaded),
+EXPIRED_REPORT_VERSIONS_SQL = f"""
+WITH versions AS (SELECT DISTINCT 'gain_report' AS dataset, report_date AS version_date FROM ({BACKFILL_GAIN_REPORTS_SQL})),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY dataset ORDER BY version_date DESC) AS INTEGER) AS newest_rank
            FROM versions)
 SELECT dataset, version_date, newest_rank FROM ranked

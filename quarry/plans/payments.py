@@ -15,7 +15,7 @@ from quarry.operators.aggregates import cross_tab
 from quarry.operators.cleaning import parse_strict
 from quarry.operators.relational import union_sources
 from quarry.session import job_dir, unique_name
-from quarry.sources.files import read_delimited, write_delimited
+from quarry.sources.files import read_delimited, write_delimited, write_parquet
 from quarry.sources.tables import MONTHS, PAYMENTS_SCHEMA, read_table
 
 INTEGER_FIELDS = ["pay_id", "order_id", "year", *MONTHS]
@@ -208,12 +208,14 @@ def run_fill_missing_payment_amounts(spark: SparkSession, base_dir: str) -> Data
 
 
 def run_payment_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reports key violations; declares pay_id the row identity of a stored copy only when there are none."""
+    """Stores the report of key violations; only when it is empty, stores the payments with pay_id as their row identity."""
     payments = _payments(spark, base_dir)
-    violations = payment_key_violations(payments)
-    table = unique_name("payments")
-    tables.create_table_as(payments, table, job_dir(spark, "payments"))
-    if violations.limit(1).count() == 0:
+    report = f"{job_dir(spark, 'payment_keys')}/violations"
+    write_parquet(payment_key_violations(payments), report)
+    violations = spark.read.parquet(report)
+    if violations.isEmpty():
+        table = unique_name("payments")
+        tables.create_table_as(payments, table, job_dir(spark, "payments"))
         tables.set_identifier(spark, table, ["pay_id"])
     return violations
 

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.core import exact_mean, exact_total
+from quarry.functions.core import exact_mean, exact_total, wall_clock, weekday_in_zone
 from quarry.plans import houses, logs, rides, sales, texts
 from quarry.sources.tables import BASKET_EVENTS_SCHEMA, HOUSE_CREDENTIALS_SCHEMA, INVOICES_SCHEMA, PAYMENTS_SCHEMA, read_table
 from quarry.streaming import jobs
@@ -145,3 +145,16 @@ def test_a_late_checkout_empties_the_basket_after_a_restart(spark, scratch):
 def test_sums_keep_eight_decimals(spark):
     got = spark.createDataFrame([(0.00000001,), (0.00000003,)], "x double").agg(exact_total("x"), exact_mean("x")).first()
     assert got[0] == pytest.approx(4e-8, rel=1e-9) and got[1] == pytest.approx(2e-8, rel=1e-9)
+
+
+def test_the_hour_that_comes_twice_is_read_right(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2024-11-03: clocks in New York go back from 2:00 to 1:00 at 06:00 UTC.
+        at = spark.createDataFrame([(1730611800,), (1730615400,), (-1,)], "s long").select(F.timestamp_seconds("s").alias("at"))
+        got = at.select(wall_clock("at").cast("string"), wall_clock("at", "Asia/Tokyo").cast("string"), weekday_in_zone("at", "UTC")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [("2024-11-03 05:30:00", "2024-11-03 14:30:00", 6), ("2024-11-03 06:30:00", "2024-11-03 15:30:00", 6),
+                                       ("1969-12-31 23:59:59", "1970-01-01 08:59:59", 2)]
