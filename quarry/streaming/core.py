@@ -38,15 +38,19 @@ log = logging.getLogger(__name__)
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
                 pattern: str | None = None, max_files: int | None = None, recursive: bool = False,
-                options: dict | None = None) -> DataFrame:
+                options: dict | None = None, max_bytes: int | None = None) -> DataFrame:
     """New files of ``folder`` as an unbounded table with a declared schema (never inferred).
 
     ``pattern`` keeps only files or folders of ``folder`` whose names match a glob, so a table may be one
-    file or a folder of part files; ``max_files`` bounds the files per micro-batch.
+    file or a folder of part files; ``max_files`` bounds the files per micro-batch, ``max_bytes`` their size (give
+    one of them). Every batch has a fixed cost for each partition of the state, so stateful jobs bound the size: many
+    small files then make no more batches than a few large ones.
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     for k, v in (options or {}).items():

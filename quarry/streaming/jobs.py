@@ -36,6 +36,8 @@ from quarry.streaming import core
 TEXT_LINES_SCHEMA = schema_of("file_name STRING, line_no BIGINT, value STRING")
 # Files per micro-batch when reading arriving quote files.
 QUOTE_FILES_PER_BATCH = 10
+# Bytes per micro-batch of arriving tables whose results don't depend on the batches, however many files they come in.
+BATCH_BYTES = 1 << 30
 
 
 # ----------------------------------------------------------------- stream transformations
@@ -260,14 +262,14 @@ def run_stream_average_close(spark: SparkSession, base_dir: str, root: str | Non
 
 def run_stream_parsed_average(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "parsed_average", root)
-    lines = core.file_stream(spark, base_dir, TEXT_LINES_SCHEMA, pattern="score_lines*.parquet", max_files=10)
+    lines = core.file_stream(spark, base_dir, TEXT_LINES_SCHEMA, pattern="score_lines*.parquet", max_bytes=BATCH_BYTES)
     core.run_complete(parsed_average_stream(lines), out, cp)
     return core.latest_complete(spark, out, schema_of("region STRING, avg_score DOUBLE"))
 
 
 def run_stream_word_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "word_count_stream", root)
-    docs = core.file_stream(spark, base_dir, DOCUMENTS_SCHEMA, pattern="documents*.parquet", max_files=10)
+    docs = core.file_stream(spark, base_dir, DOCUMENTS_SCHEMA, pattern="documents*.parquet", max_bytes=BATCH_BYTES)
     core.run_complete(word_count_stream(docs), out, cp)
     # Least frequent first; the order is applied once to the final table, not to every batch's state.
     return core.latest_complete(spark, out, schema_of("word STRING, count BIGINT")).orderBy("count")
@@ -275,7 +277,7 @@ def run_stream_word_count(spark: SparkSession, base_dir: str, root: str | None =
 
 def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "hourly_baskets", root)
-    events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10)
+    events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_bytes=BATCH_BYTES)
     core.run_update(hourly_basket_events_stream(events), out, cp)
     return core.latest_per_key(spark, out, ["window_start", "event"],
                                schema_of("window_start TIMESTAMP, event STRING, events BIGINT"))
@@ -283,7 +285,7 @@ def run_stream_hourly_basket_events(spark: SparkSession, base_dir: str, root: st
 
 def run_stream_basket_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "basket_sessions", root)
-    events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10)
+    events = core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_bytes=BATCH_BYTES)
     core.run_complete(basket_sessions_stream(events), out, cp)
     return core.latest_complete(spark, out, schema_of(
         "user STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, events BIGINT, checkouts BIGINT"))
@@ -293,7 +295,7 @@ def run_stream_open_baskets(spark: SparkSession, base_dir: str, root: str | None
     """Every batch passes on the baskets it changed; the newest basket of each user is the result."""
     out, cp = _dirs(spark, "open_baskets", root)
     changed = open_baskets_stream(
-        core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_files=10))
+        core.file_stream(spark, base_dir, BASKET_EVENTS_SCHEMA, pattern="basket_events*.parquet", max_bytes=BATCH_BYTES))
     core.run_update(changed, out, cp)
     newest = core.latest_per_key(spark, out, ["user"], changed.schema).select("user", F.inline("basket"))
     return newest.select("user", "fruit_id", "quantity", F.timestamp_micros("added").alias("last_added"))
@@ -302,13 +304,13 @@ def run_stream_open_baskets(spark: SparkSession, base_dir: str, root: str | None
 def run_stream_match_notices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each pair is appended once, in the batch in which its second half arrives."""
     out, cp = _dirs(spark, "matched_notices", root)
-    paid = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_files=10)
+    paid = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_bytes=BATCH_BYTES)
     core.run_append(matched_notices_stream(paid, notice_stream(spark, base_dir)), out, cp)
     return spark.read.parquet(out)
 
 
 def notice_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return core.file_stream(spark, folder, PAYMENT_NOTICES_SCHEMA, pattern="payment_notices*.parquet", max_files=10)
+    return core.file_stream(spark, folder, PAYMENT_NOTICES_SCHEMA, pattern="payment_notices*.parquet", max_bytes=BATCH_BYTES)
 
 
 def run_stream_notifications(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -331,7 +333,7 @@ def run_stream_dedup_notifications(spark: SparkSession, base_dir: str, root: str
 
 def run_stream_line_amount_by_status(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "line_amounts", root)
-    lines = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_files=10)
+    lines = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_bytes=BATCH_BYTES)
     core.run_complete(line_amount_by_status_stream(lines), out, cp)
     return core.latest_complete(spark, out, schema_of("status STRING, avg_amount DOUBLE"))
 
@@ -339,8 +341,8 @@ def run_stream_line_amount_by_status(spark: SparkSession, base_dir: str, root: s
 def run_stream_payments_with_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Stored history and the live text feed, both read as streams, through one transform into one table."""
     out, cp = _dirs(spark, "payments_with_history", root)
-    history = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_files=10)
-    live = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_files=10)
+    history = core.file_stream(spark, base_dir, PAYMENTS_SCHEMA, pattern="payments*.parquet", max_bytes=BATCH_BYTES)
+    live = core.file_stream(spark, base_dir, PAYMENT_LINES_SCHEMA, pattern="payment_lines*.parquet", max_bytes=BATCH_BYTES)
     core.run_append(payments.merge_payment_feeds(history, live), out, cp)
     return spark.read.parquet(out)
 

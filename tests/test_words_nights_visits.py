@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,20 @@ def test_pairs_are_found_whichever_side_comes_first(spark, scratch):
     assert pairs() == [(1, -30, "LATE "), (2, 30, None)]
 
 
+def test_many_small_files_make_one_batch(spark, scratch):
+    ids = spark.range(0, 12, 1, 12)
+    paid = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("pay_id", "created") else
+            (F.col("id") if f.name == "pay_id" else F.lit("2024-02-01")).alias(f.name) for f in PAYMENTS_SCHEMA]
+    notices = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("pay_id", "created") else
+               (F.col("id").cast("string") if f.name == "pay_id" else F.lit("2024-02-03T00:00:00.000Z")).alias(f.name)
+               for f in PAYMENT_NOTICES_SCHEMA]
+    ids.select(paid).write.parquet(f"{scratch}/payments.parquet")
+    ids.select(notices).write.parquet(f"{scratch}/payment_notices.parquet")
+    found = jobs.run_stream_match_notices(spark, scratch, root=f"{scratch}/job").collect()
+    assert sorted((r.pay_id, r.days) for r in found) == [(i, 2) for i in range(12)]
+    assert [name for name in os.listdir(f"{scratch}/job/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_a_tab_beside_a_number_makes_it_no_score(spark, scratch):
     lines = [("AAA North 7.5\t",), ("AAA North 2.5",), ("AAA South 4\t",)]
     spark.createDataFrame(lines, "value string").write.parquet(f"{scratch}/lines")
