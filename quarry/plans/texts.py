@@ -18,6 +18,12 @@ COMMENT_FALLBACK_CHARS = 10
 # Every character that Unicode calls white space, and the four separators U+001C to U+001F.
 WHITE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
+# A word is common if one document in so many holds it. There are at most so many times the words of a usual document,
+# however large the collection.
+COMMON = 10_000
+# Bytes of text whose words are ranked at a time.
+KEYWORD_BYTES = 32_000_000
+
 
 def words(text_col: str = "text"):
     """The words of a text, in order (an empty list for NULL text)."""
@@ -42,21 +48,39 @@ def word_document_frequency(documents: DataFrame, text_col: str = "text") -> Dat
     return pieces.select(F.inline(counted)).groupBy("word").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
+def _word_counts(texts: DataFrame, size: int) -> DataFrame:
+    """Each document's words, in lower case, with their occurrences in it.
+
+    Texts are dealt by document once and their words counted in place, so no table of words is sent or held.
+    """
+    parts = max(size // KEYWORD_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    whole = texts.repartition(parts, "doc_id").groupBy("doc_id").agg(F.concat_ws(" ", F.collect_list("text")).alias("text"))
+    found = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    ordered = whole.select("doc_id", F.sort_array(F.transform(found, F.lower)).alias("words")).where(F.size("words") > 0)
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
+                      lambda i: (i == 0) | (F.get(F.col("words"), i) != F.get(F.col("words"), i - 1)))
+    counts = F.transform("starts", lambda at, k: F.struct(F.get(F.col("words"), at).alias("word"), (
+        F.coalesce(F.get(F.col("starts"), k + 1), F.size("words")) - at).cast("bigint").alias("count")))
+    return ordered.withColumn("starts", starts).select("doc_id", F.inline(counts))
+
+
 def document_keywords(documents: DataFrame, keep: int = 10) -> DataFrame:
     """The words that best set each document apart: often in it, and in few others.
 
     A word scores its occurrences times the logarithm of how many times rarer than a word of every document it is. Words
-    are runs of letters with their marks, in any case. Ranking drops all but the first ``keep`` words of a document
-    before they are sent on, so very long documents cost no more than short ones there.
+    are runs of letters with their marks, in any case. Most words of a text are common ones, whose rarity every task
+    knows, so a document's best of them are picked where it lies; only rare words are sent to meet their rarity.
     """
-    texts = documents.where("text IS NOT NULL")
-    found = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
-    counts = found.groupBy("doc_id", F.lower("word").alias("word")).agg(F.count("*").alias("count"))
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text")
+    total, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    counts = _word_counts(texts, size)
     spread = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    total = texts.agg(F.count("*").alias("total"))
-    rarity = spread.crossJoin(F.broadcast(total)).where("holders < total").select(
-        "word", F.log(F.col("total") / F.col("holders")).alias("rarity"))
-    scored = counts.join(rarity, "word").withColumn("score", F.round(F.col("count") * F.col("rarity"), 6)).where("score > 0")
+    rarity = spread.select("word", "holders", F.log(F.lit(total) / F.col("holders")).alias("rarity"))
+    is_common = F.col("holders") * COMMON >= total
+    common = F.broadcast(rarity.where(is_common).drop("holders"))
+    rare = rarity.where(~is_common).drop("holders")
+    known = counts.join(common, "word").unionByName(counts.join(common, "word", "left_anti").join(rare, "word"))
+    scored = known.withColumn("score", F.round(F.col("count") * F.col("rarity"), 6)).where("score > 0")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= keep).select("doc_id", "rank", "word", "count", "score")
 

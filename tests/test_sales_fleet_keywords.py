@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,26 @@ def test_keywords_are_frequent_here_and_rare_elsewhere(spark):
                                        (2, 2, "l", 1, 0.287682), (3, 1, "l", 1, 0.287682)]
 
 
+def test_rare_words_and_repeated_ids_keep_their_keywords(spark, monkeypatch):
+    rows = [(1, "a b b c"), (1, "c c d"), (None, "a e"), (None, "e"), (2, "a d Σ ΑΣ ας"), (3, "a"), (4, "... 7")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {}
+    for common in (1, 3, 10_000):  # no word, some words and all words are common
+        monkeypatch.setattr(texts, "COMMON", common)
+        found[common] = sorted((r.doc_id or 0, r.rank, r.word, r["count"], r.score) for r in texts.document_keywords(table).collect())
+    assert found[1] == found[3] == found[10_000]
+    score = [round(count * math.log(7 / holders), 6) for count, holders in ((3, 1), (2, 1), (1, 2), (1, 4))]
+    assert found[1][:6] == [(0, 1, "e", 2, score[1]), (0, 2, "a", 1, score[3]), (1, 1, "c", 3, score[0]), (1, 2, "b", 2, score[1]),
+                            (1, 3, "d", 1, score[2]), (1, 4, "a", 1, score[3])]
+
+
+def test_keywords_are_counted_where_the_text_lies(spark):
+    """Only whole texts are dealt out by document, never a row for each of their words."""
+    table = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    plan = texts.document_keywords(table)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan and not re.search(r"hashpartitioning\(doc_id#\d+L?, \S*word", plan)
+
+
 def test_a_late_checkout_empties_the_basket_after_a_restart(spark, scratch):
     def event(kind, hour, fruits, name="apple"):
         return {"user": "u", "event": kind, "event_timestamp": f"2024-01-01T{hour:02}:00:00.000Z", "fruit_id": fruits, "fruit_name": [name]}
