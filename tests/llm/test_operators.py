@@ -114,6 +114,15 @@ def _leaks(spark, texts, items):
     return {(r.doc_id, r.item_id): r.share for r in found.collect()}
 
 
+def test_a_question_under_many_ids_is_looked_for_once(spark, monkeypatch):
+    looked_for, windows = [], contamination._item_windows
+    monkeypatch.setattr(contamination, "_item_windows", lambda items: looked_for.append(items.count()) or windows(items))
+    item = "the old harbour sold a very small boat to the tall man from the north"
+    other = "seven green birds sat on that long wall and sang until the rain came"
+    assert _leaks(spark, [f"{_text(8, 30)} {item}", other], [item, other, item, item]) == {(0, 0): 1.0, (0, 2): 1.0, (0, 3): 1.0, (1, 1): 1.0}
+    assert looked_for == [2]
+
+
 def test_questions_are_found_in_any_case(spark):
     item = "Anna drove 40 km to the old harbour and then Anna paid 12 dollars for a very small boat"
     texts = [f"{_text(8, 30 + k)} {copy} {_text(9, 9)}" for k in range(5) for copy in (item.upper(), item.lower())]
