stream_open_baskets: each event reaches Python as one text

Symptom: Keeping baskets up to date live spends most of its time in Python, about 2 ms for a user with a handful of events.
Evidence: A profile of the Python workers shows pandas building and joining one column after another for every user; the replay of the moves itself is a small part. 0.01 GB, CPU seconds per GB: Python 4948, JVM 592, GC 21; 23 MB shuffled.
Fix: An event's id, kind, time and fruits travel as one JSON text instead of four columns, so each user costs two column conversions instead of five. The stored state keeps its form, so running streams go on from their checkpoints.
Effect: at 1 GB of input CPU 992 -> 643 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4512 -> 2831 s, shuffle 1.36 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 969 -> 780 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -118,14 +118,16 @@ def open_baskets_stream(events: DataFrame) -> DataFrame:
 
     The state of a user is their last checkout and the moves since then, one entry per distinct event. A repeat
     therefore counts once however late it comes, a late checkout takes away what came before it, and the state never
-    outgrows the moves of one open basket.
+    outgrows the moves of one open basket. An event travels as one text: Spark converts every column anew for every
+    user, which takes longer than replaying a user's few moves.
     """
     moves = events.select(
         "user", F.lower("event").alias("event"), F.unix_micros(parse_iso_instant("event_timestamp")).alias("at"),
         F.filter(F.coalesce("fruit_id", F.array().cast("array<bigint>")), lambda f: f.isNotNull()).alias("fruits"),
         F.md5(F.to_json(F.struct("event", "event_timestamp", "fruit_id", "fruit_name"))).alias("id"))
     moves = moves.where("at IS NOT NULL AND event IN ('add_to_basket', 'remove_from_basket', 'checkout')")
-    return moves.groupBy("user").applyInPandasWithState(
+    texts = moves.select("user", F.to_json(F.struct("id", "event", "at", "fruits")).alias("move"))
+    return texts.groupBy("user").applyInPandasWithState(
         _replay_moves, BASKET_CHANGE_SCHEMA, "paid_at bigint, moves string", "update", GroupStateTimeout.NoTimeout)
 
 
@@ -134,11 +136,12 @@ def _replay_moves(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
     moves = json.loads(stored)
     before = _basket(moves)
     for batch in batches:
-        for event, at, fruits, move in zip(batch["event"], batch["at"], batch["fruits"], batch["id"]):
-            if event == "checkout":
-                paid_at = int(at) if paid_at is None else max(paid_at, int(at))
+        for move in map(json.loads, batch["move"]):
+            at = move["at"]
+            if move["event"] == "checkout":
+                paid_at = at if paid_at is None else max(paid_at, at)
             elif paid_at is None or at > paid_at:
-                moves[move] = [int(at), event == "add_to_basket", [int(f) for f in fruits]]
+                moves[move["id"]] = [at, move["event"] == "add_to_basket", move["fruits"]]
     moves = {move: m for move, m in moves.items() if paid_at is None or m[0] > paid_at}
     state.update((paid_at, json.dumps(moves)))
     after = _basket(moves)

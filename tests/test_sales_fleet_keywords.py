@@ -163,6 +163,23 @@ def test_a_late_checkout_empties_the_basket_after_a_restart(spark, scratch):
     assert basket_after(first, event("remove_from_basket", 13, [3])) == []
 
 
+def test_odd_basket_events_and_what_is_handed_to_python(spark, scratch):
+    at = "2024-01-01T10:00:00.000Z"
+    events = [(None, "add_to_basket", at, [7, None, 7]), (None, "add_to_basket", at, [7, None, 7]), ("", "add_to_basket", at, [-1]),
+              ('\u00e9 "x"\n', "ADD_TO_BASKET", at, [2**63 - 1]), ("u", "add_to_basket", "yesterday", [1]), ("u", None, at, [1]),
+              ("u", "add_to_basket", at, None), ("u", "checkout", at, []), ("v", "remove_from_basket", at, [1])]
+    rows = [dict(zip(("user", "event", "event_timestamp", "fruit_id"), e)) for e in events]
+    _rows(spark, BASKET_EVENTS_SCHEMA, rows).write.parquet(f"{scratch}/basket_events.parquet")
+    found = jobs.run_stream_open_baskets(spark, scratch, root=f"{scratch}/job").collect()
+    assert {(r.user, r.fruit_id, r.quantity) for r in found} == {(None, 7, 2), ("", -1, 1), ('\u00e9 "x"\n', 2**63 - 1, 1)}
+    # Every column costs a conversion per user, so an event is one text beside its user.
+    stream = spark.readStream.schema(BASKET_EVENTS_SCHEMA).parquet(f"{scratch}/basket_events.parquet")
+    step = jobs.open_baskets_stream(stream)._jdf.queryExecution().analyzed()
+    while "WithState" not in step.nodeName():
+        step = step.children().head()
+    assert step.children().head().output().size() == 2
+
+
 def test_sums_keep_eight_decimals(spark):
     got = spark.createDataFrame([(0.00000001,), (0.00000003,)], "x double").agg(exact_total("x"), exact_mean("x")).first()
     assert got[0] == pytest.approx(4e-8, rel=1e-9) and got[1] == pytest.approx(2e-8, rel=1e-9)
