returned_purchases: only lines of products that the customer returned are followed

Symptom: Finding the purchase behind each return shuffles about 20 times the size of the invoice table.
Evidence: 0.02 GB: 456 MB written and 463 MB read in shuffles, 1109 JVM CPU seconds per GB. Two million lines were grouped, joined with their invoice times and sorted, twice over, to answer 39,300 returns.
Fix: A semi join first keeps the lines whose customer returned that product. running_max_before now matches null keys in its join, so both of its sides ask for the same rows and Spark computes them once. Rows with a null key still look only within their own month.
Effect: at 1 GB of input CPU 718 -> 345 s, shuffle 4.88 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 270 MB; at 6 GB of input CPU 2658 -> 945 s, shuffle 29.63 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 706 -> 427 s, shuffle 4.49 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -10,6 +10,7 @@ window versions are kept for small groups.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,12 +137,15 @@ def running_max_before(df: DataFrame, keys: Sequence[str], slice_col: str, order
     """Adds the greatest ``value`` among the rows of the same keys with a strictly smaller integer ``order_col``.
 
     ``slice_col`` cuts the order into periods, such as months. Each period is handled on its own and takes over one
-    value from those before it, so a key that holds most rows is spread over its periods. Keys must not be null.
+    value from those before it, so a key that holds most rows is spread over its periods. Rows with a null key or period
+    look only within their own period.
     """
     keys = list(keys)
     inside = Window.partitionBy(*keys, slice_col).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    carried = df.groupBy(*keys, slice_col).agg(F.max(value).alias("__top")).select(
-        *keys, slice_col, F.max("__top").over(before).alias("__carried"))
-    return df.join(carried, [*keys, slice_col], "left").withColumn(
+    tops = df.groupBy(*keys, slice_col).agg(F.max(value).alias("__top"))
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in (*keys, slice_col)])
+    carried = tops.select(*keys, slice_col, F.when(complete, F.max("__top").over(before)).alias("__carried"))
+    # Nulls match here: otherwise the periods would be filtered, and ``df`` computed once with and once without them.
+    return join_group_stats(df, carried, [*keys, slice_col]).withColumn(
         out_col, F.coalesce(F.max(value).over(inside), F.col("__carried"))).drop("__carried")

@@ -61,8 +61,10 @@ def returned_purchases(invoices: DataFrame) -> DataFrame:
     """
     known = invoices.where("CustomerID IS NOT NULL")
     times = known.groupBy("InvoiceNo").agg(F.max(parse_timestamp("InvoiceDate")).alias("time")).where("time IS NOT NULL")
-    units = known.groupBy(F.col("CustomerID").alias("customer_id"), F.upper("StockCode").alias("product"), "InvoiceNo").agg(
-        F.coalesce(F.sum("Quantity"), F.lit(0)).alias("units"))
+    lines = known.select(F.col("CustomerID").alias("customer_id"), F.upper("StockCode").alias("product"), "InvoiceNo", "Quantity")
+    returned = lines.where(~F.expr(NOT_CANCELLED)).select(F.col("customer_id").alias("returner"), F.col("product").alias("taken_back")).distinct()
+    concerned = lines.join(returned, (F.col("customer_id") == F.col("returner")) & F.col("product").eqNullSafe(F.col("taken_back")), "left_semi")
+    units = concerned.groupBy("customer_id", "product", "InvoiceNo").agg(F.coalesce(F.sum("Quantity"), F.lit(0)).alias("units"))
     dated = units.join(times, "InvoiceNo").withColumn("micros", F.unix_micros("time")).withColumn("month", F.trunc("time", "month"))
     purchase = F.when(F.expr(NOT_CANCELLED), F.struct("time", "InvoiceNo", "units"))
     found = running_max_before(dated.withColumn("purchase", purchase), ["customer_id", "product"], "month", "micros", "purchase", "bought")

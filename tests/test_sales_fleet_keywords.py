@@ -65,6 +65,25 @@ def test_a_return_finds_the_last_earlier_purchase(spark):
                                            ("C5", "Y", None, None, 0, None)]
 
 
+def test_returns_without_a_product_and_repeated_lines(spark):
+    lines = [_line("1", None, "2024-01-31", 3), _line("2", None, "2024-02-01", 4), _line("C3", None, "2024-02-10", -2), _line("C4", None, "2024-03-10", -1),
+             _line("5", "x", "2024-01-01", 2), _line("5", "X", "2024-01-01", 2), _line("C6", "x", "2024-04-01", -1), _line("C6", "x", "2024-04-01", -1),
+             _line("7", "x", "2024-02-01", customer=None), _line("C8", "x", "2024-02-02", customer=None), _line(None, "x", "2024-02-03"), _line("", "y", "2024-02-03")]
+    table = _rows(spark, INVOICES_SCHEMA, lines)
+    got = sales.returned_purchases(table).orderBy("cancellation_no").collect()
+    # A missing product is looked for within its own month only.
+    assert [tuple(r)[1:] for r in got] == [("C3", None, "2", 9, 2, 4), ("C4", None, None, None, 1, None), ("C6", "X", "5", 91, 2, 4)]
+    assert sales.returned_purchases(table.where("InvoiceNo NOT LIKE 'C%'")).count() == 0
+
+
+def test_only_products_that_were_returned_are_followed(spark, data_root):
+    found = sales.run_returned_purchases(spark, f"{data_root}/sf0.001")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Purchases, returns and invoice times are read once each.
+    assert "LeftSemi" in plan and plan.count("FileScan parquet") == 3
+
+
 def test_forecasts_use_earlier_months_only(spark):
     lines = [_line("1", "a", "2023-11-10", 10), _line("2", "a", "2024-01-10", 4), _line("C3", "a", "2024-01-10", -4), _line("4", "b", "2024-01-31", 6)]
     got = sales.product_sales_forecast(_rows(spark, INVOICES_SCHEMA, lines), fade=0.5).orderBy("product", "month").collect()
