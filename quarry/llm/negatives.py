op13_mine_hard_negatives: only scores that can still win are looked at twice

Symptom: The search for close rows takes most of its CPU time in Python, far more than the inner products need.
Evidence: A profile shows every block of scores being masked, partitioned and put into a pandas table once for each of an anchor's five score bands. 0.02 GB, CPU seconds per GB: Python 665, JVM 173, GC 7.
Fix: A block of scores is compared once with the least score that its anchors still need; labels, ids and bands are then checked for the few cells that pass. That least score now rises after every block, over all blocks so far. Anchors are served at most 64 at a time, and of equal scores only as many rows are held as can be returned, which bounds a step's memory.
Effect: at 0.6 GB of input CPU 198 -> 161 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3066 -> 674 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 183 -> 22 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 0.6 GB of input CPU 191 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -21,11 +21,14 @@ from quarry.llm.tables import checkpointed
 
 #: Anchors per block: with 1,000 components each, a block is 130 MB.
 BLOCK_ANCHORS = 16384
-#: Rows of a shared list that are scored at a time.
+#: Rows of a shared list, and anchors of a cluster, that are scored at a time.
 STRIDE = 1024
+TOGETHER = 64
 #: Whole numbers up to this size are exact as 64-bit floats, in any order of summation.
 EXACT = 2 ** 53
 FOUND = "anchor long, band int, id long, score long"
+#: Best rows before any was seen: see ``_best``.
+NOTHING = np.empty((3, 0), dtype="int64")
 
 
 @dataclass(frozen=True)
@@ -77,35 +80,30 @@ def clusters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return units[chosen], nearest, np.array([angles[nearest == c].max(initial=0) for c in range(len(chosen))])
 
 
-class _Best:
-    """The best rows found so far for every anchor and band."""
-
-    def __init__(self, search: Search):
-        self.search = search
-        self.floor = search.low.astype(float)
-        self.rows = pd.DataFrame({"anchor": [], "band": [], "id": [], "score": []}, dtype="int64")
-
-    def add(self, members: np.ndarray, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
-        """Takes up the scores of some anchors with some rows; floors rise to the last place worth having."""
-        s, new = self.search, []
-        allowed = ((s.labels[members][:, None] == labels) == s.same_label) & (s.ids[members][:, None] != ids)
-        for band in range(s.low.shape[1]):
-            fits = allowed & (scores >= self.floor[members, band][:, None]) & (scores <= s.high[members, band][:, None])
-            if scores.shape[1] > s.keep:
-                last = np.partition(np.where(fits, scores, -np.inf), -s.keep, axis=1)[:, -s.keep]
-                self.floor[members, band] = np.maximum(self.floor[members, band], last)
-                fits &= scores >= last[:, None]
-            at, row = np.nonzero(fits)
-            new.append(pd.DataFrame({"anchor": members[at], "band": band, "id": ids[row], "score": scores[at, row].astype("int64")}))
-        self.rows = pd.concat([self.rows, *new])
-
-    def settle(self) -> None:
-        """Drops what is beaten; of equal scores the smaller ids stay."""
-        ranked = self.rows.sort_values(["anchor", "band", "score", "id"], ascending=[True, True, False, True])
-        place = ranked.groupby(["anchor", "band"]).cumcount()
-        self.rows = ranked[place < self.search.keep]
-        last = ranked[place == self.search.keep - 1]
-        self.floor[last["anchor"], last["band"]] = np.maximum(self.floor[last["anchor"], last["band"]], last["score"])
+def _best(search: Search, floor: np.ndarray, known: np.ndarray, members: np.ndarray, scores: np.ndarray,
+          ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The best rows for some anchors: those ``known`` and those that now have ``scores`` with ``members`` of them.
+
+    Best rows are columns of a place (one band of one anchor), a score and an id; of equal scores the smaller ids stay.
+    ``floor`` is the least score that can enter a band. It rises here to the last one worth having, so soon hardly any
+    score reaches it, and all steps after the first comparison are done for those few alone.
+    """
+    fits = (search.labels[members][:, None] == labels) == search.same_label
+    fits &= scores >= floor[members].min(axis=1)[:, None]
+    cell = np.flatnonzero(fits)
+    at, row = np.divmod(cell, len(ids))
+    other = search.ids[members[at]] != ids[row]
+    anchor, row, score = members[at[other]], row[other], scores.ravel()[cell[other]]
+    new, band = np.nonzero((score[:, None] >= floor[anchor]) & (score[:, None] <= search.high[anchor]))
+    if not len(new):
+        return known
+    place, score, found = np.hstack([known, [anchor[new] * floor.shape[1] + band, score[new].astype("int64"), ids[row[new]]]])
+    order = np.lexsort((found, -score, place))
+    place, score, found = place[order], score[order], found[order]
+    rank = np.arange(len(place)) - np.searchsorted(place, place)
+    last = rank == search.keep - 1
+    floor.flat[place[last]] = score[last]
+    return np.stack([place, score, found])[:, rank < search.keep]
 
 
 def walked(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +111,8 @@ def walked(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     width = search.vectors.shape[1]
     norms = np.linalg.norm(search.vectors, axis=1)
     centres, cluster, widest = clusters(search.vectors)
-    best = _Best(search)
+    floor = search.low.astype(float)
+    best = {}
     for batch in batches:
         ids, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         rows = _matrix(batch.column(2), width)
@@ -121,22 +120,26 @@ def walked(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         exact = norms.max() * lengths.max(initial=0) < EXACT
         angle = np.arccos(np.clip(rows @ centres.T / np.where(lengths == 0, 1, lengths)[:, None], -1, 1))
         for number in range(len(centres)):
-            members = np.nonzero(cluster == number)[0]
             # Highest cosine between a row and any direction in the cluster; a little wider, for rounding.
             reach = lengths * np.cos(np.maximum(angle[:, number] - widest[number] - 1e-6, 0))
             order = np.argsort(-reach)
-            for at in range(0, len(order), STRIDE):
-                ahead = norms[members] * reach[order[at]]
-                members = members[ahead * (1 + 1e-9) + 1e-6 >= best.floor[members].min(axis=1)]
-                if not len(members):
-                    break
-                part = order[at:at + STRIDE]
-                best.add(members, _scores(search.vectors[members], rows[part], exact), ids[part], labels[part])
-        best.settle()
-    found = best.rows
+            inside = np.nonzero(cluster == number)[0]
+            for group in range(0, len(inside), TOGETHER):
+                members, known = inside[group:group + TOGETHER], best.get((number, group), NOTHING)
+                for at in range(0, len(order), STRIDE):
+                    ahead = norms[members] * reach[order[at]]
+                    members = members[ahead * (1 + 1e-9) + 1e-6 >= floor[members].min(axis=1)]
+                    if not len(members):
+                        break
+                    part = order[at:at + STRIDE]
+                    scores = _scores(search.vectors[members], rows[part], exact)
+                    known = _best(search, floor, known, members, scores, ids[part], labels[part])
+                best[number, group] = known
+    place, score, found = np.hstack([NOTHING, *best.values()])
+    anchor, band = np.divmod(place, floor.shape[1])
     yield pa.RecordBatch.from_arrays(
-        [pa.array(search.ids[found["anchor"]], pa.int64()), pa.array(found["band"], pa.int32()),
-         pa.array(found["id"], pa.int64()), pa.array(found["score"], pa.int64())], names=["anchor", "band", "id", "score"])
+        [pa.array(search.ids[anchor], pa.int64()), pa.array(band, pa.int32()),
+         pa.array(found, pa.int64()), pa.array(score, pa.int64())], names=["anchor", "band", "id", "score"])
 
 
 def _searched(rows: DataFrame, search: Search) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ def _all_pairs(rows, every):
 @pytest.mark.parametrize("block", [negatives.BLOCK_ANCHORS, 20])
 def test_results_equal_a_search_over_all_pairs(vectors, monkeypatch, block):
     monkeypatch.setattr(negatives, "BLOCK_ANCHORS", block)
+    monkeypatch.setattr(negatives, "TOGETHER", 3, raising=False)
     monkeypatch.setattr(negatives, "STRIDE", 16)
     got = negatives.hard_negatives(vectors, F.col("id") % 5 == 0).collect()
     assert sorted(map(tuple, got)) == _all_pairs(vectors.collect(), 5)
@@ -47,3 +49,19 @@ def test_results_equal_a_search_over_all_pairs(vectors, monkeypatch, block):
 def test_no_rows_and_no_anchors_give_no_negatives(vectors):
     assert negatives.hard_negatives(vectors.limit(0), F.col("id") % 5 == 0).count() == 0
     assert negatives.hard_negatives(vectors, F.col("id") < 0).count() == 0
+
+
+def test_repeated_ids_count_by_themselves(spark):
+    rows = [(0, 1, [10, 0]), (0, 2, [10, 0]), (1, 1, [10, 0]), (1, 1, [10, 0]), (2, 2, [9, 0]), (2, 2, [9, 0]), (3, 2, [9, 0]), (4, 2, [8, 0]), (5, 2, [2, 0])]
+    got = negatives.hard_negatives(spark.createDataFrame(rows, "id long, label int, vector array<long>"), F.col("id") == 0).collect()
+    expected = [(0, 1, rank, i, 100, score) for rank, i, score in ((1, 2, 90), (2, 2, 90), (3, 3, 90))]
+    assert set(map(tuple, got)) == set(expected)
+
+
+def test_no_more_rows_are_held_than_can_be_returned():
+    """Among equal scores too: a thousand copies of a row leave as many as are asked for, and raise the floor for the rest."""
+    low, high = np.full((1, 1), -np.inf), np.full((1, 1), np.inf)
+    search = negatives.Search(np.array([7]), np.array([1]), np.ones((1, 2)), low, high, True, 3)
+    floor, ids = low.copy(), np.arange(1000)[::-1]
+    held = negatives._best(search, floor, negatives.NOTHING, np.array([0]), np.full((1, 1000), 2.0), ids, np.ones(1000, dtype=int))
+    assert held.tolist() == [[0, 0, 0], [2, 2, 2], [0, 1, 2]] and floor.tolist() == [[2]]
